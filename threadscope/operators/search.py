@@ -72,13 +72,16 @@ def _spaced(tok: Column) -> Column:
     return F.concat(F.lit(" "), F.array_join(tok, " "), F.lit(" "))
 
 
-def mentions(docs: DataFrame, terms: DataFrame) -> DataFrame:
+def mentions(docs: DataFrame, terms: DataFrame, allow_join: bool = True) -> DataFrame:
     """(term_id, id) for every comment whose tokens contain a term's phrase contiguously.
 
     ``docs`` has (id, tokens, ...); extra columns of ``docs`` are kept. A term without
-    tokens mentions nothing; each (term, comment) appears once.
+    tokens mentions nothing; each (term, comment) appears once. A stream cannot take the
+    join path (it aggregates), so ``allow_join=False`` rejects term lists too long to inline.
     """
     inline = _inline_terms(terms)
+    if inline is None and not allow_join:
+        raise ValueError(f"more than {INLINE_QUERY_TOKENS} query tokens; split the watch list")
     keep = [c for c in docs.columns if c != "tokens"]
     if inline is not None:
         phrases = [t for t in inline if t.phrase]

@@ -10,6 +10,8 @@ from threadscope.functions.times import epoch_seconds, event_time
 from threadscope.operators import corpus as C
 from threadscope.operators.ranking import positions
 from threadscope.operators.replies import PAIR_COLUMNS, reply_pairs
+from threadscope.operators.sketches import approx_authors
+from threadscope.operators.sketches import approx_score_quantiles as approx_quantiles
 from threadscope.sources.tables import (
     COMMENT_COLUMNS,
     SUBMISSION_COLUMNS,
@@ -298,3 +300,16 @@ def thread_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "first_comment_ts",
         "last_comment_ts",
     )
+
+
+# --- approx_authors_per_community, approx_score_quantiles -------------------------------------------
+
+
+def approx_authors_per_community(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct live authors per community, estimated within about 1% (HyperLogLog++)."""
+    return approx_authors(current(spark, tables_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile score per community (Greenwald-Khanna, rank error 1e-4 n)."""
+    return approx_quantiles(current(spark, tables_dir))
