@@ -2,8 +2,9 @@
 
 Both run many graphs at once when ``group_cols`` is given: every key is (group..., id)
 and ids only meet ids of the same group. Ids may be any orderable type (integers, author
-names). Each round cuts its lineage with a reliable checkpoint into the shared checkpoint
-folder, and the only values brought to the driver are change counts.
+names). Loop state is cached and counted each round and written as a reliable checkpoint
+into the shared checkpoint folder every few rounds (:class:`threadscope.storage.LoopState`);
+the only values brought to the driver are counts.
 
 Weak components use the alternating large-star / small-star rounds of Kiveris et al.
 ("Connected Components in MapReduce and Beyond", 2014): O(log^2 n) rounds, no vertex
@@ -22,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadscope.storage import LoopState
+
 
 def _endpoints(edges: DataFrame, groups: list[str]) -> DataFrame:
     return (
@@ -56,12 +59,12 @@ def connected_components(
     g = list(group_cols or [])
     if vertices is None:
         vertices = _endpoints(edges, g)
+    loop = LoopState()
     # Undirected simple edges stored once as (hi, lo) with hi > lo.
-    star = (
+    star, _ = loop.keep(
         edges.where(F.col("src") != F.col("dst"))
         .select(*g, F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
         .distinct()
-        .checkpoint(eager=True)
     )
     keys = g + ["hi", "lo"]
     for _ in range(max_rounds):
@@ -85,8 +88,8 @@ def connected_components(
             .select(*g, F.col("lo").alias("hi"), F.col("m").alias("lo"))
             .union(low2.select(*g, "hi", F.col("m").alias("lo")))
             .distinct()
-            .checkpoint(eager=True)
         )
+        small, _ = loop.keep(small)
         done = _changed(small, star, keys) == 0
         star = small
         if done:
@@ -94,9 +97,12 @@ def connected_components(
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = star.select(*g, F.col("hi").alias("id"), F.col("lo").alias("component"))
-    return vertices.select(*g, "id").distinct().join(labels, g + ["id"], "left").select(
+    out = vertices.select(*g, "id").distinct().join(labels, g + ["id"], "left").select(
         *g, "id", F.coalesce("component", "id").alias("component")
     )
+    out = out.checkpoint(eager=True)
+    loop.release()
+    return out
 
 
 @dataclass(frozen=True)
@@ -108,6 +114,30 @@ class StrongComponents:
     rounds: int
 
 
+def _trim(live: DataFrame, remaining: DataFrame, g: list[str], loop: LoopState, passes: int = 2):
+    """Remove vertices without an in-arc or an out-arc inside ``remaining``: each is a strong
+    component of its own. Trimming only saves propagation rounds, so it stops after a few
+    passes. Returns (remaining, live arcs, removed labels)."""
+    removed = []
+    for _ in range(passes):
+        has_in = live.select(*g, F.col("dst").alias("id"))
+        has_out = live.select(*g, F.col("src").alias("id"))
+        keep = remaining.join(has_in, g + ["id"], "left_semi").join(has_out, g + ["id"], "left_semi")
+        keep, n_keep = loop.keep(keep)
+        gone = remaining.join(keep, g + ["id"], "left_anti")
+        before = remaining.count()
+        if n_keep == before:
+            return remaining, live, removed
+        gone, _ = loop.keep(gone.select(*g, "id", F.col("id").alias("component")))
+        removed.append(gone)
+        remaining = keep
+        live, _ = loop.keep(
+            live.join(keep.withColumnRenamed("id", "src"), g + ["src"], "left_semi")
+            .join(keep.withColumnRenamed("id", "dst"), g + ["dst"], "left_semi")
+        )
+    return remaining, live, removed
+
+
 def strong_components(
     edges: DataFrame,
     vertices: DataFrame | None = None,
@@ -122,76 +152,89 @@ def strong_components(
     g = list(group_cols or [])
     if vertices is None:
         vertices = _endpoints(edges, g)
-    arcs = (
-        edges.where(F.col("src") != F.col("dst")).select(*g, "src", "dst").distinct().checkpoint(eager=True)
-    )
-    remaining = vertices.select(*g, "id").distinct().checkpoint(eager=True)
-    confirmed: DataFrame | None = None
+    loop = LoopState()
+    arcs, _ = loop.keep(edges.where(F.col("src") != F.col("dst")).select(*g, "src", "dst").distinct())
+    remaining, n_remaining = loop.keep(vertices.select(*g, "id").distinct())
+    found: list[DataFrame] = []
     rounds = 0
-    while remaining.count() > 0:
-        # Arcs inside the unlabelled vertices.
-        live = (
-            arcs.join(remaining.withColumnRenamed("id", "src"), g + ["src"], "left_semi")
-            .join(remaining.withColumnRenamed("id", "dst"), g + ["dst"], "left_semi")
-            .checkpoint(eager=True)
-        )
-        # Forward: colour = smallest id reaching the vertex; only improved vertices send.
-        colour = remaining.withColumn("colour", F.col("id")).checkpoint(eager=True)
-        frontier = colour
+    live = arcs
+    while n_remaining > 0:
+        remaining, live, trimmed = _trim(live, remaining, g, loop)
+        found.extend(trimmed)
+        if remaining.count() == 0:
+            break
+        # Forward: colour = smallest id reaching the vertex. One state table per round;
+        # only vertices whose colour fell in the last round ("fresh") send.
+        state, _ = loop.keep(remaining.select(*g, "id", F.col("id").alias("colour"), F.lit(True).alias("fresh")))
         while True:
             rounds += 1
             if rounds > max_rounds:
-                return _partial(vertices, confirmed, g, rounds)
+                return _finish(found, vertices, g, False, rounds, loop)
             offers = (
-                live.join(frontier.select(*g, F.col("id").alias("src"), F.col("colour").alias("c")), g + ["src"])
+                live.join(
+                    state.where("fresh").select(*g, F.col("id").alias("src"), F.col("colour").alias("c")),
+                    g + ["src"],
+                )
                 .groupBy(*g, F.col("dst").alias("id"))
                 .agg(F.min("c").alias("c"))
             )
-            improved = (
-                offers.join(colour, g + ["id"])
-                .where(F.col("c") < F.col("colour"))
-                .select(*g, "id", F.col("c").alias("colour"))
-                .checkpoint(eager=True)
+            state, _ = loop.keep(
+                state.join(offers, g + ["id"], "left").select(
+                    *g,
+                    "id",
+                    F.least("colour", F.coalesce("c", "colour")).alias("colour"),
+                    F.coalesce(F.col("c") < F.col("colour"), F.lit(False)).alias("fresh"),
+                )
             )
-            if improved.count() == 0:
+            if state.where("fresh").count() == 0:
                 break
-            colour = (
-                colour.join(improved.withColumnRenamed("colour", "c"), g + ["id"], "left")
-                .select(*g, "id", F.coalesce("c", "colour").alias("colour"))
-                .checkpoint(eager=True)
-            )
-            frontier = improved
+        colour = state.select(*g, "id", "colour")
         # Backward: from each root, walk arcs backwards inside its colour.
-        coloured = live.join(
-            colour.select(*g, F.col("id").alias("src"), F.col("colour").alias("cs")), g + ["src"]
-        ).join(colour.select(*g, F.col("id").alias("dst"), F.col("colour").alias("cd")), g + ["dst"])
-        inside = coloured.where(F.col("cs") == F.col("cd")).select(*g, "src", "dst", F.col("cs").alias("colour"))
-        inside = inside.checkpoint(eager=True)
-        marked = colour.where(F.col("id") == F.col("colour")).checkpoint(eager=True)
-        frontier = marked
+        inside, _ = loop.keep(
+            live.join(colour.select(*g, F.col("id").alias("src"), F.col("colour").alias("cs")), g + ["src"])
+            .join(colour.select(*g, F.col("id").alias("dst"), F.col("colour").alias("cd")), g + ["dst"])
+            .where(F.col("cs") == F.col("cd"))
+            .select(*g, "src", "dst")
+        )
+        root = F.col("id") == F.col("colour")
+        state, _ = loop.keep(colour.select(*g, "id", "colour", root.alias("marked"), root.alias("fresh")))
         while True:
             rounds += 1
             if rounds > max_rounds:
-                return _partial(vertices, confirmed, g, rounds)
+                return _finish(found, vertices, g, False, rounds, loop)
             reached = (
-                inside.join(frontier.select(*g, F.col("id").alias("dst")), g + ["dst"], "left_semi")
-                .select(*g, F.col("src").alias("id"), "colour")
+                inside.join(state.where("fresh").select(*g, F.col("id").alias("dst")), g + ["dst"], "left_semi")
+                .select(*g, F.col("src").alias("id"), F.lit(True).alias("hit"))
                 .distinct()
-                .join(marked.select(*g, "id"), g + ["id"], "left_anti")
-                .checkpoint(eager=True)
             )
-            if reached.count() == 0:
+            state, _ = loop.keep(
+                state.join(reached, g + ["id"], "left").select(
+                    *g,
+                    "id",
+                    "colour",
+                    (F.col("marked") | F.coalesce("hit", F.lit(False))).alias("marked"),
+                    (~F.col("marked") & F.coalesce("hit", F.lit(False))).alias("fresh"),
+                )
+            )
+            if state.where("fresh").count() == 0:
                 break
-            marked = marked.union(reached).checkpoint(eager=True)
-            frontier = reached
-        done = marked.select(*g, "id", F.col("colour").alias("component"))
-        confirmed = done if confirmed is None else confirmed.union(done)
-        confirmed = confirmed.checkpoint(eager=True)
-        remaining = remaining.join(done.select(*g, "id"), g + ["id"], "left_anti").checkpoint(eager=True)
-    labels = confirmed if confirmed is not None else vertices.select(*g, "id", F.col("id").alias("component")).limit(0)
-    return StrongComponents(labels, True, rounds)
-
-
-def _partial(vertices: DataFrame, confirmed: DataFrame | None, g: list[str], rounds: int) -> StrongComponents:
-    labels = confirmed if confirmed is not None else vertices.select(*g, "id", F.col("id").alias("component")).limit(0)
-    return StrongComponents(labels, False, rounds)
+        marked = state.where("marked")
+        done, _ = loop.keep(marked.select(*g, "id", F.col("colour").alias("component")))
+        found.append(done)
+        remaining, n_remaining = loop.keep(remaining.join(done.select(*g, "id"), g + ["id"], "left_anti"))
+        live, _ = loop.keep(
+            live.join(remaining.withColumnRenamed("id", "src"), g + ["src"], "left_semi")
+            .join(remaining.withColumnRenamed("id", "dst"), g + ["dst"], "left_semi")
+        )
+    return _finish(found, vertices, g, True, rounds, loop)
+
+
+def _finish(
+    found: list[DataFrame], vertices: DataFrame, g: list[str], converged: bool, rounds: int, loop: LoopState
+) -> StrongComponents:
+    labels = vertices.select(*g, "id", F.col("id").alias("component")).limit(0)
+    for part in found:
+        labels = labels.union(part)
+    labels = labels.checkpoint(eager=True)
+    loop.release()
+    return StrongComponents(labels, converged, rounds)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,8 +52,13 @@ def write_parquet(
 ) -> None:
     """Write ``df`` as Parquet; refuses to replace an existing table unless ``overwrite``."""
     out = df
-    if sort_within:
-        out = out.sortWithinPartitions(*((partition_by or []) + sort_within))
+    keys = (partition_by or []) + (sort_within or [])
+    if keys:
+        # Range partitioning on (folder keys, sort keys): each task writes one sorted run
+        # of a few folders instead of a small file in every folder, and a large folder is
+        # still spread over several tasks.
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     writer = out.write.mode("overwrite" if overwrite else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -74,3 +80,26 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
     return df.checkpoint(eager=eager)
+
+
+class LoopState:
+    """Materialises the state of an iterative job round by round.
+
+    Every round is written as a reliable checkpoint into the shared checkpoint folder and
+    counted. A checkpoint is the only thing that truncates the logical plan: a cached
+    round still carries its whole history, and rounds that refer to earlier state twice
+    would make that history grow exponentially. It also bounds what a lost executor makes
+    Spark replay to a single round.
+    """
+
+    def __init__(self):
+        self.rounds = 0
+
+    def keep(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """``df`` materialised, with its row count."""
+        self.rounds += 1
+        out = df.checkpoint(eager=True)
+        return out, out.count()
+
+    def release(self) -> None:
+        """Nothing is cached; checkpoint files are removed with the checkpoint folder."""
