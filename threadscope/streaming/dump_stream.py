@@ -1,8 +1,9 @@
 """Structured Streaming over arriving dump files.
 
-Arriving dump files are landed as Parquet files of their lines, (file_name, line_no,
-value), in one folder (:func:`land_lines`); the streams read that folder with a file
-source, ``maxFilesPerTrigger`` files per micro-batch. Every query keeps a checkpoint, so
+Arriving dump files are landed as Parquet parts of their lines, (line_no, value), under
+``<landing>/file_name=<name>/`` (:func:`land_lines`); the streams read that folder with a
+file source (the file name comes back as a partition column), ``maxFilesPerTrigger``
+parts per micro-batch. Every query keeps a checkpoint, so
 a restart resumes after the last committed batch.
 
 * :func:`ingest_stream` upserts each micro-batch into the keyed comment table through
@@ -32,10 +33,18 @@ from threadscope.storage import read_parquet_if_exists
 
 
 def land_lines(lines: DataFrame, landing_dir: str) -> None:
-    """Land dump lines as one Parquet folder per dump file (name order = landing order)."""
-    for (name,) in lines.select("file_name").distinct().orderBy("file_name").collect():
-        part = lines.where(F.col("file_name") == name).select("file_name", "line_no", "value")
-        part.write.mode("overwrite").parquet(f"{landing_dir}/{name}.lines")
+    """Land dump lines under ``<landing>/file_name=<name>/``, appending (a file that arrives
+    later is landed by another call). Range partitioning on (file, line) spreads a large
+    dump file over several tasks, each writing one sorted part."""
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        lines.select("file_name", "line_no", "value")
+        .repartitionByRange(n, "file_name", "line_no")
+        .sortWithinPartitions("file_name", "line_no")
+        .write.mode("append")
+        .partitionBy("file_name")
+        .parquet(landing_dir)
+    )
 
 
 def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -43,7 +52,6 @@ def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int =
     return (
         spark.readStream.schema(DUMP_LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
 
