@@ -49,9 +49,14 @@ def test_degrees(spark, golden):
         assert degs.get(v) == d
 
 
-def test_components(spark, golden):
-    cc = _as_dict(connected_components(golden))
-    scc = strong_components(golden)
+# Both the in-task kernels and the distributed rounds (no graph small enough for a task).
+PATHS = [1_000_000, 0]
+
+
+@pytest.mark.parametrize("local", PATHS)
+def test_components(spark, golden, local):
+    cc = _as_dict(connected_components(golden, local_edges=local))
+    scc = strong_components(golden, local_edges=local)
     assert scc.converged
     strong = _as_dict(scc.labels)
     for v, row in GOLDEN.items():
@@ -65,27 +70,31 @@ def test_triangles(spark, golden):
         assert tri[v] == row[5]
 
 
-def test_pagerank_modes(spark, golden):
-    plain = _as_dict(pagerank(golden, mode="default"), value="rank")
-    norm = _as_dict(pagerank(golden, mode="normalised"), value="rank")
+@pytest.mark.parametrize("local", PATHS)
+def test_pagerank_modes(spark, golden, local):
+    plain = _as_dict(pagerank(golden, mode="default", local_edges=local), value="rank")
+    norm = _as_dict(pagerank(golden, mode="normalised", local_edges=local), value="rank")
     for v, row in GOLDEN.items():
         assert plain[v] == pytest.approx(row[6], abs=1e-6)
         assert norm[v] == pytest.approx(row[7], abs=1e-6)
 
 
-def test_grouped_pagerank_equals_separate_runs(spark, golden):
+@pytest.mark.parametrize("local", [1_000_000, 0, 5])
+def test_grouped_pagerank_equals_separate_runs(spark, golden, local):
     two = golden.select(F.lit("a").alias("g"), "src", "dst").union(
         golden.where("src < 5").select(F.lit("b").alias("g"), "src", "dst")
     )
-    both = {(r.g, r.id): r.rank for r in pagerank(two, group_cols=["g"]).collect()}
+    # with a bound of 5 edges, group 'b' is solved in a task and 'a' by the rounds
+    both = {(r.g, r.id): r.rank for r in pagerank(two, group_cols=["g"], local_edges=local).collect()}
     alone = _as_dict(pagerank(golden.where("src < 5")), value="rank")
     for v, rank in alone.items():
         assert both[("b", v)] == pytest.approx(rank, abs=1e-12)
 
 
-def test_weighted_pagerank_zero_weight_passes_nothing(spark):
+@pytest.mark.parametrize("local", PATHS)
+def test_weighted_pagerank_zero_weight_passes_nothing(spark, local):
     e = spark.createDataFrame([(1, 2, 0), (2, 1, 5), (3, 1, -4)], "src bigint, dst bigint, w bigint")
-    r = _as_dict(pagerank(e, weight_col="w"), value="rank")
+    r = _as_dict(pagerank(e, weight_col="w", local_edges=local), value="rank")
     # 1 and 3 send nothing (total weight 0), so 2 only keeps the reset value
     assert r[2] == pytest.approx(0.15)
     assert r[3] == pytest.approx(0.15)
@@ -171,33 +180,34 @@ def _py_pagerank(edges, vertices, rounds=10):
     return r
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_random_graphs_match_python(spark, seed):
+@pytest.mark.parametrize("seed,local", [(1, 1_000_000), (2, 1_000_000), (3, 0), (4, 0)])
+def test_random_graphs_match_python(spark, seed, local):
     edges = _random_graph(seed)
     vertices = sorted({v for e in edges for v in e} | {100, 101})
     e = spark.createDataFrame(edges, "src bigint, dst bigint")
     v = spark.createDataFrame([(x,) for x in vertices], "id bigint")
-    assert _as_dict(connected_components(e, v)) == _py_components(edges, vertices)
-    scc = strong_components(e, v)
+    assert _as_dict(connected_components(e, v, local_edges=local)) == _py_components(edges, vertices)
+    scc = strong_components(e, v, local_edges=local)
     assert scc.converged
     assert _as_dict(scc.labels) == _py_strong(edges, vertices)
     assert _as_dict(triangle_count(e, v)) == _py_triangles(edges, vertices)
-    got = _as_dict(pagerank(e, v), value="rank")
+    got = _as_dict(pagerank(e, v, local_edges=local), value="rank")
     want = _py_pagerank(edges, vertices)
     assert got == pytest.approx(want, abs=1e-9)
 
 
-def test_string_ids_and_groups(spark):
+@pytest.mark.parametrize("local", PATHS)
+def test_string_ids_and_groups(spark, local):
     e = spark.createDataFrame(
         [("x", "b", "a"), ("x", "c", "d"), ("x", "d", "c"), ("y", "b", "z")], "g string, src string, dst string"
     )
-    labels = {(r.g, r.id): r.component for r in connected_components(e, group_cols=["g"]).collect()}
+    labels = {(r.g, r.id): r.component for r in connected_components(e, group_cols=["g"], local_edges=local).collect()}
     assert labels == {("x", "a"): "a", ("x", "b"): "a", ("x", "c"): "c", ("x", "d"): "c", ("y", "b"): "b", ("y", "z"): "b"}
 
 
 def test_strong_components_reports_a_stop(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(20)], "src bigint, dst bigint")
-    result = strong_components(chain, max_rounds=3)
+    result = strong_components(chain, max_rounds=3, local_edges=0)
     assert not result.converged
 
 

@@ -23,6 +23,7 @@ CASES = {
     "active_reply_communities": (influence.active_reply_communities, influence.ACTIVE_REPLY_COMMUNITIES_SQL),
     "author_pagerank_by_community": (influence.author_pagerank_by_community, influence.AUTHOR_PAGERANK_SQL),
     "weighted_author_pagerank": (influence.weighted_author_pagerank, influence.WEIGHTED_AUTHOR_PAGERANK_SQL),
+    "reply_graph_components": (influence.reply_graph_components, influence.REPLY_GRAPH_COMPONENTS_SQL),
     "mutual_repliers": (influence.mutual_repliers, influence.MUTUAL_REPLIERS_SQL),
     "comment_graph_edges": (influence.comment_graph_edges, influence.COMMENT_GRAPH_EDGES_SQL),
     "thread_reply_depth": (influence.thread_reply_depth, influence.THREAD_REPLY_DEPTH_SQL),
@@ -99,6 +100,9 @@ def test_pagerank_with_low_threshold(spark, folder):
     sql = _with_threshold(influence.WEIGHTED_AUTHOR_PAGERANK_SQL, "> 1000", "> 10")
     ok, msg = compare(influence.weighted_author_pagerank(spark, tables(folder), min_pairs=10), _duck(folder), sql)
     assert ok, msg
+    sql = _with_threshold(influence.REPLY_GRAPH_COMPONENTS_SQL, "> 1000", "> 10")
+    ok, msg = compare(influence.reply_graph_components(spark, tables(folder), min_pairs=10), _duck(folder), sql)
+    assert ok, msg
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

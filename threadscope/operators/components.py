@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadscope.operators import local_graphs as LG
 from threadscope.storage import LoopState
 
 
@@ -45,20 +46,49 @@ def _changed(new: DataFrame, old: DataFrame, keys: list[str]) -> int:
     )
 
 
+def _by_size(edges, vertices, g, local_edges, kernel, distributed):
+    """Solve graphs of at most ``local_edges`` simple edges in one task each, the rest with
+    the distributed rounds; returns (group..., id, component)."""
+    if vertices is None:
+        vertices = _endpoints(edges, g)
+    vertices = vertices.select(*g, "id").distinct()
+    simple = edges.where(F.col("src") != F.col("dst")).select(*g, "src", "dst").distinct()
+    rows = LG.graph_rows(simple, vertices, g)
+    split = LG.split_by_size(rows, g, local_edges)
+    schema = LG.output_schema(rows, g, "component", rows.schema["src"].dataType)
+    local = LG.run_per_group(split.small, g, kernel(g), schema)
+    if split.large_keys is None and not split.whole_is_large:
+        return local.checkpoint(eager=True)
+    if split.whole_is_large:
+        return distributed(simple, vertices)
+    big = distributed(
+        simple.join(split.large_keys, g, "left_semi"), vertices.join(split.large_keys, g, "left_semi")
+    )
+    return local.unionByName(big).checkpoint(eager=True)
+
+
 def connected_components(
     edges: DataFrame,
     vertices: DataFrame | None = None,
     group_cols: list[str] | None = None,
     max_rounds: int = 200,
+    local_edges: int = LG.LOCAL_EDGES,
 ) -> DataFrame:
     """(group..., id, component): component is the smallest id of the weak component.
 
     ``edges`` has (group..., src, dst); direction, parallel edges and self-loops do not
     matter. ``vertices`` (group..., id) adds isolated vertices; it defaults to endpoints.
+    Graphs with at most ``local_edges`` edges are solved inside one task each.
     """
     g = list(group_cols or [])
-    if vertices is None:
-        vertices = _endpoints(edges, g)
+    return _by_size(
+        edges, vertices, g, local_edges, LG.weak_kernel,
+        lambda e, v: _connected_rounds(e, v, g, max_rounds),
+    )
+
+
+def _connected_rounds(edges: DataFrame, vertices: DataFrame, g: list[str], max_rounds: int) -> DataFrame:
+    """Large-star / small-star rounds to the fixpoint."""
     loop = LoopState()
     # Undirected simple edges stored once as (hi, lo) with hi > lo.
     star, _ = loop.keep(
@@ -143,15 +173,29 @@ def strong_components(
     vertices: DataFrame | None = None,
     group_cols: list[str] | None = None,
     max_rounds: int = 10_000,
+    local_edges: int = LG.LOCAL_EDGES,
 ) -> StrongComponents:
     """Strongly connected components labelled by their smallest id.
 
-    ``max_rounds`` caps the total number of propagation rounds; when the cap is hit,
-    ``converged`` is False and ``labels`` holds only the vertices already confirmed.
+    Graphs with at most ``local_edges`` edges are solved inside one task each (Tarjan's
+    algorithm, always complete). For larger graphs ``max_rounds`` caps the total number of
+    propagation rounds; when the cap is hit, ``converged`` is False and ``labels`` holds
+    only the vertices already confirmed.
     """
     g = list(group_cols or [])
-    if vertices is None:
-        vertices = _endpoints(edges, g)
+    state = {"converged": True, "rounds": 0}
+
+    def distributed(e: DataFrame, v: DataFrame) -> DataFrame:
+        result = _strong_rounds(e, v, g, max_rounds)
+        state["converged"], state["rounds"] = result.converged, result.rounds
+        return result.labels
+
+    labels = _by_size(edges, vertices, g, local_edges, LG.strong_kernel, distributed)
+    return StrongComponents(labels, state["converged"], state["rounds"])
+
+
+def _strong_rounds(edges: DataFrame, vertices: DataFrame, g: list[str], max_rounds: int) -> StrongComponents:
+    """Trim, colour forward, confirm backward, repeat; rounds are counted against the cap."""
     loop = LoopState()
     arcs, _ = loop.keep(edges.where(F.col("src") != F.col("dst")).select(*g, "src", "dst").distinct())
     remaining, n_remaining = loop.keep(vertices.select(*g, "id").distinct())

@@ -1,0 +1,221 @@
+"""Whole-graph kernels for graphs small enough for one task, run per group by Spark.
+
+Graph jobs over many communities (or one modest edge list) spend most of their time in
+the fixed cost of ten or more dependent distributed rounds. A graph whose edge count is
+at most ``LOCAL_EDGES`` -- checked with a count per group before anything moves -- is
+instead shipped whole to one task by ``groupBy(...).applyInPandas`` and solved there with
+numpy: one shuffle for all small graphs together. Graphs above the bound keep the
+distributed round-by-round algorithms, so no group is ever gathered beyond the bound.
+
+Each kernel takes one group's rows in the "graph rows" layout built by
+:func:`graph_rows`: vertex rows (kind 'v', src = id) and edge rows (kind 'e', src, dst,
+w). Ids may be integers or strings; they are mapped to 0..n-1 in sorted order, so the
+smallest index is the smallest id.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Most edges of one graph solved inside a single task.
+LOCAL_EDGES = 1_000_000
+
+
+def graph_rows(edges: DataFrame, vertices: DataFrame | None, groups: list[str], weight: F.Column | None = None) -> DataFrame:
+    """One table of vertex rows and edge rows per group, for the kernels below."""
+    w = (weight if weight is not None else F.lit(1.0)).cast("double")
+    e = edges.select(*groups, F.lit("e").alias("kind"), "src", "dst", w.alias("w"))
+    if vertices is None:
+        return e
+    v = vertices.select(
+        *groups, F.lit("v").alias("kind"), F.col("id").alias("src"), F.lit(None).cast(edges.schema["dst"].dataType).alias("dst"),
+        F.lit(None).cast("double").alias("w"),
+    )
+    return e.unionByName(v)
+
+
+@dataclass(frozen=True)
+class Split:
+    """Rows of the graphs solved in one task each, and the keys of the larger graphs."""
+
+    small: DataFrame
+    large_keys: DataFrame | None  # None: every graph is small
+    whole_is_large: bool = False
+
+
+def split_by_size(rows: DataFrame, groups: list[str], limit: int) -> Split:
+    """Separate graphs with at most ``limit`` edges from larger ones (a count per group)."""
+    if not groups:
+        n = rows.where(F.col("kind") == "e").count()
+        return Split(rows, None) if n <= limit else Split(rows.limit(0), None, True)
+    sizes = rows.groupBy(*groups).agg(F.count(F.when(F.col("kind") == "e", 1)).alias("_edges"))
+    large = sizes.where(F.col("_edges") > limit).select(*groups).checkpoint(eager=True)
+    if large.isEmpty():
+        return Split(rows, None)
+    return Split(rows.join(large, groups, "left_anti"), large)
+
+
+def run_per_group(rows: DataFrame, groups: list[str], kernel: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType) -> DataFrame:
+    """Apply ``kernel`` to each group's rows (one group per call)."""
+    if groups:
+        return rows.groupBy(*groups).applyInPandas(kernel, schema)
+    keyed = rows.withColumn("_one", F.lit(0))
+    out_schema = T.StructType([T.StructField("_one", T.IntegerType())] + schema.fields)
+
+    def with_key(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = kernel(pdf.drop(columns=["_one"]))
+        out.insert(0, "_one", 0)
+        return out
+
+    return keyed.groupBy("_one").applyInPandas(with_key, out_schema).drop("_one")
+
+
+def _index(pdf: pd.DataFrame):
+    """Sorted distinct ids, and the edge endpoints as indices into them."""
+    e = pdf[pdf["kind"] == "e"]
+    ids = pd.unique(pd.concat([pdf["src"], e["dst"]], ignore_index=True).dropna())
+    ids = np.sort(np.asarray(ids))
+    s = np.searchsorted(ids, e["src"].to_numpy())
+    d = np.searchsorted(ids, e["dst"].to_numpy())
+    return ids, s, d, e["w"].to_numpy(dtype=float)
+
+
+def _keep_groups(pdf: pd.DataFrame, groups: list[str], n: int) -> dict:
+    return {g: np.repeat(pdf[g].iloc[0], n) for g in groups}
+
+
+# --- PageRank -----------------------------------------------------------------------------
+
+
+def pagerank_kernel(groups: list[str], iterations: int, reset: float, mode: str):
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids, s, d, w = _index(pdf)
+        n = len(ids)
+        w = np.maximum(np.nan_to_num(w, nan=0.0), 0.0)
+        out_w = np.bincount(s, weights=w, minlength=n)
+        ok = out_w[s] > 0
+        s, d = s[ok], d[ok]
+        share = w[ok] / out_w[s]
+        r = np.full(n, reset if mode == "default" else 1.0)
+        for _ in range(iterations):
+            r = reset + (1.0 - reset) * np.bincount(d, weights=r[s] * share, minlength=n)
+        if mode == "normalised" and n:
+            r = r * (n / r.sum())
+        return pd.DataFrame({**_keep_groups(pdf, groups, n), "id": ids, "rank": r})
+
+    return kernel
+
+
+# --- weak components --------------------------------------------------------------------------
+
+
+def weak_labels(n: int, s: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """Index of the smallest vertex of each vertex's weak component.
+
+    Min-label hooking along edges followed by pointer jumping, until no label changes.
+    Labels only fall and always point at a vertex of the same component, so at the fixed
+    point every vertex points at its component's smallest index.
+    """
+    lab = np.arange(n)
+    while True:
+        new = lab.copy()
+        m = np.minimum(lab[s], lab[d])
+        np.minimum.at(new, s, m)
+        np.minimum.at(new, d, m)
+        np.minimum.at(new, lab[s], m)
+        np.minimum.at(new, lab[d], m)
+        while True:
+            jumped = new[new]
+            if np.array_equal(jumped, new):
+                break
+            new = jumped
+        if np.array_equal(new, lab):
+            return lab
+        lab = new
+
+
+def weak_kernel(groups: list[str]):
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids, s, d, _ = _index(pdf)
+        lab = weak_labels(len(ids), s, d)
+        return pd.DataFrame({**_keep_groups(pdf, groups, len(ids)), "id": ids, "component": ids[lab]})
+
+    return kernel
+
+
+# --- strong components ---------------------------------------------------------------------------
+
+
+def strong_labels(n: int, s: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """Index of the smallest vertex of each vertex's strong component (iterative Tarjan)."""
+    order = np.argsort(s, kind="stable")
+    targets = d[order].tolist()
+    start = np.searchsorted(s[order], np.arange(n + 1)).tolist()
+    index = [-1] * n
+    low = [0] * n
+    on_stack = [False] * n
+    label = np.full(n, -1)
+    stack: list[int] = []
+    counter = 0
+    for root in range(n):
+        if index[root] >= 0:
+            continue
+        work = [[root, start[root]]]
+        index[root] = low[root] = counter
+        counter += 1
+        stack.append(root)
+        on_stack[root] = True
+        while work:
+            frame = work[-1]
+            v, pos = frame
+            if pos < start[v + 1]:
+                frame[1] = pos + 1
+                u = targets[pos]
+                if index[u] < 0:
+                    index[u] = low[u] = counter
+                    counter += 1
+                    stack.append(u)
+                    on_stack[u] = True
+                    work.append([u, start[u]])
+                elif on_stack[u] and index[u] < low[v]:
+                    low[v] = index[u]
+                continue
+            work.pop()
+            if work:
+                parent = work[-1][0]
+                if low[v] < low[parent]:
+                    low[parent] = low[v]
+            if low[v] == index[v]:
+                members = []
+                while True:
+                    x = stack.pop()
+                    on_stack[x] = False
+                    members.append(x)
+                    if x == v:
+                        break
+                label[members] = min(members)
+    return label
+
+
+def strong_kernel(groups: list[str]):
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids, s, d, _ = _index(pdf)
+        keep = s != d
+        lab = strong_labels(len(ids), s[keep], d[keep])
+        return pd.DataFrame({**_keep_groups(pdf, groups, len(ids)), "id": ids, "component": ids[lab]})
+
+    return kernel
+
+
+def output_schema(rows: DataFrame, groups: list[str], value: str, value_type: T.DataType) -> T.StructType:
+    fields = [rows.schema[g] for g in groups]
+    fields.append(T.StructField("id", rows.schema["src"].dataType))
+    fields.append(T.StructField(value, value_type))
+    return T.StructType(fields)

@@ -25,6 +25,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from threadscope.operators import local_graphs as LG
 
 
 def pagerank(
@@ -36,20 +39,54 @@ def pagerank(
     reset: float = 0.15,
     mode: str = "default",
     checkpoint_every: int = 5,
+    local_edges: int = LG.LOCAL_EDGES,
 ) -> DataFrame:
     """Return (group..., id, rank) for every vertex.
 
     ``edges`` has (group..., src, dst[, weight_col]); ``vertices`` has (group..., id) and
-    defaults to the edge endpoints. Negative or null weights count as 0.
+    defaults to the edge endpoints. Negative or null weights count as 0. Graphs with at
+    most ``local_edges`` distinct (src, dst) pairs are ranked inside one task each (one
+    shuffle for all of them); larger graphs run the distributed rounds.
     """
     if mode not in ("default", "normalised"):
         raise ValueError("mode must be 'default' or 'normalised'")
     groups = list(group_cols or [])
-    spark = edges.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
     w = F.lit(1.0) if weight_col is None else F.greatest(F.coalesce(F.col(weight_col).cast("double"), F.lit(0.0)), F.lit(0.0))
     collapsed = edges.groupBy(*groups, "src", "dst").agg(F.sum(w).alias("_w"))
+    if vertices is None:
+        vertices = (
+            edges.select(*groups, F.col("src").alias("id"))
+            .union(edges.select(*groups, F.col("dst").alias("id")))
+            .distinct()
+        )
+    vertices = vertices.select(*groups, "id")
+    rows = LG.graph_rows(collapsed, vertices, groups, weight=F.col("_w"))
+    split = LG.split_by_size(rows, groups, local_edges)
+    schema = LG.output_schema(rows, groups, "rank", T.DoubleType())
+    local = LG.run_per_group(split.small, groups, LG.pagerank_kernel(groups, iterations, reset, mode), schema)
+    if split.large_keys is None and not split.whole_is_large:
+        return local.checkpoint(eager=True)
+    if split.whole_is_large:
+        big_edges, big_vertices = collapsed, vertices
+    else:
+        big_edges = collapsed.join(split.large_keys, groups, "left_semi")
+        big_vertices = vertices.join(split.large_keys, groups, "left_semi")
+    ranked = _pagerank_rounds(big_edges, big_vertices, groups, iterations, reset, mode, checkpoint_every)
+    return local.unionByName(ranked).checkpoint(eager=True)
+
+
+def _pagerank_rounds(
+    collapsed: DataFrame,
+    vertices: DataFrame,
+    groups: list[str],
+    iterations: int,
+    reset: float,
+    mode: str,
+    checkpoint_every: int,
+) -> DataFrame:
+    """The distributed rounds over collapsed edges (group..., src, dst, _w)."""
+    spark = collapsed.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_total = collapsed.groupBy(*groups, "src").agg(F.sum("_w").alias("_wsum"))
     shares = (
         collapsed.join(out_total, groups + ["src"])
@@ -59,12 +96,6 @@ def pagerank(
         .checkpoint(eager=True)
     )
 
-    if vertices is None:
-        vertices = (
-            edges.select(*groups, F.col("src").alias("id"))
-            .union(edges.select(*groups, F.col("dst").alias("id")))
-            .distinct()
-        )
     verts = vertices.select(*groups, "id").repartition(n, *groups, "id").checkpoint(eager=True)
 
     start = reset if mode == "default" else 1.0

@@ -157,6 +157,20 @@ def author_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reply_graph_components ------------------------------------------------------------------------
 
 
+REPLY_GRAPH_COMPONENTS_SQL = f"""WITH RECURSIVE {CURRENT_COMMENTS_CTE}, {REPLY_PAIRS_CTE},
+active AS (SELECT Subreddit FROM pairs GROUP BY 1 HAVING count(*) > 1000),
+e AS (
+  SELECT p.Subreddit AS subreddit, RespAuth AS src, OrigAuth AS dst FROM pairs p JOIN active a USING (Subreddit)
+  WHERE RespAuth IS NOT NULL AND RespAuth <> '[deleted]' AND OrigAuth IS NOT NULL AND OrigAuth <> '[deleted]'
+),
+und AS (SELECT subreddit, src AS a, dst AS b FROM e UNION SELECT subreddit, dst, src FROM e),
+cc(subreddit, author, comp) AS (
+  SELECT DISTINCT subreddit, a, a FROM und
+  UNION SELECT u.subreddit, u.b, cc.comp FROM cc JOIN und u ON u.subreddit = cc.subreddit AND u.a = cc.author
+)
+SELECT subreddit, author, min(comp) AS component FROM cc GROUP BY 1, 2"""
+
+
 def reply_graph_components(spark: SparkSession, tables_dir: str, min_pairs: int = 1_000) -> DataFrame:
     """Weakly connected author groups of each active community's reply graph.
 
