@@ -15,15 +15,22 @@ smallest index is the smallest id.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run inside Python workers; they travel by value, so executors
+# do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Most edges of one graph solved inside a single task.
 LOCAL_EDGES = 1_000_000
 

@@ -13,10 +13,13 @@ every item be computed inside one task, and lets the item factors travel with th
 
 from __future__ import annotations
 
+import sys
+
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,10 @@ from threadscope.operators.corpus import live_author, popular_communities
 from threadscope.operators.ranking import assign_ids
 from threadscope.sources.tables import DELETED
 
+# Functions of this module run inside Python workers; they travel by value, so executors
+# do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RANK = 10
 ITERATIONS = 10
 ALPHA = 0.01

@@ -140,9 +140,10 @@ def bm25_search(current: DataFrame, terms: DataFrame, k: int = 10, text_col: str
     idf(t) = ln(1 + (N - df + 0.5) / (df + 0.5)), N and avgdl over all comments.
     """
     docs = documents(current, text_col)
-    stats = docs.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl"))
-    n_docs = stats.select("n").scalar()
-    avgdl = stats.select("avgdl").scalar()
+    # N and avgdl in one pass over the corpus, as one scalar subquery
+    stats = docs.agg(F.struct(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).alias("s")).scalar()
+    n_docs = stats["n"]
+    avgdl = stats["avgdl"]
     hits = token_hits(docs, terms)
     df = hits.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     q = query_terms(terms).select("term_id", F.array_distinct("phrase").alias("qt"))

@@ -7,9 +7,12 @@ with the version-1 ``name`` and ``role`` as attributes (null without a row).
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,10 @@ from threadscope.operators.triangles import triangle_count as _triangles
 from threadscope.sources.edge_list import parse_edge_lines
 from threadscope.sources.tables import read_table
 
+# Functions of this module run inside Python workers; they travel by value, so executors
+# do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # --- loading ------------------------------------------------------------------------------
 
 
