@@ -274,3 +274,11 @@ def test_propagate_reaches_fixpoint(spark):
         update=lambda old, msg: F.greatest(old, msg),
     )
     assert _as_dict(out, value="value") == {0: 3, 1: 3, 2: 3, 3: 3}
+
+
+def test_encode_edges_drops_unknown_authors(spark):
+    from threadscope.operators.replies import encode_edges
+
+    edges = spark.createDataFrame([("s", "ann", "bob", 1), ("s", "ann", "[deleted]", 2)], "subreddit string, src string, dst string, ups bigint")
+    ids = spark.createDataFrame([("ann", 0), ("bob", 1)], "author string, id bigint")
+    assert [tuple(r) for r in encode_edges(edges, ids).collect()] == [("s", 0, 1, 1)]

@@ -114,3 +114,16 @@ def test_popularity_with_low_threshold(spark, folder):
     ):
         ok, msg = compare(job(spark, tables(folder), 20), _duck(folder), _with_threshold(sql, "> 10000", "> 20"))
         assert ok, msg
+
+
+def test_ad_hoc_sql_with_bound_parameter(spark):
+    folder = tables("sf0.001")
+    got = sorted(r.id for r in corpus.comments_in(spark, folder, "AskTheCrowd").collect())
+    want = sorted(
+        r[0]
+        for r in _duck(folder).sql(
+            "SELECT id FROM (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1) "
+            "WHERE subreddit = 'AskTheCrowd'"
+        ).fetchall()
+    )
+    assert got == want and got

@@ -31,6 +31,14 @@ def live_author(author_col: str = "author"):
     return a.isNotNull() & (a != F.lit(DELETED))
 
 
+def in_communities(df: DataFrame, names: list[str] | DataFrame, column: str = "subreddit") -> DataFrame:
+    """Rows of the given communities: an ``IN`` filter for a list (pushed into the scan),
+    a left-semi join for a table of names."""
+    if isinstance(names, DataFrame):
+        return df.join(names.select(F.col(names.columns[0]).alias(column)).distinct(), column, "left_semi")
+    return df.where(F.col(column).isin(list(names)))
+
+
 def community_counts(current: DataFrame) -> DataFrame:
     """Comments per community (exact names); partial aggregation before the shuffle."""
     return current.groupBy("subreddit").agg(F.count(F.lit(1)).alias("comments"))

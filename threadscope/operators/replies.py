@@ -67,6 +67,20 @@ def author_edges(pairs: DataFrame) -> DataFrame:
     )
 
 
+def encode_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Author edges with both endpoints replaced by dictionary ids (author, id).
+
+    Two joins; an edge whose author has no id (deleted or null authors are never in the
+    dictionary) is dropped.
+    """
+    ids = dictionary.select("author", "id")
+    return (
+        edges.join(ids.withColumnRenamed("author", "src").withColumnRenamed("id", "src_id"), "src")
+        .join(ids.withColumnRenamed("author", "dst").withColumnRenamed("id", "dst_id"), "dst")
+        .select("subreddit", "src_id", "dst_id", *[c for c in edges.columns if c not in ("subreddit", "src", "dst")])
+    )
+
+
 def distinct_pair_authors(pairs: DataFrame) -> DataFrame:
     """Live authors on either side of any pair, from one scan (explode, then distinct)."""
     both = pairs.select(F.explode(F.array("OrigAuth", "RespAuth")).alias("author"))

@@ -43,6 +43,33 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.current_comments(read_comments(spark, tables_dir))
 
 
+TABLES = [
+    "comments", "dump_lines", "dump_manifest", "upload_progress", "submissions", "favourites",
+    "sentiment_responses", "lexicon", "watch_terms", "edge_lines", "graph_vertices",
+]
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> list[str]:
+    """Expose stored tables to ad-hoc SQL as temporary views named after them; the
+    current comments are exposed as ``current_comments``."""
+    registered = []
+    for name in names or TABLES:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    current(spark, tables_dir).createOrReplaceTempView("current_comments")
+    return registered + ["current_comments"]
+
+
+def comments_in(spark: SparkSession, tables_dir: str, subreddit: str) -> DataFrame:
+    """Ad-hoc SQL with a bound parameter (never a name spliced into the text): the
+    current comments of one community."""
+    register_views(spark, tables_dir, ["comments"])
+    return spark.sql(
+        "SELECT id, author, score, created_utc FROM current_comments WHERE subreddit = :name",
+        args={"name": subreddit},
+    )
+
+
 # --- corpus_profile -------------------------------------------------------------------
 
 CORPUS_PROFILE_SQL = f"""
