@@ -127,3 +127,30 @@ def test_ad_hoc_sql_with_bound_parameter(spark):
         ).fetchall()
     )
     assert got == want and got
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_dictionaries_are_dense_over_the_right_keys(spark, folder):
+    con = _duck(folder)
+    cur = "SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1"
+    authors = {
+        r[0]
+        for r in con.sql(
+            f"WITH cur AS ({cur}) SELECT p.author FROM cur p JOIN cur r ON r.parent_id = p.name "
+            f"UNION SELECT r.author FROM cur p JOIN cur r ON r.parent_id = p.name"
+        ).fetchall()
+        if r[0] is not None and r[0] != "[deleted]"
+    }
+    got = influence.author_dictionary(spark, tables(folder)).collect()
+    assert {r.author for r in got} == authors
+    assert sorted(r.id for r in got) == list(range(len(authors)))
+    items = {
+        r[0]
+        for r in con.sql(
+            f"WITH cur AS ({cur}) SELECT subreddit FROM cur GROUP BY 1 HAVING count(*) > 20 "
+            f"AND count(*) FILTER (WHERE author IS NOT NULL AND author <> '[deleted]') > 0"
+        ).fetchall()
+    }
+    got = recommend.item_dictionary(spark, tables(folder), 20).collect()
+    assert {r.subreddit for r in got} == items and items
+    assert sorted(r.id for r in got) == list(range(len(items)))

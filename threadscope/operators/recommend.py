@@ -61,7 +61,9 @@ def interactions(current: DataFrame, min_comments: int = 10_000) -> DataFrame:
 
 def item_dictionary(current: DataFrame, min_comments: int = 10_000) -> DataFrame:
     """(subreddit, id int): dense ids for popular communities with a live author."""
-    items = interactions(current, min_comments).select("subreddit").distinct()
+    popular = popular_communities(current, min_comments).select("subreddit")
+    lively = current.where(live_author()).select("subreddit")
+    items = popular.join(lively, "subreddit", "left_semi")
     return assign_ids(items, ["subreddit"], name="id").select("subreddit", F.col("id").cast("int"))
 
 

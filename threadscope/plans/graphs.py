@@ -7,6 +7,7 @@ with the version-1 ``name`` and ``role`` as attributes (null without a row).
 
 from __future__ import annotations
 
+import logging
 import sys
 
 from collections.abc import Iterator
@@ -29,6 +30,8 @@ from threadscope.sources.tables import read_table
 # do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 # --- loading ------------------------------------------------------------------------------
 
 
@@ -67,8 +70,11 @@ PARSE_EDGE_LIST_SQL = f"WITH {EDGES_CTE} SELECT src, dst FROM edges"
 
 
 def parse_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Edges of the valid lines; comment, blank and malformed lines are skipped."""
-    return edges_of(spark, tables_dir)
+    """Edges of the valid lines; comment, blank and malformed lines are skipped and counted."""
+    parsed = parse_edge_lines(read_table(spark, tables_dir, "edge_lines"))
+    counts = {r.kind: r.lines for r in parsed.report.collect()}  # at most four kinds
+    log.info("edge list lines by kind: %s", counts)
+    return parsed.edges
 
 
 def edge_list_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,6 +397,7 @@ def strong_components(spark: SparkSession, tables_dir: str, max_rounds: int = 10
     """Strong components labelled by their smallest id; fails rather than return partial labels."""
     g = load_graph(spark, tables_dir)
     result = _scc(g.edges, g.vertices.select("id"), max_rounds=max_rounds)
+    log.info("strong components converged: %s after %d distributed rounds", result.converged, result.rounds)
     if not result.converged:
         raise RuntimeError(f"strong components did not converge in {result.rounds} rounds")
     return result.labels
