@@ -39,6 +39,7 @@ def test_ingest_stream_restarts_and_replays(spark):
     landing, out, cp = f"{root}/landing", f"{root}/out", f"{root}/cp"
     DS.land_lines(_lines(spark, ["m1", "m2"]), landing)
     DS.run_ingest_stream(spark, landing, out, cp)
+    assert KeyedTable(spark, f"{out}/table").compact(0)
     # a file arrives after the first run; one already-loaded file is landed again
     DS.land_lines(_lines(spark, ["m3"]), landing)
     DS.land_lines(_lines(spark, ["m1"]), landing)

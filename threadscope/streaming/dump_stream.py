@@ -72,11 +72,14 @@ def ingest_stream(
     checkpoint_dir: str,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Start the keyed-table load. Per micro-batch b:
 
-    ``<out>/table/batches/batch=b`` keyed rows, ``<out>/rejected/batch=b`` rejected lines,
-    ``<out>/loaded/batch=b`` records loaded per file.
+    ``<out>/table/kind=batch/batch=b`` keyed rows, ``<out>/rejected/batch=b`` rejected
+    lines, ``<out>/loaded/batch=b`` records loaded per file. Every ``compact_every``
+    batches the table is compacted into a snapshot (a new folder), so readers merge at
+    most that many batch folders on top of the latest snapshot.
     """
     table = KeyedTable(spark, f"{out_dir}/table")
 
@@ -86,6 +89,8 @@ def ingest_stream(
         D.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}")
         D.file_stats(parsed).write.mode("overwrite").parquet(f"{out_dir}/loaded/batch={batch_id}")
         parsed.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(batch_id)
 
     writer = (
         line_stream(spark, landing_dir, files_per_trigger)
