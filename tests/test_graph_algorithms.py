@@ -64,8 +64,9 @@ def test_components(spark, golden, local):
         assert strong[v] == row[4]
 
 
-def test_triangles(spark, golden):
-    tri = _as_dict(triangle_count(golden))
+@pytest.mark.parametrize("local", PATHS)
+def test_triangles(spark, golden, local):
+    tri = _as_dict(triangle_count(golden, local_edges=local))
     for v, row in GOLDEN.items():
         assert tri[v] == row[5]
 
@@ -190,7 +191,7 @@ def test_random_graphs_match_python(spark, seed, local):
     scc = strong_components(e, v, local_edges=local)
     assert scc.converged
     assert _as_dict(scc.labels) == _py_strong(edges, vertices)
-    assert _as_dict(triangle_count(e, v)) == _py_triangles(edges, vertices)
+    assert _as_dict(triangle_count(e, v, local_edges=local)) == _py_triangles(edges, vertices)
     got = _as_dict(pagerank(e, v, local_edges=local), value="rank")
     want = _py_pagerank(edges, vertices)
     assert got == pytest.approx(want, abs=1e-9)

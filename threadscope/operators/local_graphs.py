@@ -33,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Most edges of one graph solved inside a single task.
 LOCAL_EDGES = 1_000_000
+# Triangle listing costs up to m^1.5 steps in a task, so its bound is lower.
+LOCAL_TRIANGLE_EDGES = 200_000
 
 
 def graph_rows(edges: DataFrame, vertices: DataFrame | None, groups: list[str], weight: F.Column | None = None) -> DataFrame:
@@ -221,6 +223,45 @@ def strong_kernel(groups: list[str]):
     return kernel
 
 
+# --- triangles ---------------------------------------------------------------------------------
+
+
+def triangle_counts(n: int, s: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """Triangles through each vertex, ignoring direction, parallel edges and self-loops.
+
+    Edges point from the endpoint of lower (degree, index) to the higher one, so each
+    triangle is found once, from its lowest vertex, by intersecting out-neighbour sets.
+    """
+    keep = s != d
+    a = np.minimum(s[keep], d[keep])
+    b = np.maximum(s[keep], d[keep])
+    pairs = np.unique(np.stack([a, b], axis=1), axis=0) if len(a) else np.zeros((0, 2), dtype=int)
+    deg = np.bincount(pairs.ravel(), minlength=n)
+    lower = (deg[pairs[:, 0]] < deg[pairs[:, 1]]) | (
+        (deg[pairs[:, 0]] == deg[pairs[:, 1]]) & (pairs[:, 0] < pairs[:, 1])
+    )
+    u = np.where(lower, pairs[:, 0], pairs[:, 1])
+    v = np.where(lower, pairs[:, 1], pairs[:, 0])
+    out: list[set] = [set() for _ in range(n)]
+    for x, y in zip(u.tolist(), v.tolist()):
+        out[x].add(y)
+    count = np.zeros(n, dtype=np.int64)
+    for x, y in zip(u.tolist(), v.tolist()):
+        for z in out[x] & out[y]:
+            count[x] += 1
+            count[y] += 1
+            count[z] += 1
+    return count
+
+
+def triangle_kernel(groups: list[str]):
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids, s, d, _ = _index(pdf)
+        return pd.DataFrame({**_keep_groups(pdf, groups, len(ids)), "id": ids, "triangles": triangle_counts(len(ids), s, d)})
+
+    return kernel
+
+
 def output_schema(rows: DataFrame, groups: list[str], value: str, value_type: T.DataType) -> T.StructType:
     fields = [rows.schema[g] for g in groups]
     fields.append(T.StructField("id", rows.schema["src"].dataType))

@@ -12,10 +12,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from threadscope.operators import local_graphs as LG
 
-def triangle_count(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
-    """(id, triangles) for every vertex of ``vertices`` (default: edge endpoints)."""
+
+def triangle_count(
+    edges: DataFrame, vertices: DataFrame | None = None, local_edges: int = LG.LOCAL_TRIANGLE_EDGES
+) -> DataFrame:
+    """(id, triangles) for every vertex of ``vertices`` (default: edge endpoints).
+
+    A graph of at most ``local_edges`` edges is counted inside one task; larger graphs use
+    the distributed oriented join.
+    """
+    if vertices is None:
+        vertices = (
+            edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+        )
+    rows = LG.graph_rows(edges.select("src", "dst"), vertices.select("id").distinct(), [])
+    split = LG.split_by_size(rows, [], local_edges)
+    if not split.whole_is_large:
+        schema = LG.output_schema(rows, [], "triangles", T.LongType())
+        return LG.run_per_group(split.small, [], LG.triangle_kernel([]), schema)
+    return _triangle_join(edges, vertices)
+
+
+def _triangle_join(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Degree-oriented two-step paths closed by a third edge, counted per vertex."""
     simple = (
         edges.where(F.col("src") != F.col("dst"))
         .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
@@ -47,10 +70,6 @@ def triangle_count(edges: DataFrame, vertices: DataFrame | None = None) -> DataF
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("triangles"))
     )
-    if vertices is None:
-        vertices = (
-            edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-        )
     return vertices.select("id").distinct().join(per_vertex, "id", "left").select(
         "id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
     )
