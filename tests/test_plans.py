@@ -44,6 +44,7 @@ def _single_partition_inputs(plan: str) -> list[str]:
 def test_positions_never_gather_rows_in_one_task(spark):
     df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
     assert _single_partition_inputs(_plan(positions(df, ["g"], [F.col("v")]))) == []
+    assert _single_partition_inputs(_plan(positions(df, ["g"], [F.col("v")], local_rows=0))) == []
     # a global order gathers only the per-task offset table (one row per task)
     inputs = _single_partition_inputs(_plan(positions(df, [], [F.col("v")])))
     assert inputs and all("keys=[_task" in line for line in inputs)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from threadscope.operators.ranking import assign_ids, positions, top_k
@@ -18,10 +20,12 @@ def _rows(seed=3):
     return rows
 
 
-def test_positions_within_groups(spark):
+@pytest.mark.parametrize("local_rows", [1_000_000, 0])
+def test_positions_within_groups(spark, local_rows):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, key string, v double").repartition(7)
-    got = {(r.g, r.key): r.position for r in positions(df, ["g"], [F.col("v").desc(), F.col("key")]).collect()}
+    numbered = positions(df, ["g"], [F.col("v").desc(), F.col("key")], local_rows=local_rows)
+    got = {(r.g, r.key): r.position for r in numbered.collect()}
     want = {}
     for g in {r[0] for r in rows}:
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))

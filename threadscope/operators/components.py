@@ -58,7 +58,7 @@ def _by_size(edges, vertices, g, local_edges, kernel, distributed):
     schema = LG.output_schema(rows, g, "component", rows.schema["src"].dataType)
     local = LG.run_per_group(split.small, g, kernel(g), schema)
     if split.large_keys is None and not split.whole_is_large:
-        return local.checkpoint(eager=True)
+        return local
     if split.whole_is_large:
         return distributed(simple, vertices)
     big = distributed(

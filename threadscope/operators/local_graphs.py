@@ -65,10 +65,12 @@ def split_by_size(rows: DataFrame, groups: list[str], limit: int) -> Split:
         n = rows.where(F.col("kind") == "e").count()
         return Split(rows, None) if n <= limit else Split(rows.limit(0), None, True)
     sizes = rows.groupBy(*groups).agg(F.count(F.when(F.col("kind") == "e", 1)).alias("_edges"))
-    large = sizes.where(F.col("_edges") > limit).select(*groups).checkpoint(eager=True)
-    if large.isEmpty():
+    # at most (edges / limit) graphs exceed the bound, so their keys are few
+    large_keys = sizes.where(F.col("_edges") > limit).select(*groups).collect()
+    if not large_keys:
         return Split(rows, None)
-    return Split(rows.join(large, groups, "left_anti"), large)
+    large = rows.sparkSession.createDataFrame(large_keys, sizes.select(*groups).schema)
+    return Split(rows.join(F.broadcast(large), groups, "left_anti"), large)
 
 
 def run_per_group(rows: DataFrame, groups: list[str], kernel: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType) -> DataFrame:

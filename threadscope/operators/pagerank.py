@@ -65,7 +65,7 @@ def pagerank(
     schema = LG.output_schema(rows, groups, "rank", T.DoubleType())
     local = LG.run_per_group(split.small, groups, LG.pagerank_kernel(groups, iterations, reset, mode), schema)
     if split.large_keys is None and not split.whole_is_large:
-        return local.checkpoint(eager=True)
+        return local
     if split.whole_is_large:
         big_edges, big_vertices = collapsed, vertices
     else:
