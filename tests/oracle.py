@@ -50,6 +50,27 @@ def normalise(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(x, digits) for x in r) for r in rows)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        # both sides are already rounded to six decimals: allow one unit of the last one
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1.5e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close_multisets(missing: Counter, extra: Counter) -> bool:
+    pool = list(extra.elements())
+    for row in missing.elements():
+        for i, other in enumerate(pool):
+            if _close(row, other):
+                del pool[i]
+                break
+        else:
+            return False
+    return True
+
+
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
@@ -62,6 +83,10 @@ def compare(spark_df, con, sql: str, digits: int = 6) -> tuple[bool, str]:
         return True, f"{sum(got.values())} rows match"
     missing = want - got
     extra = got - want
+    # a float that sits on a rounding boundary may round either way: pair the leftovers
+    # whose other fields are equal and whose floats differ by one unit of the last decimal
+    if sum(missing.values()) == sum(extra.values()) and _close_multisets(missing, extra):
+        return True, f"{sum(got.values())} rows match (one float on a rounding boundary)"
     return False, (
         f"spark {sum(got.values())} rows, sql {sum(want.values())} rows; "
         f"missing {list(missing.items())[:3]}; extra {list(extra.items())[:3]}"

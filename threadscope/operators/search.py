@@ -87,16 +87,19 @@ def mentions(docs: DataFrame, terms: DataFrame, allow_join: bool = True) -> Data
         phrases = [t for t in inline if t.phrase]
         if not phrases:
             return docs.select(F.lit(None).cast("int").alias("term_id"), *keep).limit(0)
-        table = F.array(
-            *[
-                F.struct(F.lit(t.term_id).alias("term_id"), F.lit(" " + " ".join(t.phrase) + " ").alias("p"))
-                for t in phrases
-            ]
+        text = F.col("_spaced")
+        hits = F.array_compact(
+            F.array(
+                *[
+                    F.when(F.contains(text, F.lit(" " + " ".join(t.phrase) + " ")), F.lit(t.term_id))
+                    for t in phrases
+                ]
+            )
         )
-        text = _spaced(F.col("tokens"))
-        hits = F.filter(table, lambda t: F.contains(text, t["p"]))
-        return docs.select(*keep, F.explode(hits).alias("_t")).select(
-            F.col("_t.term_id").alias("term_id"), *keep
+        return (
+            docs.withColumn("_spaced", _spaced(F.col("tokens")))
+            .select(*keep, F.explode(hits).alias("term_id"))
+            .select("term_id", *keep)
         )
     q = query_terms(terms).where(F.size("phrase") > 0)
     qtok = q.select("term_id", F.size("phrase").alias("k"), F.posexplode("phrase").alias("j", "token"))
