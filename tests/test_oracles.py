@@ -27,6 +27,8 @@ CASES = {
     "mutual_repliers": (influence.mutual_repliers, influence.MUTUAL_REPLIERS_SQL),
     "comment_graph_edges": (influence.comment_graph_edges, influence.COMMENT_GRAPH_EDGES_SQL),
     "thread_reply_depth": (influence.thread_reply_depth, influence.THREAD_REPLY_DEPTH_SQL),
+    "author_activity": (influence.author_activity, influence.AUTHOR_ACTIVITY_SQL),
+    "reply_depth_histogram": (influence.reply_depth_histogram, influence.REPLY_DEPTH_HISTOGRAM_SQL),
     "parse_edge_list": (graphs.parse_edge_list, graphs.PARSE_EDGE_LIST_SQL),
     "graph_size": (graphs.graph_size, graphs.GRAPH_SIZE_SQL),
     "in_degrees": (graphs.in_degrees, graphs.IN_DEGREES_SQL),

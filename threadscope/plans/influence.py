@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadscope.functions.times import epoch_seconds, event_time
 from threadscope.operators.components import connected_components
+from threadscope.operators.corpus import live_author
 from threadscope.operators.pagerank import pagerank
 from threadscope.operators.propagate import reply_depth
 from threadscope.operators.ranking import assign_ids, positions, top_k
@@ -240,3 +242,67 @@ def thread_reply_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_authors(ranking: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` best-ranked authors of every community."""
     return top_k(ranking, ["subreddit"], [F.col("position")], k, name="_top").drop("_top")
+
+
+# --- author_activity ----------------------------------------------------------------------------
+
+AUTHOR_ACTIVITY_SQL = f"""WITH {CURRENT_COMMENTS_CTE}, {REPLY_PAIRS_CTE},
+live AS (SELECT * FROM cur WHERE author IS NOT NULL AND author <> '[deleted]'),
+got AS (SELECT OrigAuth AS author, count(*) AS n FROM pairs GROUP BY 1)
+SELECT l.author, count(*) AS comments, count(DISTINCT l.subreddit) AS communities,
+       to_timestamp(min(try_cast(l.created_utc AS BIGINT))) AS first_ts,
+       to_timestamp(max(try_cast(l.created_utc AS BIGINT))) AS last_ts,
+       coalesce(any_value(got.n), 0)::BIGINT AS replies_received
+FROM live l LEFT JOIN got USING (author) GROUP BY l.author"""
+
+
+def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per live author: current comments, communities, first and last comment time, and
+    replies received (reply pairs whose parent is theirs).
+
+    The replies are counted per author before the join, so a prolific author is one row
+    on each side of it.
+    """
+    cur = current(spark, tables_dir)
+    secs = epoch_seconds(F.col("created_utc"))
+    own = (
+        cur.where(live_author())
+        .groupBy("author")
+        .agg(
+            F.count(F.lit(1)).alias("comments"),
+            F.count_distinct("subreddit").alias("communities"),
+            event_time(F.min(secs)).alias("first_ts"),
+            event_time(F.max(secs)).alias("last_ts"),
+        )
+    )
+    received = reply_pairs(cur).groupBy(F.col("OrigAuth").alias("author")).agg(
+        F.count(F.lit(1)).alias("replies_received")
+    )
+    return own.join(received, "author", "left").select(
+        "author", "comments", "communities", "first_ts", "last_ts",
+        F.coalesce("replies_received", F.lit(0)).cast("bigint").alias("replies_received"),
+    )
+
+
+# --- reply_depth_histogram ------------------------------------------------------------------------
+
+REPLY_DEPTH_HISTOGRAM_SQL = f"""WITH RECURSIVE {CURRENT_COMMENTS_CTE},
+walk(id, name, depth) AS (
+  SELECT id, name, 0 FROM cur WHERE parent_id LIKE 't3\\_%' ESCAPE '\\'
+  UNION ALL
+  SELECT c.id, c.name, w.depth + 1 FROM cur c JOIN walk w ON c.parent_id = w.name
+)
+SELECT c.subreddit, w.depth::INTEGER AS depth, count(*) AS comments
+FROM cur c LEFT JOIN walk w USING (id) GROUP BY 1, 2"""
+
+
+def reply_depth_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments per community and reply depth (null depth: not reachable from a thread)."""
+    cur = current(spark, tables_dir)
+    depth = reply_depth(cur).select("id", "depth")
+    return (
+        cur.select("id", "subreddit")
+        .join(depth, "id")
+        .groupBy("subreddit", "depth")
+        .agg(F.count(F.lit(1)).alias("comments"))
+    )
