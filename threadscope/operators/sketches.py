@@ -2,7 +2,7 @@
 
 * Distinct authors: HyperLogLog++ (``approx_count_distinct``). With relative standard
   deviation 0.01 the sketch has 2^14 registers (about 12 KB per community); small counts
-  use the exact linear-counting range. The contract is 5% (or 2 below 40 authors), more
+  use the exact linear-counting range. The promised error is 5% (or 2 below 40 authors), more
   than five standard deviations.
 * Score quantiles: Greenwald-Khanna summaries (``percentile_approx``) whose answers are
   values of the column; with accuracy 10,000 the rank error is at most n / 10,000,

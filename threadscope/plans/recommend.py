@@ -170,7 +170,7 @@ FROM f LEFT JOIN acc a ON a.subreddit = f.trimmed LEFT JOIN low ON low.l = lower
 
 
 def check_favourites(favourites: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Judge each favourites row: 'ok', 'case' (one accepted name differs only in case,
+    """Check each favourites row: 'ok', 'case' (one accepted name differs only in case,
     given as suggestion) or 'unknown'."""
     trimmed = favourites.withColumn("trimmed", F.regexp_replace("favourite", r"^\s+|\s+$", ""))
     names = accepted.select("subreddit").distinct()
