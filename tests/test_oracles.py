@@ -156,3 +156,20 @@ def test_dictionaries_are_dense_over_the_right_keys(spark, folder):
     got = recommend.item_dictionary(spark, tables(folder), 20).collect()
     assert {r.subreddit for r in got} == items and items
     assert sorted(r.id for r in got) == list(range(len(items)))
+
+
+def test_influence_jobs_reuse_stored_pairs(spark):
+    folder = tables("sf0.001")
+    stored = influence.build_reply_pairs(spark, folder)
+    path = stored.inputFiles()[0].rsplit("/", 1)[0]
+    direct = {(r.subreddit, r.author): (r.rank, r.position) for r in influence.author_pagerank_by_community(spark, folder, min_pairs=10).collect()}
+    reused = {
+        (r.subreddit, r.author): (r.rank, r.position)
+        for r in influence.author_pagerank_by_community(spark, folder, min_pairs=10, pairs_path=path).collect()
+    }
+    assert direct.keys() == reused.keys() and direct
+    for k, (rank, pos) in direct.items():
+        assert reused[k][0] == pytest.approx(rank, rel=1e-12) and reused[k][1] == pos
+    assert sorted(map(tuple, influence.mutual_repliers(spark, folder, pairs_path=path).collect())) == sorted(
+        map(tuple, influence.mutual_repliers(spark, folder).collect())
+    )

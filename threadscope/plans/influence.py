@@ -37,6 +37,15 @@ def build_reply_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_back(spark, path, pairs)
 
 
+def pairs_of(spark: SparkSession, tables_dir: str, pairs_path: str | None = None) -> DataFrame:
+    """The reply pairs: read from a table stored by :func:`build_reply_pairs` when
+    ``pairs_path`` is given (computed once, reused by every influence job), else computed
+    from the comments."""
+    if pairs_path:
+        return spark.read.parquet(pairs_path).select(*PAIR_COLUMNS)
+    return reply_pairs(current(spark, tables_dir))
+
+
 # --- active_reply_communities --------------------------------------------------------------
 
 ACTIVE_REPLY_COMMUNITIES_SQL = f"""
@@ -45,9 +54,11 @@ SELECT Subreddit AS subreddit, count(*) AS pairs FROM pairs GROUP BY 1 HAVING co
 """
 
 
-def active_reply_communities(spark: SparkSession, tables_dir: str, min_pairs: int = 1_000) -> DataFrame:
+def active_reply_communities(
+    spark: SparkSession, tables_dir: str, min_pairs: int = 1_000, pairs_path: str | None = None
+) -> DataFrame:
     """Communities with more than ``min_pairs`` reply pairs (all authors count)."""
-    return _active(reply_pairs(current(spark, tables_dir)), min_pairs)
+    return _active(pairs_of(spark, tables_dir, pairs_path), min_pairs)
 
 
 def active_author_edges(pairs: DataFrame, min_pairs: int) -> DataFrame:
@@ -124,13 +135,14 @@ def author_pagerank_by_community(
     min_pairs: int = 1_000,
     out_dir: str | None = None,
     top: int = 20,
+    pairs_path: str | None = None,
 ) -> DataFrame:
     """Ten rounds of PageRank on who-replies-to-whom in every active community.
 
     Writes one sorted ranking per community (``<out>/ranking/subreddit=...``) and the
     top ``top`` authors per community (``<out>/top``); returns the full ranking.
     """
-    pairs = reply_pairs(current(spark, tables_dir))
+    pairs = pairs_of(spark, tables_dir, pairs_path)
     ranking = rank_authors(active_author_edges(pairs, min_pairs))
     path = out_dir or fresh_dir(spark, "author_pagerank")
     return write_rankings(spark, ranking, path, top=top)
@@ -140,19 +152,19 @@ def author_pagerank_by_community(
 
 
 def weighted_author_pagerank(
-    spark: SparkSession, tables_dir: str, min_pairs: int = 1_000
+    spark: SparkSession, tables_dir: str, min_pairs: int = 1_000, pairs_path: str | None = None
 ) -> DataFrame:
     """PageRank per active community with each reply edge weighted by the reply's upvotes."""
-    pairs = reply_pairs(current(spark, tables_dir))
+    pairs = pairs_of(spark, tables_dir, pairs_path)
     return rank_authors(active_author_edges(pairs, min_pairs), weight_col="ups")
 
 
 # --- author_dictionary ---------------------------------------------------------------------------
 
 
-def author_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def author_dictionary(spark: SparkSession, tables_dir: str, pairs_path: str | None = None) -> DataFrame:
     """Dense, stable ids 0..n-1 for the live authors on either side of a reply pair."""
-    authors = distinct_pair_authors(reply_pairs(current(spark, tables_dir)))
+    authors = distinct_pair_authors(pairs_of(spark, tables_dir, pairs_path))
     return assign_ids(authors, ["author"], name="id")
 
 
@@ -173,13 +185,15 @@ cc(subreddit, author, comp) AS (
 SELECT subreddit, author, min(comp) AS component FROM cc GROUP BY 1, 2"""
 
 
-def reply_graph_components(spark: SparkSession, tables_dir: str, min_pairs: int = 1_000) -> DataFrame:
+def reply_graph_components(
+    spark: SparkSession, tables_dir: str, min_pairs: int = 1_000, pairs_path: str | None = None
+) -> DataFrame:
     """Weakly connected author groups of each active community's reply graph.
 
     Components are labelled by their smallest author name; all communities converge in
     the same rounds, keyed by (subreddit, author).
     """
-    pairs = reply_pairs(current(spark, tables_dir))
+    pairs = pairs_of(spark, tables_dir, pairs_path)
     edges = active_author_edges(pairs, min_pairs).select("subreddit", "src", "dst")
     labels = connected_components(edges, group_cols=["subreddit"])
     return labels.select("subreddit", F.col("id").alias("author"), "component")
@@ -201,9 +215,9 @@ WHERE a.src < a.dst
 """
 
 
-def mutual_repliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mutual_repliers(spark: SparkSession, tables_dir: str, pairs_path: str | None = None) -> DataFrame:
     """Author pairs in one community who replied to each other in both directions."""
-    pairs = reply_pairs(current(spark, tables_dir))
+    pairs = pairs_of(spark, tables_dir, pairs_path)
     return _mutual(author_edges(pairs)).select("subreddit", "author_a", "author_b", "a_to_b", "b_to_a")
 
 
