@@ -53,3 +53,23 @@ def test_top_k(spark):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:3]
         for pos, r in enumerate(members, 1):
             assert got[(g, pos)] == r[1]
+
+
+def test_rankings_written_per_community_with_text_copy(spark):
+    import os
+
+    from threadscope.operators.ranking import preview
+    from threadscope.sources.sinks import write_rankings
+    from threadscope.storage import fresh_dir
+
+    rows = [("a", f"u{i}", 1.0 / (i + 1), i + 1) for i in range(30)] + [("b", "v", 0.5, 1)]
+    ranking = spark.createDataFrame(rows, "subreddit string, author string, rank double, position int")
+    out = fresh_dir(spark, "rankings-test")
+    stored = write_rankings(spark, ranking, out, top=3, text_copy=True)
+    assert stored.count() == 31
+    assert sorted(os.listdir(out.replace("file:", "") + "/ranking"))[-2:] == ["subreddit=a", "subreddit=b"]
+    top = spark.read.parquet(f"{out}/top")
+    assert sorted((r.subreddit, r.position) for r in top.collect()) == [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
+    text = spark.read.csv(f"{out}/text")
+    assert text.count() == 31
+    assert [r.author for r in preview(ranking, ["author"], 2).collect()] == ["u0", "u1"]

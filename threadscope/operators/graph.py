@@ -72,6 +72,14 @@ class Graph:
         ends = self.edges.select(F.explode(F.array("src", "dst")).alias("id"))
         return ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
 
+    def preview_vertices(self, n: int = 20) -> DataFrame:
+        """The first ``n`` vertices by id."""
+        return self.vertices.orderBy("id").limit(n)
+
+    def preview_edges(self, n: int = 20) -> DataFrame:
+        """The first ``n`` edges by (src, dst)."""
+        return self.edges.orderBy("src", "dst").limit(n)
+
     # --- triplets and maps ---------------------------------------------------------------------
 
     def triplets(self) -> DataFrame:

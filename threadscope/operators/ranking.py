@@ -93,3 +93,8 @@ def assign_ids(df: DataFrame, key_cols: list[str], name: str = "id") -> DataFram
     keys = df.select(*key_cols).distinct()
     numbered = positions(keys, [], [F.col(c).asc_nulls_first() for c in key_cols], name="_pos")
     return numbered.select(*key_cols, (F.col("_pos") - 1).cast("bigint").alias(name))
+
+
+def preview(df: DataFrame, key_cols: list[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in key order (a top-n: each task keeps at most n rows)."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in key_cols]).limit(n)
