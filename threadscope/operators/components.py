@@ -2,9 +2,9 @@
 
 Both run many graphs at once when ``group_cols`` is given: every key is (group..., id)
 and ids only meet ids of the same group. Ids may be any orderable type (integers, author
-names). Loop state is cached and counted each round and written as a reliable checkpoint
-into the shared checkpoint folder every few rounds (:class:`threadscope.storage.LoopState`);
-the only values brought to the driver are counts.
+names). Loop state is written as a reliable checkpoint into the shared checkpoint folder
+every round and counted while it is written (:class:`threadscope.storage.LoopState`); the
+only values brought to the driver are counts.
 
 Weak components use the alternating large-star / small-star rounds of Kiveris et al.
 ("Connected Components in MapReduce and Beyond", 2014): O(log^2 n) rounds, no vertex
@@ -149,15 +149,16 @@ def _trim(live: DataFrame, remaining: DataFrame, g: list[str], loop: LoopState,
     component of its own. Trimming only saves propagation rounds, so it stops after a few
     passes. Returns (remaining, live arcs, removed labels)."""
     removed = []
+    before = remaining.count()
     for _ in range(passes):
         has_in = live.select(*g, F.col("dst").alias("id"))
         has_out = live.select(*g, F.col("src").alias("id"))
         keep = remaining.join(has_in, g + ["id"], "left_semi").join(has_out, g + ["id"], "left_semi")
         keep, n_keep = loop.keep(keep)
         gone = remaining.join(keep, g + ["id"], "left_anti")
-        before = remaining.count()
         if n_keep == before:
             return remaining, live, removed
+        before = n_keep
         gone, _ = loop.keep(gone.select(*g, "id", F.col("id").alias("component")))
         removed.append(gone)
         remaining = keep
@@ -205,7 +206,7 @@ def _strong_rounds(edges: DataFrame, vertices: DataFrame, g: list[str], max_roun
     while n_remaining > 0:
         remaining, live, trimmed = _trim(live, remaining, g, loop)
         found.extend(trimmed)
-        if remaining.count() == 0:
+        if remaining.isEmpty():
             break
         # Forward: colour = smallest id reaching the vertex. One state table per round;
         # only vertices whose colour fell in the last round ("fresh") send.
@@ -222,15 +223,16 @@ def _strong_rounds(edges: DataFrame, vertices: DataFrame, g: list[str], max_roun
                 .groupBy(*g, F.col("dst").alias("id"))
                 .agg(F.min("c").alias("c"))
             )
-            state, _ = loop.keep(
+            state, n_fresh = loop.keep(
                 state.join(offers, g + ["id"], "left").select(
                     *g,
                     "id",
                     F.least("colour", F.coalesce("c", "colour")).alias("colour"),
                     F.coalesce(F.col("c") < F.col("colour"), F.lit(False)).alias("fresh"),
-                )
+                ),
+                count_where=F.col("fresh"),
             )
-            if state.where("fresh").count() == 0:
+            if n_fresh == 0:
                 break
         colour = state.select(*g, "id", "colour")
         # Backward: from each root, walk arcs backwards inside its colour.
@@ -251,16 +253,17 @@ def _strong_rounds(edges: DataFrame, vertices: DataFrame, g: list[str], max_roun
                 .select(*g, F.col("src").alias("id"), F.lit(True).alias("hit"))
                 .distinct()
             )
-            state, _ = loop.keep(
+            state, n_fresh = loop.keep(
                 state.join(reached, g + ["id"], "left").select(
                     *g,
                     "id",
                     "colour",
                     (F.col("marked") | F.coalesce("hit", F.lit(False))).alias("marked"),
                     (~F.col("marked") & F.coalesce("hit", F.lit(False))).alias("fresh"),
-                )
+                ),
+                count_where=F.col("fresh"),
             )
-            if state.where("fresh").count() == 0:
+            if n_fresh == 0:
                 break
         marked = state.where("marked")
         done, _ = loop.keep(marked.select(*g, "id", F.col("colour").alias("component")))

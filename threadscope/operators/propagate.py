@@ -4,7 +4,7 @@ Pointer jumping (list ranking): every unresolved comment points at an ancestor a
 remembers its distance to it; each round it jumps to its ancestor's ancestor, doubling the
 distance covered. A chain of length d resolves in about log2(d) rounds, instead of d
 rounds of one-step propagation. Each round is one join on the ancestor's name and a
-reliable checkpoint.
+reliable checkpoint that also counts the comments still walking.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.operators.replies import COMMENT_PREFIX
+from threadscope.storage import LoopState
 
 THREAD_PREFIX = "t3_"
 
@@ -43,9 +44,10 @@ def reply_depth(current: DataFrame, max_rounds: int = 64) -> DataFrame:
             .alias("ptr"),
             F.when(F.col("parent_id").startswith(THREAD_PREFIX), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
         )
-        .checkpoint(eager=True)
     )
-    pending = state.where(F.col("status") == "walk").count()
+    loop = LoopState()
+    is_walking = F.col("status") == "walk"
+    state, pending = loop.keep(state, count_where=is_walking)
     for _ in range(max_rounds):
         if pending == 0:
             break
@@ -64,8 +66,7 @@ def reply_depth(current: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.coalesce("t_ptr", "ptr").alias("ptr"),
             (F.col("dist") + F.coalesce("t_dist", F.lit(0))).alias("dist"),
         )
-        state = state.where(F.col("status") != "walk").unionByName(stepped).checkpoint(eager=True)
-        still = state.where(F.col("status") == "walk").count()
+        state, still = loop.keep(state.where(F.col("status") != "walk").unionByName(stepped), count_where=is_walking)
         if still == pending and still > 0 and _only_cycles(state):
             break
         pending = still

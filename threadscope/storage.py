@@ -11,7 +11,8 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -95,11 +96,15 @@ class LoopState:
     def __init__(self):
         self.rounds = 0
 
-    def keep(self, df: DataFrame) -> tuple[DataFrame, int]:
-        """``df`` materialised, with its row count."""
+    def keep(self, df: DataFrame, count_where: Column | None = None) -> tuple[DataFrame, int]:
+        """``df`` materialised, with its number of rows (of rows meeting ``count_where``
+        when given). The count is observed while the checkpoint is written, so each
+        round costs one job."""
         self.rounds += 1
-        out = df.checkpoint(eager=True)
-        return out, out.count()
+        obs = Observation(f"loop-{uuid.uuid4().hex}")
+        cond = F.lit(True) if count_where is None else count_where
+        out = df.observe(obs, F.count(F.when(cond, F.lit(1))).alias("rows")).checkpoint(eager=True)
+        return out, int(obs.get["rows"])
 
     def release(self) -> None:
         """Nothing is cached; checkpoint files are removed with the checkpoint folder."""
