@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -78,11 +77,6 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return read_back(spark, path, df)
 
 
-def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
-    return df.checkpoint(eager=eager)
-
-
 class LoopState:
     """Materialises the state of an iterative job round by round.
 
