@@ -99,6 +99,8 @@ def _als() -> ALS:
 
 def train(ratings: DataFrame) -> Factors | None:
     """Fit implicit ALS on (user, subreddit, count); None when there is nothing to fit."""
+    # checkpointed: the id assignments and every ALS pass read the ratings
+    ratings = ratings.checkpoint(eager=True)
     if ratings.isEmpty():
         return None
     users = assign_ids(ratings.select("user"), ["user"], name="uid")

@@ -119,9 +119,15 @@ WEIGHTED_AUTHOR_PAGERANK_SQL = unrolled_pagerank_sql(
 
 
 def rank_authors(edges: DataFrame, weight_col: str | None = None, iterations: int = 10) -> DataFrame:
-    """PageRank of authors within each community, then positions by rounded rank and name."""
+    """PageRank of authors within each community, then positions by rounded rank and name.
+
+    The edge table and the ranks are each checkpointed once: the size checks, the ranking
+    and the numbering are separate Spark jobs, and none of them should repeat the
+    reply-pair self-join or the ranking.
+    """
+    edges = edges.checkpoint(eager=True)
     ranks = pagerank(edges, group_cols=["subreddit"], weight_col=weight_col, iterations=iterations)
-    ranks = ranks.select("subreddit", F.col("id").alias("author"), "rank")
+    ranks = ranks.select("subreddit", F.col("id").alias("author"), "rank").checkpoint(eager=True)
     return positions(
         ranks,
         ["subreddit"],
@@ -194,7 +200,8 @@ def reply_graph_components(
     the same rounds, keyed by (subreddit, author).
     """
     pairs = pairs_of(spark, tables_dir, pairs_path)
-    edges = active_author_edges(pairs, min_pairs).select("subreddit", "src", "dst")
+    # checkpointed: the size check and the solve are separate jobs over these edges
+    edges = active_author_edges(pairs, min_pairs).select("subreddit", "src", "dst").checkpoint(eager=True)
     labels = connected_components(edges, group_cols=["subreddit"])
     return labels.select("subreddit", F.col("id").alias("author"), "component")
 
