@@ -16,9 +16,12 @@ Two start/finish modes:
 
 ``group_cols`` ranks many independent graphs (one per community, say) in the same ten
 rounds: every key is (group..., vertex). Parallel edges are collapsed to one weighted edge
-first. Edge shares are hash-partitioned once on (group, src) and checkpointed (a
-checkpoint keeps its partitioning, a cache under adaptive execution does not); ranks keep
-a (group, id) hash partitioning, so each round shuffles only the per-destination sums.
+first. Graphs under a checked edge bound are ranked inside one task each (see
+:mod:`threadscope.operators.local_graphs`). For larger graphs, edge shares are
+hash-partitioned once on (group, src) and checkpointed and ranks are kept hash-partitioned
+on (group, id); with adaptive execution off, checkpoints keep that partitioning and each
+round shuffles only the per-destination sums, while with it on Spark may re-shuffle the
+join sides but can split skewed partitions.
 """
 
 from __future__ import annotations

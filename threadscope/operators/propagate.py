@@ -45,9 +45,14 @@ def reply_depth(current: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("parent_id").startswith(THREAD_PREFIX), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
         )
     )
+    # The state is hash-partitioned by name and each round only the walking comments are
+    # looked up and merged back. With adaptive execution off a checkpoint keeps that
+    # partitioning, so a round shuffles only the walkers; with it on, Spark re-shuffles
+    # the state for the merge as well.
+    n = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     loop = LoopState()
     is_walking = F.col("status") == "walk"
-    state, pending = loop.keep(state, count_where=is_walking)
+    state, pending = loop.keep(state.repartition(n, "name"), count_where=is_walking)
     for _ in range(max_rounds):
         if pending == 0:
             break
@@ -57,16 +62,29 @@ def reply_depth(current: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("ptr").alias("t_ptr"),
             F.col("dist").alias("t_dist"),
         )
-        walking = state.where(F.col("status") == "walk").join(target, "ptr", "left")
-        stepped = walking.select(
-            "id",
-            "link_id",
-            "name",
-            F.when(F.col("t_status").isNull(), F.lit("dead")).otherwise(F.col("t_status")).alias("status"),
-            F.coalesce("t_ptr", "ptr").alias("ptr"),
-            (F.col("dist") + F.coalesce("t_dist", F.lit(0))).alias("dist"),
+        moves = (
+            state.where(is_walking)
+            .select("name", "ptr", "dist")
+            .join(target, "ptr", "left")
+            .select(
+                F.col("name").alias("_name"),
+                F.coalesce("t_status", F.lit("dead")).alias("_status"),
+                F.coalesce("t_ptr", "ptr").alias("_ptr"),
+                (F.col("dist") + F.coalesce("t_dist", F.lit(0))).alias("_dist"),
+            )
+        )
+        moved = F.col("_name").isNotNull()
+        state, still = loop.keep(
+            state.join(moves, F.col("name") == F.col("_name"), "left").select(
+                "id",
+                "link_id",
+                "name",
+                F.when(moved, F.col("_status")).otherwise(F.col("status")).alias("status"),
+                F.when(moved, F.col("_ptr")).otherwise(F.col("ptr")).alias("ptr"),
+                F.when(moved, F.col("_dist")).otherwise(F.col("dist")).alias("dist"),
+            ),
+            count_where=is_walking,
         )
-        state, still = loop.keep(state.where(F.col("status") != "walk").unionByName(stepped), count_where=is_walking)
         if still == pending and still > 0 and _only_cycles(state):
             break
         pending = still
