@@ -283,3 +283,21 @@ def test_encode_edges_drops_unknown_authors(spark):
     edges = spark.createDataFrame([("s", "ann", "bob", 1), ("s", "ann", "[deleted]", 2)], "subreddit string, src string, dst string, ups bigint")
     ids = spark.createDataFrame([("ann", 0), ("bob", 1)], "author string, id bigint")
     assert [tuple(r) for r in encode_edges(edges, ids).collect()] == [("s", 0, 1, 1)]
+
+
+def test_reply_depth_chains_cycles_and_dead_ends(spark):
+    from threadscope.operators.propagate import reply_depth
+
+    # made-up comments: a deep chain, a cycle with a tail, a missing parent, odd prefixes
+    rows = [("a", "t3_x"), ("b", "t1_a"), ("c", "t1_b"), ("d", "t1_c"), ("e", "t1_d"), ("f", "t1_e"),
+            ("p", "t1_q"), ("q", "t1_p"), ("r", "t1_p"),
+            ("m", "t1_gone"), ("n", "t1_m"), ("o", "t7_a"), ("z", None)]
+    df = spark.createDataFrame(
+        [(i, "t1_" + i, parent, "t3_x") for i, parent in rows], "id string, name string, parent_id string, link_id string"
+    )
+    got = {r.id: (r.depth, r.top_name) for r in reply_depth(df).collect()}
+    assert got == {
+        "a": (0, "t1_a"), "b": (1, "t1_a"), "c": (2, "t1_a"), "d": (3, "t1_a"), "e": (4, "t1_a"), "f": (5, "t1_a"),
+        "p": (None, None), "q": (None, None), "r": (None, None),
+        "m": (None, None), "n": (None, None), "o": (None, None), "z": (None, None),
+    }
