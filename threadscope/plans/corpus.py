@@ -91,9 +91,17 @@ def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(name).alias("table_name"), "rows", F.lit(ncols).cast("int").alias("columns")
         )
 
+    # One current row per distinct id (a null id is one row too): a distinct count of the
+    # stored ids gives it without reducing whole rows to their newest crawl.
+    current_rows = stored.agg(
+        (
+            F.count_distinct("id")
+            + F.coalesce(F.max(F.when(F.col("id").isNull(), 1).otherwise(0)), F.lit(0))
+        ).cast("bigint").alias("rows")
+    ).select(F.lit("current_comments").alias("table_name"), "rows", F.lit(len(COMMENT_COLUMNS)).alias("columns"))
     return (
         profile("comments", stored.select("id"), len(COMMENT_COLUMNS))
-        .unionByName(profile("current_comments", cur.select("id"), len(COMMENT_COLUMNS)))
+        .unionByName(current_rows)
         .unionByName(profile("reply_pairs", pairs.select("RespId"), len(PAIR_COLUMNS)))
     )
 
