@@ -94,3 +94,15 @@ def test_favourite_check(spark):
         3: ("nope", "unknown", None),
         4: ("Pets", "ok", None),
     }
+
+
+def test_blocks_give_the_same_answers(spark, factors, ratings):
+    profiles = spark.createDataFrame([(1, "a1"), (1, "a2"), (2, "b3"), (2, "b4")], "profile_id bigint, favourite string")
+    whole = sorted(map(tuple, R.fold_in_top_k(factors, profiles, k=12).collect()))
+    blocked = sorted(map(tuple, R.fold_in_top_k(factors, profiles, k=12, block_rows=7).collect()))
+    assert [r[:3] for r in whole] == [r[:3] for r in blocked]
+    assert [r[3] for r in whole] == pytest.approx([r[3] for r in blocked], rel=1e-12)
+    users = factors.users.select("name").orderBy("name").limit(5)
+    one = sorted(map(tuple, R.score_unseen(factors, ratings, users).collect()))
+    many = sorted(map(tuple, R.score_unseen(factors, ratings, users, block_rows=9).collect()))
+    assert [r[:2] for r in one] == [r[:2] for r in many] and one

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadscope.operators.corpus import live_author, popular_communities
-from threadscope.operators.ranking import assign_ids
+from threadscope.operators.ranking import assign_ids, top_k
 from threadscope.sources.tables import DELETED
 
 # Functions of this module run inside Python workers; they travel by value, so executors
@@ -40,7 +40,7 @@ REG = 0.01
 SEED = 5
 FAVOURITE_RATING = 100.0
 
-# Largest item table whose factors are shipped to each task.
+# Most item factors shipped to a task at once; larger catalogues are processed in blocks.
 MAX_SHIPPED_ITEMS = 200_000
 
 
@@ -126,29 +126,44 @@ def factor_table(f: Factors) -> DataFrame:
     )
 
 
-def score_unseen(f: Factors, ratings: DataFrame, users: DataFrame) -> DataFrame:
+def item_blocks(items: DataFrame, block_rows: int = MAX_SHIPPED_ITEMS) -> list[DataFrame]:
+    """The item factor table cut into blocks of at most ``block_rows`` items (dense ids in
+    name order, block = id // block_rows); one block for any realistic catalogue."""
+    n = items.count()
+    if n <= block_rows:
+        return [items]
+    numbered = items.join(assign_ids(items.select("name"), ["name"], name="_iid"), "name").checkpoint(eager=True)
+    blocks = (n + block_rows - 1) // block_rows
+    return [numbered.where(F.floor(F.col("_iid") / block_rows) == b).drop("_iid") for b in range(blocks)]
+
+
+def score_unseen(f: Factors, ratings: DataFrame, users: DataFrame, block_rows: int = MAX_SHIPPED_ITEMS) -> DataFrame:
     """(user, subreddit, score) for each given user with factors and every community with
     factors that the user has no interaction with.
 
-    The output is, by definition, users x communities; the bounded item factors are
-    attached to each user row as one array (a scalar subquery), scored with JVM array
-    functions, exploded, and the seen pairs removed with an anti-join.
+    The output is, by definition, users x communities. Item factors are attached to each
+    user row one block at a time (each block at most ``block_rows`` items, as one array from
+    a scalar subquery), scored with JVM array functions and exploded; seen pairs are removed
+    with an anti-join.
     """
-    n_items = f.items.count()
-    if n_items > MAX_SHIPPED_ITEMS:
-        raise ValueError(f"{n_items} item factors exceed the shipped-table bound")
-    catalog = f.items.agg(F.collect_list(F.struct("name", "features")).alias("c")).scalar()
     u = users.select(F.col(users.columns[0]).alias("user")).distinct().join(
         f.users.withColumnRenamed("name", "user"), "user"
     )
+
     def score(it: Column) -> Column:
         return F.struct(it["name"].alias("subreddit"), dot(F.col("features"), it["features"]).alias("score"))
 
-    scored = (
-        u.withColumn("_catalog", catalog)
-        .select("user", F.explode(F.transform(F.col("_catalog"), score)).alias("_s"))
-        .select("user", F.col("_s.subreddit").alias("subreddit"), F.col("_s.score").alias("score"))
-    )
+    parts = []
+    for block in item_blocks(f.items, block_rows):
+        catalog = block.agg(F.collect_list(F.struct("name", "features")).alias("c")).scalar()
+        parts.append(
+            u.withColumn("_catalog", catalog)
+            .select("user", F.explode(F.transform(F.col("_catalog"), score)).alias("_s"))
+            .select("user", F.col("_s.subreddit").alias("subreddit"), F.col("_s.score").alias("score"))
+        )
+    scored = parts[0]
+    for p in parts[1:]:
+        scored = scored.unionByName(p)
     return scored.join(ratings.select("user", "subreddit"), ["user", "subreddit"], "left_anti")
 
 
@@ -173,60 +188,69 @@ def fold_in_top_k(
     alpha: float = ALPHA,
     reg: float = REG,
     rating: float = FAVOURITE_RATING,
+    block_rows: int = MAX_SHIPPED_ITEMS,
 ) -> DataFrame:
     """Top-``k`` unseen communities per profile, folding each profile into trained factors.
 
     For a profile with n matched favourites y_i (rating r), its vector x solves
-    (Y'Y + sum_i alpha r y_i y_i' + reg n I) x = sum_i (1 + alpha r) y_i. Profiles are
-    grouped by Spark; each group solves its rank x rank system with numpy and scores every
-    item, keeping the best ``k`` outside the favourites (ties by name).
+    (Y'Y + sum_i alpha r y_i y_i' + reg n I) x = sum_i (1 + alpha r) y_i. The favourites'
+    factors reach each profile through a join, and only the rank x rank Gram matrix is
+    shipped, so each profile solves its system in its own group. Scores are then taken
+    against blocks of at most ``block_rows`` item factors: each block yields every
+    profile's best ``k`` outside its favourites, and the best ``k`` over all blocks is the
+    answer (ties by name).
     """
-    n_items = f.items.count()
-    if n_items > MAX_SHIPPED_ITEMS:
-        raise ValueError(f"{n_items} item factors exceed the shipped-table bound")
     g = gram(f.items)
-    items = f.items.orderBy("name").collect()
-    names = np.array([r.name for r in items], dtype=object)
-    y = np.array([list(r.features) for r in items], dtype=float).reshape(len(items), RANK)
-    index = {n: i for i, n in enumerate(names)}
     sc = profiles.sparkSession.sparkContext
-    shipped = sc.broadcast((g, names, y, index))
-
-    matched = profiles.select("profile_id", "favourite").distinct().join(
-        f.items.select(F.col("name").alias("favourite")), "favourite", "left_semi"
+    gram_shipped = sc.broadcast(g)
+    matched = (
+        profiles.select("profile_id", "favourite").distinct()
+        .join(f.items.select(F.col("name").alias("favourite"), "features"), "favourite")
     )
+    solved_schema = "profile_id long, x array<double>, favourites array<string>"
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        yi = np.array([list(v) for v in pdf["features"]], dtype=float).reshape(len(pdf), RANK)
+        a = gram_shipped.value + alpha * rating * yi.T @ yi + reg * len(pdf) * np.eye(RANK)
+        b = (1.0 + alpha * rating) * yi.sum(axis=0)
+        x = np.linalg.solve(a, b)
+        return pd.DataFrame(
+            {"profile_id": [int(pdf["profile_id"].iloc[0])], "x": [x.tolist()], "favourites": [list(pdf["favourite"])]}
+        )
+
+    solved = matched.groupBy("profile_id").applyInPandas(solve, solved_schema).checkpoint(eager=True)
 
     schema = T.StructType(
         [
             T.StructField("profile_id", T.LongType()),
-            T.StructField("rank", T.IntegerType()),
             T.StructField("subreddit", T.StringType()),
             T.StructField("score", T.DoubleType()),
         ]
     )
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        gram_, names_, y_, index_ = shipped.value
-        pid = int(pdf["profile_id"].iloc[0])
-        fav = sorted(set(pdf["favourite"]))
-        idx = np.array([index_[n] for n in fav], dtype=int)
-        yi = y_[idx]
-        a = gram_ + alpha * rating * yi.T @ yi + reg * len(idx) * np.eye(RANK)
-        b = (1.0 + alpha * rating) * yi.sum(axis=0)
-        x = np.linalg.solve(a, b)
-        scores = y_ @ x
-        keep = np.ones(len(names_), dtype=bool)
-        keep[idx] = False
-        cand = np.nonzero(keep)[0]
-        # items are in name order, so the index breaks score ties by name
-        order = cand[np.lexsort((cand, -scores[cand]))][:k]
-        return pd.DataFrame(
-            {
-                "profile_id": np.full(len(order), pid, dtype="int64"),
-                "rank": np.arange(1, len(order) + 1, dtype="int32"),
-                "subreddit": [names_[i] for i in order],
-                "score": [float(scores[i]) for i in order],
-            }
-        )
-
-    return matched.groupBy("profile_id").applyInPandas(solve, schema)
+    parts = []
+    for block in item_blocks(f.items, block_rows):
+        rows = block.orderBy("name").collect()  # one block: at most block_rows items
+        names = np.array([r.name for r in rows], dtype=object)
+        y = np.array([list(r.features) for r in rows], dtype=float).reshape(len(rows), RANK)
+        shipped = sc.broadcast((names, y))
+
+        def best_in_block(batches, shipped=shipped):
+            names_, y_ = shipped.value
+            for pdf in batches:
+                out = []
+                for pid, x, favs in zip(pdf["profile_id"], pdf["x"], pdf["favourites"]):
+                    scores = y_ @ np.asarray(x, dtype=float)
+                    keep = ~np.isin(names_, list(favs))
+                    cand = np.nonzero(keep)[0]
+                    # names are in order, so the index breaks score ties by name
+                    top = cand[np.lexsort((cand, -scores[cand]))][:k]
+                    out.append(pd.DataFrame({"profile_id": np.full(len(top), int(pid), dtype="int64"),
+                                             "subreddit": names_[top].astype(str), "score": scores[top]}))
+                yield pd.concat(out) if out else pd.DataFrame({"profile_id": [], "subreddit": [], "score": []})
+
+        parts.append(solved.mapInPandas(best_in_block, schema))
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    best = top_k(merged, ["profile_id"], [F.col("score").desc(), F.col("subreddit").asc()], k, name="rank")
+    return best.select("profile_id", F.col("rank").cast("int").alias("rank"), "subreddit", "score")
