@@ -36,6 +36,7 @@ log = logging.getLogger(__name__)
 
 
 def edges_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges (src, dst) of the valid lines of the stored edge list."""
     return parse_edge_lines(read_table(spark, tables_dir, "edge_lines")).edges
 
 
@@ -49,6 +50,7 @@ def vertex_version(spark: SparkSession, tables_dir: str, version: int) -> DataFr
 
 
 def load_graph(spark: SparkSession, tables_dir: str) -> Graph:
+    """The edge-list graph with version-1 names and roles as vertex attributes."""
     return Graph.from_edges(edges_of(spark, tables_dir), vertex_version(spark, tables_dir, 1))
 
 
@@ -92,18 +94,22 @@ SELECT id, count(*) AS degree FROM (SELECT src AS id FROM edges UNION ALL SELECT
 
 
 def graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers of graph vertices and edges."""
     return load_graph(spark, tables_dir).size()
 
 
 def in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming edges per vertex that has any."""
     return Graph.from_edges(edges_of(spark, tables_dir)).in_degrees()
 
 
 def out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outgoing edges per vertex that has any."""
     return Graph.from_edges(edges_of(spark, tables_dir)).out_degrees()
 
 
 def degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming plus outgoing edges per vertex that has any (a self-loop counts twice)."""
     return Graph.from_edges(edges_of(spark, tables_dir)).degrees()
 
 
@@ -128,6 +134,7 @@ REVERSE_EDGES_SQL = f"WITH {EDGES_CTE} SELECT dst AS src, src AS dst FROM edges"
 
 
 def reverse_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every edge with its direction flipped."""
     return Graph.from_edges(edges_of(spark, tables_dir)).reverse().edges.select("src", "dst")
 
 
@@ -150,6 +157,7 @@ FILTER_VERTICES_SQL = "SELECT id, attr.name AS name, attr.role AS role FROM grap
 
 
 def filter_vertices(spark: SparkSession, tables_dir: str, role: str = "mod") -> DataFrame:
+    """Version-1 vertices whose role equals ``role`` exactly."""
     g = Graph(vertex_version(spark, tables_dir, 1), edges_of(spark, tables_dir))
     return g.filter_vertices(F.col("role") == F.lit(role)).select("id", "name", "role")
 
@@ -158,6 +166,7 @@ GROUP_PARALLEL_EDGES_SQL = f"WITH {EDGES_CTE} SELECT src, dst, count(*) AS edges
 
 
 def group_parallel_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per ordered vertex pair with its number of edges."""
     return Graph.from_edges(edges_of(spark, tables_dir)).group_edges().edges.select("src", "dst", "edges")
 
 
@@ -205,10 +214,12 @@ def _vertex_join(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
 
 
 def vertex_inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version-1 and version-2 attributes of ids present in both."""
     return _vertex_join(spark, tables_dir, "inner")
 
 
 def vertex_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version-1 vertex with its version-2 attributes, or nulls."""
     return _vertex_join(spark, tables_dir, "left")
 
 
@@ -257,6 +268,7 @@ FROM verts v LEFT JOIN m ON m.id = v.id GROUP BY v.id"""
 
 
 def neighbor_ids(spark: SparkSession, tables_dir: str, direction: str = "either") -> DataFrame:
+    """Sorted neighbour ids of every graph vertex in one direction."""
     return load_graph(spark, tables_dir).neighbor_ids(direction)
 
 
@@ -384,6 +396,7 @@ SELECT id, min(comp) AS component FROM cc GROUP BY id"""
 
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest id of each vertex's weakly connected component."""
     g = load_graph(spark, tables_dir)
     return _cc(g.edges, g.vertices.select("id"))
 
@@ -411,6 +424,7 @@ SELECT v.id, coalesce(per.n, 0)::BIGINT AS triangles FROM verts v LEFT JOIN per
 
 
 def triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles through each graph vertex, direction ignored."""
     g = load_graph(spark, tables_dir)
     return _triangles(g.edges, g.vertices.select("id"))
 
