@@ -63,12 +63,15 @@ class Graph:
         )
 
     def in_degrees(self) -> DataFrame:
+        """(id, in_degree) for every vertex with an incoming edge."""
         return self.edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
 
     def out_degrees(self) -> DataFrame:
+        """(id, out_degree) for every vertex with an outgoing edge."""
         return self.edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
 
     def degrees(self) -> DataFrame:
+        """(id, degree): in plus out, a self-loop counting twice."""
         ends = self.edges.select(F.explode(F.array("src", "dst")).alias("id"))
         return ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
 
@@ -108,6 +111,7 @@ class Graph:
         return Graph(self.vertices, t.select("src", "dst", f().alias(name)))
 
     def reverse(self) -> "Graph":
+        """The same graph with every edge flipped."""
         return Graph(
             self.vertices,
             self.edges.select(
@@ -130,6 +134,7 @@ class Graph:
         return Graph(kept, e.select(*self.edges.columns))
 
     def filter_vertices(self, pred: Column) -> DataFrame:
+        """Vertices satisfying ``pred``."""
         return self.vertices.where(pred)
 
     def group_edges(self, *aggs: Column) -> "Graph":

@@ -106,6 +106,7 @@ def _keep_groups(pdf: pd.DataFrame, groups: list[str], n: int) -> dict:
 
 
 def pagerank_kernel(groups: list[str], iterations: int, reset: float, mode: str):
+    """A per-graph PageRank kernel: ``iterations`` rounds, each one ``bincount``."""
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         ids, s, d, w = _index(pdf)
         n = len(ids)
@@ -153,6 +154,7 @@ def weak_labels(n: int, s: np.ndarray, d: np.ndarray) -> np.ndarray:
 
 
 def weak_kernel(groups: list[str]):
+    """A per-graph weak-components kernel."""
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         ids, s, d, _ = _index(pdf)
         lab = weak_labels(len(ids), s, d)
@@ -216,6 +218,7 @@ def strong_labels(n: int, s: np.ndarray, d: np.ndarray) -> np.ndarray:
 
 
 def strong_kernel(groups: list[str]):
+    """A per-graph strong-components kernel (self-loops ignored)."""
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         ids, s, d, _ = _index(pdf)
         keep = s != d
@@ -257,6 +260,7 @@ def triangle_counts(n: int, s: np.ndarray, d: np.ndarray) -> np.ndarray:
 
 
 def triangle_kernel(groups: list[str]):
+    """A per-graph triangle-count kernel."""
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         ids, s, d, _ = _index(pdf)
         return pd.DataFrame({**_keep_groups(pdf, groups, len(ids)), "id": ids, "triangles": triangle_counts(len(ids), s, d)})
@@ -265,6 +269,7 @@ def triangle_kernel(groups: list[str]):
 
 
 def output_schema(rows: DataFrame, groups: list[str], value: str, value_type: T.DataType) -> T.StructType:
+    """Schema (group..., id, value) of a kernel's output."""
     fields = [rows.schema[g] for g in groups]
     fields.append(T.StructField("id", rows.schema["src"].dataType))
     fields.append(T.StructField(value, value_type))

@@ -40,6 +40,7 @@ pairs AS (
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest crawl of every stored comment."""
     return C.current_comments(read_comments(spark, tables_dir))
 
 
