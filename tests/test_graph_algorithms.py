@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from threadscope.operators.components import connected_components, strong_components
@@ -301,3 +304,28 @@ def test_reply_depth_chains_cycles_and_dead_ends(spark):
         "p": (None, None), "q": (None, None), "r": (None, None),
         "m": (None, None), "n": (None, None), "o": (None, None), "z": (None, None),
     }
+
+
+def _py_edge(line):
+    t = (line or "").strip(" \t\n\r\x0b\x0c")
+    if t == "" or t.startswith("#"):
+        return None
+    fields = re.split(r"[ \t]+", t)
+    if len(fields) != 2 or not all(re.fullmatch(r"[+-]?[0-9]+", f) for f in fields):
+        return None
+    a, b = (int(f) for f in fields)
+    if not all(-(2**63) <= x < 2**63 for x in (a, b)):
+        return None
+    return (a, b)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet=" \t#-+0123456789x", max_size=24), min_size=1, max_size=40))
+def test_edge_lines_parse_like_python(spark, lines):
+    from threadscope.sources.edge_list import parse_edge_lines
+
+    lines = lines + ["9223372036854775807 -9223372036854775808", "9223372036854775808 1"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = sorted((r.src, r.dst) for r in parse_edge_lines(df).edges.collect())
+    want = sorted(e for e in map(_py_edge, lines) if e is not None)
+    assert got == want
