@@ -8,6 +8,8 @@ import re
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from threadscope.functions.text import tokens
@@ -157,3 +159,11 @@ def test_postings_follow_newer_crawls(spark):
     changed = spark.createDataFrame([("c1", "glimmerball now")], "id string, body string")
     got = {(r.term, r.id): r.tf for r in update_postings(postings, changed).collect()}
     assert got == {("glimmerball", "c1"): 1, ("now", "c1"): 1, ("glimmerball", "c2"): 1}
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="aZqé É9ü ,.'_-\n\t!", max_size=40)), min_size=1, max_size=30))
+def test_tokens_property(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, body string")
+    got = {r.i: r.t for r in df.select("i", tokens(F.col("body")).alias("t")).collect()}
+    assert got == {i: py_tokens(t) for i, t in enumerate(texts)}
