@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.operators import local_graphs as LG
 from threadscope.storage import LoopState
 
 
@@ -35,69 +34,30 @@ def _endpoints(edges: DataFrame, groups: list[str]) -> DataFrame:
     )
 
 
-def _changed(new: DataFrame, old: DataFrame, keys: list[str]) -> int:
-    """Number of rows in exactly one of two distinct row sets (one job)."""
-    a = new.select(*keys).withColumn("_a", F.lit(1))
-    b = old.select(*keys).withColumn("_b", F.lit(1))
-    return (
-        a.join(b, [a[k].eqNullSafe(b[k]) for k in keys], "full_outer")
-        .where(F.col("_a").isNull() | F.col("_b").isNull())
-        .count()
-    )
-
-
-def _by_size(edges, vertices, g, local_edges, kernel, distributed):
-    """Solve graphs of at most ``local_edges`` simple edges in one task each, the rest with
-    the distributed rounds; returns (group..., id, component)."""
-    if vertices is None:
-        vertices = _endpoints(edges, g)
-    vertices = vertices.select(*g, "id").distinct()
-    simple = edges.where(F.col("src") != F.col("dst")).select(*g, "src", "dst").distinct()
-    rows = LG.graph_rows(simple, vertices, g)
-    split = LG.split_by_size(rows, g, local_edges)
-    schema = LG.output_schema(rows, g, "component", rows.schema["src"].dataType)
-    local = LG.run_per_group(split.small, g, kernel(g), schema)
-    if split.large_keys is None and not split.whole_is_large:
-        return local
-    if split.whole_is_large:
-        return distributed(simple, vertices)
-    big = distributed(
-        simple.join(split.large_keys, g, "left_semi"), vertices.join(split.large_keys, g, "left_semi")
-    )
-    return local.unionByName(big).checkpoint(eager=True)
-
-
 def connected_components(
     edges: DataFrame,
     vertices: DataFrame | None = None,
     group_cols: list[str] | None = None,
-    max_rounds: int = 200,
-    local_edges: int = LG.LOCAL_EDGES,
 ) -> DataFrame:
     """(group..., id, component): component is the smallest id of the weak component.
 
     ``edges`` has (group..., src, dst); direction, parallel edges and self-loops do not
     matter. ``vertices`` (group..., id) adds isolated vertices; it defaults to endpoints.
-    Graphs with at most ``local_edges`` edges are solved inside one task each.
+
+    Both steps of a round mark the edges they re-link, and the marks are counted while the
+    round's checkpoint is written: a round without marks is the fixpoint.
     """
     g = list(group_cols or [])
-    return _by_size(
-        edges, vertices, g, local_edges, LG.weak_kernel,
-        lambda e, v: _connected_rounds(e, v, g, max_rounds),
-    )
-
-
-def _connected_rounds(edges: DataFrame, vertices: DataFrame, g: list[str], max_rounds: int) -> DataFrame:
-    """Large-star / small-star rounds to the fixpoint."""
+    if vertices is None:
+        vertices = _endpoints(edges, g)
     loop = LoopState()
     # Undirected simple edges stored once as (hi, lo) with hi > lo.
-    star, _ = loop.keep(
+    star, moved = loop.keep(
         edges.where(F.col("src") != F.col("dst"))
         .select(*g, F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
         .distinct()
     )
-    keys = g + ["hi", "lo"]
-    for _ in range(max_rounds):
+    while moved:
         # Large star: every neighbour above x is re-linked to the smallest of x's closed
         # neighbourhood.
         both = star.select(*g, F.col("hi").alias("x"), F.col("lo").alias("y")).union(
@@ -107,32 +67,25 @@ def _connected_rounds(edges: DataFrame, vertices: DataFrame, g: list[str], max_r
         large = (
             both.join(low, g + ["x"])
             .where(F.col("y") > F.col("x"))
-            .select(*g, F.col("y").alias("hi"), F.least("x", "m").alias("lo"))
-            .distinct()
+            .groupBy(*g, F.col("y").alias("hi"), F.least("x", "m").alias("lo"))
+            .agg(F.max(F.col("m") < F.col("x")).alias("moved"))
         )
         # Small star: x and its lower neighbours are all linked to the smallest of them.
-        low2 = large.groupBy(*g, "hi").agg(F.min("lo").alias("m"))
+        low2 = large.groupBy(*g, "hi").agg(F.min("lo").alias("m"), F.max("moved").alias("moved"))
         small = (
-            large.join(low2, g + ["hi"])
+            large.drop("moved").join(low2.drop("moved"), g + ["hi"])
             .where(F.col("lo") != F.col("m"))
-            .select(*g, F.col("lo").alias("hi"), F.col("m").alias("lo"))
-            .union(low2.select(*g, "hi", F.col("m").alias("lo")))
-            .distinct()
+            .select(*g, F.col("lo").alias("hi"), F.col("m").alias("lo"), F.lit(True).alias("moved"))
+            .union(low2.select(*g, "hi", F.col("m").alias("lo"), "moved"))
+            .groupBy(*g, "hi", "lo")
+            .agg(F.max("moved").alias("moved"))
         )
-        small, _ = loop.keep(small)
-        done = _changed(small, star, keys) == 0
-        star = small
-        if done:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        small, moved = loop.keep(small, count_where=F.col("moved"))
+        star = small.drop("moved")
     labels = star.select(*g, F.col("hi").alias("id"), F.col("lo").alias("component"))
-    out = vertices.select(*g, "id").distinct().join(labels, g + ["id"], "left").select(
+    return vertices.select(*g, "id").distinct().join(labels, g + ["id"], "left").select(
         *g, "id", F.coalesce("component", "id").alias("component")
     )
-    out = out.checkpoint(eager=True)
-    loop.release()
-    return out
 
 
 @dataclass(frozen=True)
@@ -173,30 +126,17 @@ def strong_components(
     edges: DataFrame,
     vertices: DataFrame | None = None,
     group_cols: list[str] | None = None,
-    max_rounds: int = 10_000,
-    local_edges: int = LG.LOCAL_EDGES,
+    max_rounds: int | None = None,
 ) -> StrongComponents:
     """Strongly connected components labelled by their smallest id.
 
-    Graphs with at most ``local_edges`` edges are solved inside one task each (Tarjan's
-    algorithm, always complete). For larger graphs ``max_rounds`` caps the total number of
-    propagation rounds; when the cap is hit, ``converged`` is False and ``labels`` holds
-    only the vertices already confirmed.
+    Trims, colours forward, confirms backward and repeats until every vertex is labelled.
+    With ``max_rounds`` the job stops after that many propagation rounds; ``converged`` is
+    then False and ``labels`` holds only the vertices already confirmed.
     """
     g = list(group_cols or [])
-    state = {"converged": True, "rounds": 0}
-
-    def distributed(e: DataFrame, v: DataFrame) -> DataFrame:
-        result = _strong_rounds(e, v, g, max_rounds)
-        state["converged"], state["rounds"] = result.converged, result.rounds
-        return result.labels
-
-    labels = _by_size(edges, vertices, g, local_edges, LG.strong_kernel, distributed)
-    return StrongComponents(labels, state["converged"], state["rounds"])
-
-
-def _strong_rounds(edges: DataFrame, vertices: DataFrame, g: list[str], max_rounds: int) -> StrongComponents:
-    """Trim, colour forward, confirm backward, repeat; rounds are counted against the cap."""
+    if vertices is None:
+        vertices = _endpoints(edges, g)
     loop = LoopState()
     arcs, _ = loop.keep(edges.where(F.col("src") != F.col("dst")).select(*g, "src", "dst").distinct())
     remaining, n_remaining = loop.keep(vertices.select(*g, "id").distinct())
@@ -213,8 +153,8 @@ def _strong_rounds(edges: DataFrame, vertices: DataFrame, g: list[str], max_roun
         state, _ = loop.keep(remaining.select(*g, "id", F.col("id").alias("colour"), F.lit(True).alias("fresh")))
         while True:
             rounds += 1
-            if rounds > max_rounds:
-                return _finish(found, vertices, g, False, rounds, loop)
+            if max_rounds is not None and rounds > max_rounds:
+                return _finish(found, vertices, g, False, rounds)
             offers = (
                 live.join(
                     state.where("fresh").select(*g, F.col("id").alias("src"), F.col("colour").alias("c")),
@@ -246,8 +186,8 @@ def _strong_rounds(edges: DataFrame, vertices: DataFrame, g: list[str], max_roun
         state, _ = loop.keep(colour.select(*g, "id", "colour", root.alias("marked"), root.alias("fresh")))
         while True:
             rounds += 1
-            if rounds > max_rounds:
-                return _finish(found, vertices, g, False, rounds, loop)
+            if max_rounds is not None and rounds > max_rounds:
+                return _finish(found, vertices, g, False, rounds)
             reached = (
                 inside.join(state.where("fresh").select(*g, F.col("id").alias("dst")), g + ["dst"], "left_semi")
                 .select(*g, F.col("src").alias("id"), F.lit(True).alias("hit"))
@@ -273,15 +213,13 @@ def _strong_rounds(edges: DataFrame, vertices: DataFrame, g: list[str], max_roun
             live.join(remaining.withColumnRenamed("id", "src"), g + ["src"], "left_semi")
             .join(remaining.withColumnRenamed("id", "dst"), g + ["dst"], "left_semi")
         )
-    return _finish(found, vertices, g, True, rounds, loop)
+    return _finish(found, vertices, g, True, rounds)
 
 
 def _finish(
-    found: list[DataFrame], vertices: DataFrame, g: list[str], converged: bool, rounds: int, loop: LoopState
+    found: list[DataFrame], vertices: DataFrame, g: list[str], converged: bool, rounds: int
 ) -> StrongComponents:
     labels = vertices.select(*g, "id", F.col("id").alias("component")).limit(0)
     for part in found:
         labels = labels.union(part)
-    labels = labels.checkpoint(eager=True)
-    loop.release()
     return StrongComponents(labels, converged, rounds)

@@ -16,21 +16,15 @@ Two start/finish modes:
 
 ``group_cols`` ranks many independent graphs (one per community, say) in the same ten
 rounds: every key is (group..., vertex). Parallel edges are collapsed to one weighted edge
-first. Graphs under a checked edge bound are ranked inside one task each (see
-:mod:`threadscope.operators.local_graphs`). For larger graphs, edge shares are
-hash-partitioned once on (group, src) and checkpointed and ranks are kept hash-partitioned
-on (group, id); with adaptive execution off, checkpoints keep that partitioning and each
-round shuffles only the per-destination sums, while with it on Spark may re-shuffle the
-join sides but can split skewed partitions.
+first. Edge shares and the vertex list are checkpointed once; each round joins the ranks to
+the shares (adaptive execution splits an author with very many edges over several tasks) and
+sums what every vertex receives.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from threadscope.operators import local_graphs as LG
 
 
 def pagerank(
@@ -42,14 +36,11 @@ def pagerank(
     reset: float = 0.15,
     mode: str = "default",
     checkpoint_every: int = 5,
-    local_edges: int = LG.LOCAL_EDGES,
 ) -> DataFrame:
     """Return (group..., id, rank) for every vertex.
 
     ``edges`` has (group..., src, dst[, weight_col]); ``vertices`` has (group..., id) and
-    defaults to the edge endpoints. Negative or null weights count as 0. Graphs with at
-    most ``local_edges`` distinct (src, dst) pairs are ranked inside one task each (one
-    shuffle for all of them); larger graphs run the distributed rounds.
+    defaults to the edge endpoints. Negative or null weights count as 0.
     """
     if mode not in ("default", "normalised"):
         raise ValueError("mode must be 'default' or 'normalised'")
@@ -62,44 +53,15 @@ def pagerank(
             .union(edges.select(*groups, F.col("dst").alias("id")))
             .distinct()
         )
-    vertices = vertices.select(*groups, "id")
-    rows = LG.graph_rows(collapsed, vertices, groups, weight=F.col("_w"))
-    split = LG.split_by_size(rows, groups, local_edges)
-    schema = LG.output_schema(rows, groups, "rank", T.DoubleType())
-    local = LG.run_per_group(split.small, groups, LG.pagerank_kernel(groups, iterations, reset, mode), schema)
-    if split.large_keys is None and not split.whole_is_large:
-        return local
-    if split.whole_is_large:
-        big_edges, big_vertices = collapsed, vertices
-    else:
-        big_edges = collapsed.join(split.large_keys, groups, "left_semi")
-        big_vertices = vertices.join(split.large_keys, groups, "left_semi")
-    ranked = _pagerank_rounds(big_edges, big_vertices, groups, iterations, reset, mode, checkpoint_every)
-    return local.unionByName(ranked).checkpoint(eager=True)
-
-
-def _pagerank_rounds(
-    collapsed: DataFrame,
-    vertices: DataFrame,
-    groups: list[str],
-    iterations: int,
-    reset: float,
-    mode: str,
-    checkpoint_every: int,
-) -> DataFrame:
-    """The distributed rounds over collapsed edges (group..., src, dst, _w)."""
-    spark = collapsed.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_total = collapsed.groupBy(*groups, "src").agg(F.sum("_w").alias("_wsum"))
     shares = (
         collapsed.join(out_total, groups + ["src"])
         .where(F.col("_wsum") > 0)
         .select(*groups, "src", "dst", (F.col("_w") / F.col("_wsum")).alias("share"))
-        .repartition(n, *groups, "src")
         .checkpoint(eager=True)
     )
 
-    verts = vertices.select(*groups, "id").repartition(n, *groups, "id").checkpoint(eager=True)
+    verts = vertices.select(*groups, "id").checkpoint(eager=True)
 
     start = reset if mode == "default" else 1.0
     ranks = verts.withColumn("rank", F.lit(start))

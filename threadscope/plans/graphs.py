@@ -406,7 +406,7 @@ reach(a, b) AS (SELECT id, id FROM verts UNION SELECT r.a, e.dst FROM reach r JO
 SELECT r.b AS id, min(r.a) AS component FROM reach r JOIN reach s ON s.a = r.b AND s.b = r.a GROUP BY r.b"""
 
 
-def strong_components(spark: SparkSession, tables_dir: str, max_rounds: int = 10_000) -> DataFrame:
+def strong_components(spark: SparkSession, tables_dir: str, max_rounds: int | None = None) -> DataFrame:
     """Strong components labelled by their smallest id; fails rather than return partial labels."""
     g = load_graph(spark, tables_dir)
     result = _scc(g.edges, g.vertices.select("id"), max_rounds=max_rounds)

@@ -99,6 +99,3 @@ class LoopState:
         cond = F.lit(True) if count_where is None else count_where
         out = df.observe(obs, F.count(F.when(cond, F.lit(1))).alias("rows")).checkpoint(eager=True)
         return out, int(obs.get["rows"])
-
-    def release(self) -> None:
-        """Nothing is cached; checkpoint files are removed with the checkpoint folder."""
