@@ -8,10 +8,11 @@ language. Histograms of few characters or words are noisy, so each comparison is
 from a minimum length on. Plain base rules (too few words, too much repetition) come first.
 
 References are learned from all rows that name a language. A word is common in a language
-if it makes up at least ``COMMON_SHARE`` of its words. A word with that share overall has it
-in at least one batch of rows too, so one pass proposes candidates (at most 1/share per batch
-and language) and a second counts them exactly; the outcome does not depend on how rows are
-partitioned, and a reference holds at most 1/share words.
+if it makes up at least ``COMMON_SHARE`` of its words. A first pass sums each word over the
+slices of rows where it has half that share or more. What it misses is less than half the
+share overall, so every common word keeps at least half of it and becomes a candidate, and at
+most 2/share words per language do. A second pass counts the candidates exactly: the outcome
+does not depend on how rows are partitioned.
 
 Defined results: a null or empty text has no words and fails the base rules; repeated rows
 are judged alike; an empty table gives an empty result. Without any reference (no row names
@@ -20,11 +21,12 @@ a language) only the base rules decide. Memory in a task follows its longest tex
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadscope.llm.text_arrays import SPACE, Texts, shingle_hashes, slices
@@ -134,28 +136,42 @@ def _language_rows(batches: Iterator[pa.RecordBatch]):
             yield names, code, t, t.span_hash(t.running(), starts, ends), code[owner]
 
 
+def _totals(totals: dict[tuple[str, int], int]) -> pa.RecordBatch:
+    """Counts of one task as rows (lang, item, n)."""
+    names = pa.array([k[0] for k in totals], pa.string())
+    return pa.RecordBatch.from_arrays(
+        [names, pa.array([k[1] for k in totals], pa.int64()), pa.array(list(totals.values()), pa.int64())],
+        ["lang", "item", "n"],
+    )
+
+
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words that reach the common share within a slice, per language."""
-    seen: set[tuple[str, int]] = set()
+    """Counts of each language's frequent words, and of all its words under item 0."""
+    totals: Counter = Counter()
     for names, _, _, words, lang in _language_rows(batches):
         for i in np.unique(lang):
             value, count = np.unique(words[lang == i], return_counts=True)
-            seen.update((names[i], int(v)) for v in value[count >= COMMON_SHARE * count.sum()].view(np.int64))
-    yield pa.RecordBatch.from_pydict(
-        {"lang": pa.array([a for a, _ in seen], pa.string()), "word": pa.array([b for _, b in seen], pa.int64())}
-    )
+            totals[names[i], 0] += int(count.sum())
+            often = count >= COMMON_SHARE / 2 * count.sum()
+            for v, n in zip(value[often].view(np.int64).tolist(), count[often].tolist()):
+                totals[names[i], v] += n
+    yield _totals(totals)
 
 
 def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per language: character-class shares, hashes of its common words, and their shares
     followed by the share of all other words. Learned from every row that names a language."""
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    counted = rows.mapInArrow(_frequent, "lang string, item long, n long").groupBy("lang", "item").agg(F.sum("n").alias("n"))
+    words = F.max(F.when(F.col("item") == 0, F.col("n"))).over(Window.partitionBy("lang"))
+    often = counted.withColumn("words", words).where(F.col("n") >= COMMON_SHARE / 2 * F.col("words"))
     proposed: dict[str, list[int]] = {}
-    for lang, word in rows.mapInArrow(_frequent, "lang string, word long").distinct().collect():
+    for lang, word in often.where("item != 0").select("lang", "item").collect():
         proposed.setdefault(lang, []).append(word)
     proposed = {k: np.sort(np.array(v, np.int64).view(np.uint64)) for k, v in proposed.items()}
 
     def count(batches):
+        totals: Counter = Counter()
         for names, code, t, words, lang in _language_rows(batches):
             classes = class_histograms(t)
             for i in np.unique(code):
@@ -164,11 +180,8 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
                 hit = at < len(known)
                 hit[hit] = known[at[hit]] == own[hit]
                 counts = [*np.bincount(at[hit], minlength=len(known)), len(own), *classes[code == i].sum(0), (code == i).sum()]
-                yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([names[i]] * len(counts)),
-                    "item": pa.array(np.arange(len(counts))),
-                    "n": pa.array(np.array(counts, np.int64)),
-                })
+                totals.update({(names[i], k): int(n) for k, n in enumerate(counts)})
+        yield _totals(totals)
 
     totals: dict[str, dict[int, int]] = {}
     for lang, item, n in rows.mapInArrow(count, "lang string, item long, n long").groupBy("lang", "item").agg(F.sum("n")).collect():
