@@ -82,7 +82,7 @@ def set_ids(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, k: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, n_shingles, set_id, signature): equal shingle sets have equal ``set_id``."""
+    """(doc_id, version, n_shingles, set_id, signature): ``version`` is a hash of the text; equal shingle sets have equal ``set_id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,15 +98,17 @@ def signatures(docs: DataFrame, k: int = SHINGLE_WORDS) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(t.first, t.count),
+                        batch.column("version").slice(t.first, t.count),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(set_ids(values, sizes)),
                         pa.ListArray.from_arrays(offsets, pa.array(minima.ravel().view(np.int64))),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "signature"],
+                    ["doc_id", "version", "n_shingles", "set_id", "signature"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, signature array<long>"
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+    return rows.mapInArrow(
+        run, "doc_id long, version long, n_shingles long, set_id long, signature array<long>"
     )
 
 
@@ -198,11 +200,11 @@ def similar_links(docs: DataFrame, sets: DataFrame, k: int = SHINGLE_WORDS, perc
         found = links_among(np.array([len(v) for v in values]), np.stack(rows["signature"]), values, percent)
         return pd.DataFrame([(nodes[i], nodes[j]) for i, j in found], columns=["src", "dst"], dtype="int64")
 
-    return dealt.join(full, "node").groupBy("list_id", "a", "b").applyInPandas(search, "src long, dst long").distinct()
+    return dealt.join(full, "node").groupBy("list_id", "a", "b").applyInPandas(search, "src long, dst long").distinct().checkpoint()
 
 
 def duplicate_classes(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text, ...)."""
+    """(doc_id, n_shingles, component_id, kept, version) for every row of ``docs`` (doc_id, text, ...)."""
     signed = signatures(docs, k).checkpoint()
     sets = (
         signed.where("n_shingles > 0")
@@ -216,10 +218,20 @@ def duplicate_classes(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = MI
     by_set = named.join(smallest, "class").select(F.col("node").alias("set_id"), "component_id")
     same = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return (
-        signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+        signed.select("doc_id", "version", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
         .join(by_set, "set_id", "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-        .select("doc_id", "n_shingles", "component_id", same.alias("kept"))
+        .select("doc_id", "n_shingles", "component_id", same.alias("kept"), "version")
+    )
+
+
+def one_of_each(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """``docs`` without near-duplicates: the smallest doc_id of each class stays, once."""
+    kept = duplicate_classes(docs, k, percent).where("kept").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
+    return (
+        docs.join(kept.distinct(), same, "left_semi").withColumn("_version", F.xxhash64("text"))
+        .dropDuplicates(["doc_id", "_version"]).drop("_version")
     )
 
 

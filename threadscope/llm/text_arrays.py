@@ -107,3 +107,25 @@ def shingle_hashes(word_hash: np.ndarray, owner: np.ndarray, k: int) -> tuple[np
     for i in range(k):
         h = mix(h * U64(0x2545F4914F6CDD1D) + word_hash[first + i])
     return h, first
+
+
+def window_extreme(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
+    """Smallest (or as ``pick`` says) value of every window of ``width``, a power of two."""
+    step = 1
+    while step < width:
+        values = pick(values[:-step], values[step:])
+        step *= 2
+    return values
+
+
+def local_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """True where a value is the smallest of some full window of ``width`` that holds it.
+
+    Whether a position is chosen depends on the values around it alone, so equal stretches
+    choose equal positions; every window of ``width`` has at least one.
+    """
+    if len(values) < width:
+        return np.zeros(len(values), bool)
+    low = window_extreme(values, width)
+    edge = np.zeros(width - 1, values.dtype)
+    return window_extreme(np.concatenate([edge, low, edge]), width, np.maximum) == values
