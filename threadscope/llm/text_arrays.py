@@ -62,6 +62,12 @@ class Texts:
         inverse = _power(pow(_BASE, -1, 2**64), len(running))
         return mix((running[ends] - running[starts]) * inverse[starts] + (ends - starts).astype(U64))
 
+    @staticmethod
+    def rolling_hash(running: np.ndarray, size: int) -> np.ndarray:
+        """A hash of the ``size`` bytes from every position on; cheaper, with good high bits only."""
+        h = (running[size:] - running[:-size]) * _power(pow(_BASE, -1, 2**64), len(running) - size)
+        return h * U64(0x9E3779B97F4A7C15)
+
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text number of every word (a run without ASCII white space)."""
         inside = ~SPACE[self.data]
