@@ -75,7 +75,7 @@ def _nearest(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, r
     for i, row in enumerate(rough):
         # Rounding of the fast product must not decide: keep all that may be as near.
         limit = min(np.partition(row, k - 1)[k - 1], within[i] ** 2) + 1e-9 * (1 + (queries[i] ** 2).sum())
-        near = np.flatnonzero(row <= limit)
+        near = np.flatnonzero((row <= limit) & np.isfinite(row))
         exact = np.sqrt(((vectors[near] - queries[i]) ** 2).sum(1))
         order = np.lexsort((rows[near], ids[near], exact))[:NEAREST]
         yield i, near[order], exact[order]
