@@ -57,6 +57,7 @@ CASES = {
     "ingest_from_manifest": (ingest.ingest_from_manifest, ingest.INGEST_FROM_MANIFEST_SQL),
     "ingest_resume_after_stop": (ingest.ingest_resume_after_stop, ingest.INGEST_RESUME_AFTER_STOP_SQL),
     "upsert_keyed_comments": (ingest.upsert_keyed_comments, ingest.UPSERT_KEYED_COMMENTS_SQL),
+    "load_monthly_files": (ingest.load_monthly_files, ingest.LOAD_MONTHLY_FILES_SQL),
     "export_bulk_index": (ingest.export_bulk_index, ingest.EXPORT_BULK_INDEX_SQL),
     "keyed_lookup": (ingest.keyed_lookup, ingest.KEYED_LOOKUP_SQL),
     "convert_submissions": (ingest.convert_submissions, ingest.CONVERT_SUBMISSIONS_SQL),

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 _INTEGER_TEXT = r"^-?[0-9]{1,18}$"
 
 
+# Seconds that a timestamp can hold (years 1 to 9999).
+_EARLIEST, _LATEST = -62_135_596_800, 253_402_300_799
+
+
 def epoch_seconds(text: Column) -> Column:
-    """bigint seconds from an integer written as text; null for anything else."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.cast("bigint"))
+    """bigint seconds from an integer written as text; null for anything else, and for times
+    that a timestamp cannot hold."""
+    seconds = F.when(text.rlike(_INTEGER_TEXT), text.cast("bigint"))
+    return F.when(seconds.between(_EARLIEST, _LATEST), seconds)
 
 
 def event_time(seconds: Column) -> Column:

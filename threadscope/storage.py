@@ -54,11 +54,9 @@ def write_parquet(
     out = df
     keys = (partition_by or []) + (sort_within or [])
     if keys:
-        # Range partitioning on (folder keys, sort keys): each task writes one sorted run
-        # of a few folders instead of a small file in every folder, and a large folder is
-        # still spread over several tasks.
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        # Rebalancing puts a folder's rows together, and adaptive execution splits large folders
+        # over several tasks. Unlike range partitioning it doesn't run the input twice.
+        out = out.hint("rebalance", *(partition_by or [])).sortWithinPartitions(*keys)
     writer = out.write.mode("overwrite" if overwrite else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -27,7 +27,7 @@ from threadscope.functions.text import tokens
 from threadscope.functions.times import epoch_seconds, utc_day, utc_hour
 from threadscope.operators import search as S
 from threadscope.sources import dump as D
-from threadscope.sources.keyed import KeyedTable
+from threadscope.sources.keyed import KeyedTable, not_loaded
 from threadscope.sources.tables import DUMP_LINE_SCHEMA
 from threadscope.storage import read_parquet_if_exists
 
@@ -86,7 +86,7 @@ def ingest_stream(
     def load(batch: DataFrame, batch_id: int) -> None:
         parsed = D.parse_lines(batch).persist()
         table.upsert(D.accepted_records(parsed), batch_id)
-        D.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}")
+        not_loaded(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}")
         D.file_stats(parsed).write.mode("overwrite").parquet(f"{out_dir}/loaded/batch={batch_id}")
         parsed.unpersist()
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
