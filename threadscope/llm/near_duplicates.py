@@ -43,7 +43,7 @@ MIN_PERCENT = 85
 COORDINATES = 16
 MIN_MATCHES = 5
 # Members of a list compared in one block.
-BLOCK = 256
+BLOCK = 1024
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, COORDINATES), dtype=np.uint64)
 
