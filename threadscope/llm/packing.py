@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadscope.llm.workers import kept
 from threadscope.sources.tables import read_table
 
 SEQUENCE = 4096
@@ -41,8 +42,8 @@ POPULATION = 3
 # Share of a parent's sequences that a child takes over.
 INJECTED = 0.02
 WELL_FILLED = 0.98
-# Words whose ids a task remembers.
-CACHED_WORDS = 400_000
+# Words whose ids a Python worker remembers.
+CACHED_WORDS = 800_000
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
@@ -86,7 +87,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of every row of ``docs`` (doc_id, text)."""
 
     def run(batches):
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = kept(f"words of {tokenizer_path}", lambda: WordTokenizer(tokenizer_path))
         end = np.array([END_TOKEN], np.uint32).tobytes()
         for batch in batches:
             ids = batch.column("doc_id")

@@ -27,10 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadscope.llm.workers import kept
 from threadscope.sources.tables import read_table
 
 CHUNK = 50_000
-CACHED = 300_000
+# Words whose ids a Python worker remembers.
+CACHED = 800_000
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
@@ -75,14 +77,20 @@ class PieceModel:
         """For each end from ``start`` on, the last piece of the only path there from piece
         ``before``, or None."""
         last: list[str | None] = [before] + [None] * (len(text) - start)
+        reached, ids, fits = [start], self.ids, self.fits
         for end in range(start + 1, len(text) + 1):
-            for at in range(max(start, end - self.longest), end):
-                previous = last[at - start]
-                if previous is not None:
-                    piece = text[at:end]
-                    if (piece in self.ids or end - at == 1) and (not previous or self.may_follow(previous, piece)):
+            for at in reached:
+                if end - at > self.longest:
+                    continue
+                piece = text[at:end]
+                if piece in ids or end - at == 1:
+                    previous = last[at - start]
+                    if not previous or fits.get((previous, piece)) or self.may_follow(previous, piece):
                         last[end - start] = piece
+                        reached.append(end)
                         break
+            if len(reached) > 64 and end - reached[0] > self.longest:
+                reached = [r for r in reached if end - r <= self.longest]
         return last
 
     def trace(self, last: list[str | None], end: int) -> bytes:
@@ -162,13 +170,13 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     context = 64
 
     def short(batches):
-        model = PieceModel(model_path)
+        model = kept(f"pieces of {model_path}", lambda: PieceModel(model_path))
         for batch in batches:
             ids = [model.encode(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(ids, pa.binary())], ["row", "ids"])
 
     def matrices(frames):
-        model = PieceModel(model_path)
+        model = kept(f"pieces of {model_path}", lambda: PieceModel(model_path))
         for frame in frames:
             frame["matrix"] = [
                 [dict(zip(("n", "piece", "left", "last"), e)) for e in model.transfer(r.part, r.start, r.chunk == 0, r.final)] for r in frame.itertuples()
@@ -190,7 +198,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
         return found.assign(row=rows["row"].to_numpy(), chunk=rows["chunk"].to_numpy())[["row", "chunk", "n", "piece", "left"]]
 
     def pieces(frames):
-        model = PieceModel(model_path)
+        model = kept(f"pieces of {model_path}", lambda: PieceModel(model_path))
         for frame in frames:
             frame["ids"] = [model.between(r.part, r.start - r.n, r.piece, r.left) for r in frame.itertuples()]
             yield frame[["row", "chunk", "ids"]]
@@ -222,7 +230,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """(row, text) of every row of ``encoded`` (row, ids)."""
 
     def run(batches):
-        model = PieceModel(model_path)
+        model = kept(f"pieces of {model_path}", lambda: PieceModel(model_path))
         for batch in batches:
             texts = [model.decode(np.frombuffer(b, np.uint32)) for b in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
