@@ -318,3 +318,46 @@ def test_edge_lines_parse_like_python(spark, lines):
     got = sorted((r.src, r.dst) for r in parse_edge_lines(df).edges.collect())
     want = sorted(e for e in map(_py_edge, lines) if e is not None)
     assert got == want
+
+
+# --- maps, batches and neighbour lists on a small graph -------------------------------------------
+
+
+@pytest.fixture(scope="module")
+def trio(spark):
+    vertices = spark.createDataFrame([(1, "ann"), (2, "bob"), (3, None)], "id bigint, name string")
+    edges = spark.createDataFrame([(1, 2, 5), (1, 3, 7), (2, 3, 1), (1, 2, 5)], "src bigint, dst bigint, w int")
+    return Graph(vertices, edges)
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_neighbors_carry_attributes(trio):
+    got = {r.id: [tuple(n) for n in r.neighbors] for r in trio.neighbors().collect()}
+    assert got == {1: [(2, "bob"), (2, "bob"), (3, None)], 2: [(3, None)], 3: []}
+
+
+def test_vertex_and_edge_maps_keep_ids(trio):
+    mapped = trio.map_vertices(lambda v: {"name": F.upper("name")}).map_edges(lambda e: {"w": e["w"] * 2})
+    assert _rows(mapped.vertices) == [(1, "ANN"), (2, "BOB"), (3, None)]
+    assert _rows(mapped.edges) == [(1, 2, 10), (1, 2, 10), (1, 3, 14), (2, 3, 2)]
+
+
+def test_batch_functions_see_every_row_once(trio):
+    def ids(frames):
+        for frame in frames:
+            yield frame[["id"]] + 10
+
+    def ends(frames):
+        for frame in frames:
+            yield frame[["dst", "w"]]
+
+    assert _rows(trio.map_vertex_batches(ids, "id bigint")) == [(11,), (12,), (13,)]
+    assert _rows(trio.map_edge_batches(ends, "dst bigint, w int")) == [(2, 5), (2, 5), (3, 1), (3, 7)]
+
+
+def test_apply_transforms_one_table_and_leaves_the_other(trio):
+    out = trio.apply(edge_fn=lambda e: e.where("w > 1").distinct())
+    assert _rows(out.edges) == [(1, 2, 5), (1, 3, 7)] and _rows(out.vertices) == _rows(trio.vertices)

@@ -252,7 +252,6 @@ def propagate(
     send: Callable[[], Column],
     merge: Callable[[Column], Column],
     update: Callable[[Column, Column], Column],
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Pregel-style iteration of a vertex column ``value`` until no message is sent.
 
@@ -263,7 +262,7 @@ def propagate(
     """
     state = graph.vertices.select("id", initial.alias("value")).checkpoint(eager=True)
     active = state
-    for _ in range(max_rounds):
+    while True:
         g = Graph(state, graph.edges)
         t = g.triplets().join(active.select(F.col("id").alias("src")), "src", "left_semi")
         msgs = (
@@ -287,4 +286,3 @@ def propagate(
             .checkpoint(eager=True)
         )
         active = changed
-    raise RuntimeError(f"propagation did not converge in {max_rounds} rounds")

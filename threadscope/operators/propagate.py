@@ -18,7 +18,7 @@ from threadscope.storage import LoopState
 THREAD_PREFIX = "t3_"
 
 
-def reply_depth(current: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reply_depth(current: DataFrame) -> DataFrame:
     """(id, link_id, depth, top_name) for every current comment.
 
     A comment whose parent is a thread has depth 0 and is its own top. A reply to a
@@ -53,9 +53,7 @@ def reply_depth(current: DataFrame, max_rounds: int = 64) -> DataFrame:
     loop = LoopState()
     is_walking = F.col("status") == "walk"
     state, pending = loop.keep(state.repartition(n, "name"), count_where=is_walking)
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         target = state.select(
             F.col("name").alias("ptr"),
             F.col("status").alias("t_status"),
