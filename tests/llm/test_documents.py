@@ -185,6 +185,15 @@ def test_repeated_passages_are_cut_from_later_documents(odd, odd_documents):
     assert len(WORD.findall(left[4])) in range(148, 153)
 
 
+def test_every_copy_in_a_text_that_quotes_a_passage_again_and_again(spark):
+    rng = random.Random(8)
+    own, passage = (" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)) for n in (70, 60))
+    docs = spark.createDataFrame([(1, own + " " + passage), (2, " + ".join([passage] * 14))], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in substring_dedup.without_passages(docs).collect()}
+    assert left[1] == own + " " + passage
+    assert len(left[2].split()) <= 13
+
+
 def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, odd):
     folder = tables("sf0.001")
     for docs in (odd, odd.limit(0)):

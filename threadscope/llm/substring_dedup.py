@@ -2,7 +2,8 @@
 
 1. Seeds: runs of ``SEED_WORDS`` words whose hash is the smallest in some window of
    ``WINDOW`` runs. Equal passages choose equal seeds. A run that comes again in its text is
-   a seed of its own, so texts full of repetition match place by place.
+   a seed of its own too, so texts full of repetition match place by place, and every copy in a
+   text that quotes one passage many times is found.
 2. Join: every seed is matched with its first occurrence, in the document of the smallest id.
    A passage in thousands of documents so gives one match per seed and document, never pairs.
 3. Chain: the matches of a document with one earlier document are chained in the order of
@@ -61,8 +62,10 @@ def seeds(docs: DataFrame) -> DataFrame:
                 words = t.span_hash(t.running(fold_case=True), starts, ends)
                 h, first = shingle_hashes(words, owner, SEED_WORDS)
                 h, first = (x[local_minima(h, WINDOW)] for x in (h, first))
+                earlier = occurrence(h, owner[first])
+                again = earlier > 0
+                h, first = np.concatenate([mix(h + earlier), mix(h[again])]), np.concatenate([first, first[again]])
                 of = owner[first]
-                h = mix(h + occurrence(h, of))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(h.view(np.int64)), pa.array(ids[t.first + of]), pa.array((starts[first] - t.bounds[of]).astype(np.int32))],
                     ["seed", "doc_id", "at"],
