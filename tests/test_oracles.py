@@ -23,6 +23,10 @@ CASES = {
     "active_reply_communities": (influence.active_reply_communities, influence.ACTIVE_REPLY_COMMUNITIES_SQL),
     "author_pagerank_by_community": (influence.author_pagerank_by_community, influence.AUTHOR_PAGERANK_SQL),
     "weighted_author_pagerank": (influence.weighted_author_pagerank, influence.WEIGHTED_AUTHOR_PAGERANK_SQL),
+    "community_pagerank_scaled": (influence.community_pagerank_scaled, influence.COMMUNITY_PAGERANK_SCALED_SQL),
+    "archive_influence": (influence.archive_influence, influence.ARCHIVE_INFLUENCE_SQL),
+    "newcomer_return": (influence.newcomer_return, influence.NEWCOMER_RETURN_SQL),
+    "search_any_or_phrase": (text.search_any_or_phrase, text.SEARCH_ANY_OR_PHRASE_SQL),
     "reply_graph_components": (influence.reply_graph_components, influence.REPLY_GRAPH_COMPONENTS_SQL),
     "mutual_repliers": (influence.mutual_repliers, influence.MUTUAL_REPLIERS_SQL),
     "comment_graph_edges": (influence.comment_graph_edges, influence.COMMENT_GRAPH_EDGES_SQL),

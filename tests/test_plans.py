@@ -44,14 +44,13 @@ def _single_partition_inputs(plan: str) -> list[str]:
 def test_positions_never_gather_rows_in_one_task(spark):
     df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
     assert _single_partition_inputs(_plan(positions(df, ["g"], [F.col("v")]))) == []
-    assert _single_partition_inputs(_plan(positions(df, ["g"], [F.col("v")], local_rows=0))) == []
     # a global order gathers only the per-task offset table (one row per task)
     inputs = _single_partition_inputs(_plan(positions(df, [], [F.col("v")])))
     assert inputs and all("keys=[_task" in line for line in inputs)
 
 
-def test_short_watch_lists_match_without_a_shuffle(spark):
+def test_comments_are_not_shuffled_to_find_mentions(spark):
     docs = S.documents(spark.createDataFrame([("1", "zorblax here")], "id string, body string"))
-    terms = spark.createDataFrame([(1, "zorblax")], "term_id int, term string")
-    plan = _plan(S.mentions(docs, terms))
-    assert "Exchange" not in plan and "Join" not in plan
+    terms = spark.createDataFrame([(1, "zorblax")], "term_id int, term string").coalesce(1)
+    plan = _plan(S.mentions(docs, F.broadcast(terms)))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
 
 from pyspark.sql import functions as F
 
@@ -20,11 +19,10 @@ def _rows(seed=3):
     return rows
 
 
-@pytest.mark.parametrize("local_rows", [1_000_000, 0])
-def test_positions_within_groups(spark, local_rows):
+def test_positions_within_groups(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, key string, v double").repartition(7)
-    numbered = positions(df, ["g"], [F.col("v").desc(), F.col("key")], local_rows=local_rows)
+    numbered = positions(df, ["g"], [F.col("v").desc(), F.col("key")])
     got = {(r.g, r.key): r.position for r in numbered.collect()}
     want = {}
     for g in {r[0] for r in rows}:

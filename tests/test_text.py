@@ -61,17 +61,17 @@ def _py_mentions():
     return out
 
 
-def test_mentions_inline_and_join_paths(spark, docs, terms, monkeypatch):
-    d = S.documents(docs)
-    want = _py_mentions()
-    assert {(r.term_id, r.id) for r in S.mentions(d, terms).collect()} == want
-    monkeypatch.setattr(S, "INLINE_QUERY_TOKENS", 0)
-    assert {(r.term_id, r.id) for r in S.mentions(d, terms).collect()} == want
-    with pytest.raises(ValueError):
-        S.mentions(d, terms, allow_join=False)
+def test_mentions_match_python(spark, docs, terms):
+    assert {(r.term_id, r.id) for r in S.mentions(S.documents(docs), terms).collect()} == _py_mentions()
 
 
-def _py_bm25():
+def test_thousands_of_watch_terms(spark, docs):
+    many = [(i, f"unseen{i} zorblax") for i in range(5000)] + [(-1, "is NOT a"), (-2, "zorblax")]
+    found = S.mentions(S.documents(docs), spark.createDataFrame(many, "term_id int, term string")).collect()
+    assert sorted((r.term_id, r.id) for r in found) == [(-2, "c1"), (-2, "c2"), (-2, "c6"), (-2, "c7"), (-1, "c2")]
+
+
+def _py_bm25(mode="all"):
     toks = {i: py_tokens(b) for i, b in BODIES}
     n = len(toks)
     avgdl = sum(len(t) for t in toks.values()) / n
@@ -83,9 +83,11 @@ def _py_bm25():
             continue
         scores = []
         for i, ts in toks.items():
-            if all(t in ts for t in q):
+            phrase = " " + " ".join(py_tokens(term)) + " "
+            found = {"all": all(t in ts for t in q), "any": any(t in ts for t in q), "phrase": phrase in f" {' '.join(ts)} "}
+            if found[mode]:
                 s = 0.0
-                for t in q:
+                for t in (t for t in q if t in ts):
                     tf = ts.count(t)
                     idf = math.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5))
                     s += idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(ts) / avgdl))
@@ -95,14 +97,12 @@ def _py_bm25():
     return out
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_bm25_matches_python(spark, docs, terms, monkeypatch, inline):
-    if not inline:
-        monkeypatch.setattr(S, "INLINE_QUERY_TOKENS", 0)
+@pytest.mark.parametrize("mode", S.MODES)
+def test_bm25_matches_python(spark, docs, terms, mode):
     got = {}
-    for r in S.bm25_search(docs, terms).orderBy("term_id", "rank").collect():
+    for r in S.bm25_search(docs, terms, mode=mode).orderBy("term_id", "rank").collect():
         got.setdefault(r.term_id, []).append((r.id, r.score))
-    want = {k: v for k, v in _py_bm25().items() if v}
+    want = {k: v for k, v in _py_bm25(mode).items() if v}
     assert got.keys() == want.keys()
     for tid in want:
         assert [i for i, _ in got[tid]] == [i for i, _ in want[tid]]
@@ -116,11 +116,13 @@ def test_term_index_positions(spark, docs):
     assert not any(i in ("c4", "c5") for _, i in post)
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_lexicon_scores(spark, docs, monkeypatch, inline):
+def test_search_without_terms_or_comments(spark, docs, terms):
+    assert S.bm25_search(docs, terms.where("term_id = 5")).count() == 0
+    assert S.bm25_search(docs.limit(0), terms).count() == 0
+
+
+def test_lexicon_scores(spark, docs):
     lex = spark.createDataFrame([("zorblax", 0.5), ("glimmerball", -1.0), ("vélo", 0.25)], "term string, weight double")
-    if not inline:
-        monkeypatch.setattr(SE, "INLINE_LEXICON", 0)
     got = {r.id: (r.matched, r.score, r.polarity) for r in SE.lexicon_scores(docs, lex).collect()}
     weights = {"zorblax": 0.5, "glimmerball": -1.0, "vélo": 0.25}
     for i, body in BODIES:

@@ -11,11 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest offset table (one row per task and group) joined by broadcast.
-BROADCAST_ROWS = 2_000_000
-# Largest group numbered by a plain window in one task.
-LOCAL_ROWS = 1_000_000
-
 
 def _as_columns(cols: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -26,28 +21,17 @@ def positions(
     group_cols: list[str],
     order_cols: list,
     name: str = "position",
-    num_partitions: int | None = None,
-    local_rows: int = LOCAL_ROWS,
 ) -> DataFrame:
     """Add ``name``: 1, 2, 3 ... within each group in ``order_cols`` order, with no gaps.
 
-    ``order_cols`` must make the order total within a group (end it with a key). When the
-    largest group has at most ``local_rows`` rows (one count per group tells), a window
-    per group numbers them. Otherwise the rows are range-partitioned on (group, order)
-    over all tasks and checkpointed once, so both uses of the per-task numbering see the
-    same partitioning even after an executor is lost.
+    ``order_cols`` must make the order total within a group (end it with a key). The rows are
+    range-partitioned on (group, order) over all tasks and checkpointed once, so both uses of
+    the per-task numbering see the same partitioning even after an executor is lost. Adaptive
+    execution chooses the number of tasks.
     """
-    spark = df.sparkSession
-    if group_cols and local_rows:
-        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-        if largest <= local_rows:
-            # every group is small enough for one task: a plain window per group
-            w = Window.partitionBy(*group_cols).orderBy(*_as_columns(order_cols))
-            return df.withColumn(name, F.row_number().over(w).cast("int"))
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + _as_columns(order_cols)
     tagged = (
-        df.repartitionByRange(n, *keys)
+        df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
@@ -66,15 +50,13 @@ def positions(
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
-    if offsets.count() <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     cond = [F.col("_task") == F.col("_otask")] + [
         F.col(g).eqNullSafe(F.col(renamed[g])) for g in group_cols
     ]
     joined = tagged.join(offsets, cond, "inner")
     return joined.select(
         *df.columns,
-        (F.col("_before") + (F.col("_row") - F.col("_first")) + 1).cast("int").alias(name),
+        (F.col("_before") + (F.col("_row") - F.col("_first")) + 1).cast("bigint").alias(name),
     )
 
 

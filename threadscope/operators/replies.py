@@ -54,8 +54,9 @@ def active_reply_communities(pairs: DataFrame, min_pairs: int = 1_000) -> DataFr
     )
 
 
-def author_edges(pairs: DataFrame) -> DataFrame:
-    """One edge per pair between live authors: (subreddit, src = replier, dst = parent author, ups).
+def author_edges(pairs: DataFrame, weight: str = "RespUps") -> DataFrame:
+    """One edge per pair between live authors: (subreddit, src = replier, dst = parent author,
+    weight), the weight being the reply's upvotes or another column of the pairs.
 
     Parallel edges and self-loops stay.
     """
@@ -63,7 +64,7 @@ def author_edges(pairs: DataFrame) -> DataFrame:
         F.col("Subreddit").alias("subreddit"),
         F.col("RespAuth").alias("src"),
         F.col("OrigAuth").alias("dst"),
-        F.col("RespUps").alias("ups"),
+        F.col(weight).alias("weight"),
     )
 
 

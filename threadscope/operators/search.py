@@ -1,29 +1,27 @@
 """Search over comment bodies: postings, phrase mentions and BM25 ranking.
 
-Tokens are those of :func:`threadscope.functions.text.tokens`. Query terms (a watch list)
-are small next to the corpus. When the list is short (at most ``INLINE_QUERY_TOKENS``
-tokens, checked with a count before anything is collected), it is inlined into the
-per-row expression: each comment is scanned once in the JVM, with no explode and no
-shuffle of the corpus. Longer lists take the join path: tokens are exploded and joined
-to the query tokens, which adaptive execution broadcasts or shuffles by measured size.
+Tokens are those of :func:`threadscope.functions.text.tokens`. Search terms are joined to the
+tokens of the comments by equality, whatever their number; adaptive execution broadcasts the
+terms or shuffles both sides by measured size.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threadscope.functions.text import tokens
 from threadscope.operators.ranking import top_k
 
-INLINE_QUERY_TOKENS = 2000
-
 # BM25 parameters.
 K1 = 1.2
 B = 0.75
 
+MODES = ("all", "any", "phrase")
+
 
 def documents(current: DataFrame, text_col: str = "body") -> DataFrame:
     """(id, tokens, dl) per comment; a null body has no tokens."""
@@ -44,124 +42,111 @@ def term_index(current: DataFrame, text_col: str = "body") -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class QueryTerm:
-    """A watch term and its token sequence."""
+def query_terms(terms: DataFrame) -> DataFrame:
+    """(term_id, phrase) where phrase is the term's token sequence; terms without tokens go."""
+    return terms.select("term_id", tokens(F.col("term")).alias("phrase")).where(F.size("phrase") > 0)
 
-    term_id: int
-    phrase: tuple[str, ...]
 
+def _runs(tok: Column, length: int) -> Column:
+    """All runs of ``length`` neighbouring tokens, each joined by spaces (tokens have none)."""
+    starts = F.when(F.size(tok) >= length, F.sequence(F.lit(1), F.size(tok) - length + 1)).otherwise(F.array().cast("array<int>"))
+    return tok if length == 1 else F.transform(starts, lambda i: F.array_join(F.slice(tok, i, length), " "))
 
-def query_terms(terms: DataFrame) -> DataFrame:
-    """(term_id, phrase) where phrase is the term's token sequence."""
-    return terms.select("term_id", tokens(F.col("term")).alias("phrase"))
+
+def mentions(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term_id, id) for every comment whose tokens contain a term's phrase contiguously.
+
+    ``docs`` has (id, tokens, ...); extra columns of ``docs`` are kept. Each comment gives its
+    distinct token runs of the lengths that the terms have, and an equality join finds the
+    terms among them, so each (term, comment) appears once. Nothing is aggregated: ``docs``
+    may be a stream. Only the distinct phrase lengths come to the driver.
+    """
+    keep = [c for c in docs.columns if c != "tokens"]
+    phrases = query_terms(terms)
+    lengths = sorted(r.n for r in phrases.select(F.size("phrase").alias("n")).distinct().collect())
+    runs = F.array_distinct(F.concat(F.array().cast("array<string>"), *[_runs(F.col("tokens"), n) for n in lengths]))
+    found = docs.select(*keep, F.explode(runs).alias("_run"))
+    wanted = phrases.select("term_id", F.array_join("phrase", " ").alias("_run"))
+    return found.join(wanted, "_run").select("term_id", *keep)
 
 
-def _inline_terms(terms: DataFrame) -> list[QueryTerm] | None:
-    """The query terms as a local list when they are short enough to inline, else None."""
-    q = query_terms(terms)
-    total = q.agg(F.coalesce(F.sum(F.size("phrase")), F.lit(0))).first()[0]
-    if total > INLINE_QUERY_TOKENS:
-        return None
-    return [QueryTerm(r.term_id, tuple(r.phrase)) for r in q.collect()]
+@dataclass(frozen=True)
+class TokenHits:
+    """Where the tokens of some search terms occur, and the size of the corpus.
 
+    ``rows`` has (id, dl, token, positions), one row per comment and token; ``n_docs`` counts
+    all comments and ``avgdl`` is their mean number of tokens.
+    """
 
-def _spaced(tok: Column) -> Column:
-    """' t1 t2 ... tn ': tokens never contain spaces, so a phrase occurs contiguously
-    exactly when ' q1 ... qk ' is a substring."""
-    return F.concat(F.lit(" "), F.array_join(tok, " "), F.lit(" "))
+    rows: DataFrame
+    n_docs: int
+    avgdl: float
 
 
-def mentions(docs: DataFrame, terms: DataFrame, allow_join: bool = True) -> DataFrame:
-    """(term_id, id) for every comment whose tokens contain a term's phrase contiguously.
+def token_hits(current: DataFrame, terms: DataFrame, text_col: str = "body") -> TokenHits:
+    """Find the tokens of ``terms`` in one pass over the comments.
 
-    ``docs`` has (id, tokens, ...); extra columns of ``docs`` are kept. A term without
-    tokens mentions nothing; each (term, comment) appears once. A stream cannot take the
-    join path (it aggregates), so ``allow_join=False`` rejects term lists too long to inline.
+    The comments are counted and measured while the hits, small next to the corpus, are
+    written as a checkpoint, so that every later step reads only these.
     """
-    inline = _inline_terms(terms)
-    if inline is None and not allow_join:
-        raise ValueError(f"more than {INLINE_QUERY_TOKENS} query tokens; split the watch list")
-    keep = [c for c in docs.columns if c != "tokens"]
-    if inline is not None:
-        phrases = [t for t in inline if t.phrase]
-        if not phrases:
-            return docs.select(F.lit(None).cast("int").alias("term_id"), *keep).limit(0)
-        text = F.col("_spaced")
-        hits = F.array_compact(
-            F.array(
-                *[
-                    F.when(F.contains(text, F.lit(" " + " ".join(t.phrase) + " ")), F.lit(t.term_id))
-                    for t in phrases
-                ]
-            )
-        )
-        return (
-            docs.withColumn("_spaced", _spaced(F.col("tokens")))
-            .select(*keep, F.explode(hits).alias("term_id"))
-            .select("term_id", *keep)
-        )
-    q = query_terms(terms).where(F.size("phrase") > 0)
-    qtok = q.select("term_id", F.size("phrase").alias("k"), F.posexplode("phrase").alias("j", "token"))
-    dtok = docs.select("id", F.posexplode("tokens").alias("pos", "token"))
-    starts = (
-        dtok.join(qtok, "token")
-        .groupBy("term_id", "id", (F.col("pos") - F.col("j")).alias("start"), "k")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") == F.col("k"))
-        .select("term_id", "id")
-        .distinct()
+    wanted = query_terms(terms).select(F.explode("phrase").alias("token")).distinct()
+    if wanted.isEmpty():
+        empty = current.sparkSession.createDataFrame([], "id string, dl int, token string, positions array<int>")
+        return TokenHits(empty, 0, 0.0)
+    size = Observation(f"corpus-{uuid.uuid4().hex}")
+    docs = documents(current, text_col).observe(size, F.count(F.lit(1)).alias("n"), F.sum("dl").alias("length"))
+    rows = (
+        docs.select("id", "dl", F.posexplode("tokens").alias("pos", "token"))
+        .join(wanted, "token")
+        .groupBy("id", "dl", "token")
+        .agg(F.collect_list("pos").alias("positions"))
+        .checkpoint(eager=True)
     )
-    return starts.join(docs.select(*keep), "id")
-
-
-def token_hits(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(id, dl, token, tf) for each distinct query token that occurs in a comment."""
-    inline = _inline_terms(terms)
-    if inline is not None:
-        qt = sorted({t for term in inline for t in term.phrase})
-        if not qt:
-            return docs.select("id", "dl", F.lit(None).cast("string").alias("token"), F.lit(0).alias("tf")).limit(0)
-        counts = F.transform(
-            F.array(*[F.lit(t) for t in qt]),
-            lambda t: F.struct(t.alias("token"), F.size(F.filter(F.col("tokens"), lambda x: x == t)).alias("tf")),
-        )
-        present = F.filter(counts, lambda s: s["tf"] > 0)
-        return docs.select("id", "dl", F.explode(present).alias("_h")).select(
-            "id", "dl", F.col("_h.token").alias("token"), F.col("_h.tf").alias("tf")
-        )
-    qt = query_terms(terms).select(F.explode("phrase").alias("token")).distinct()
-    dtok = docs.select("id", "dl", F.explode("tokens").alias("token"))
-    return dtok.join(qt, "token").groupBy("id", "dl", "token").agg(F.count(F.lit(1)).cast("int").alias("tf"))
-
-
-def bm25_search(current: DataFrame, terms: DataFrame, k: int = 10, text_col: str = "body") -> DataFrame:
-    """(term_id, rank, id, score): the ``k`` best comments containing all of a term's tokens.
+    if rows.isEmpty():
+        # Spark may have skipped the comments altogether, and then measured nothing.
+        return TokenHits(rows, 0, 0.0)
+    return TokenHits(rows, size.get["n"], size.get["length"] / size.get["n"])
 
+
+def ranked(hits: TokenHits, terms: DataFrame, k: int = 10, mode: str = "all") -> DataFrame:
+    """(term_id, rank, id, score): the ``k`` best comments for each term.
+
+    ``mode`` says what a comment must contain: ``all`` tokens of the term, ``any`` of them, or
+    all of them as a ``phrase``, in order and adjacent. In every mode
     score = sum over the term's distinct tokens t of
     idf(t) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * dl / avgdl)),
     idf(t) = ln(1 + (N - df + 0.5) / (df + 0.5)), N and avgdl over all comments.
     """
-    docs = documents(current, text_col)
-    # N and avgdl in one pass over the corpus, as one scalar subquery
-    stats = docs.agg(F.struct(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).alias("s")).scalar()
-    n_docs = stats["n"]
-    avgdl = stats["avgdl"]
-    hits = token_hits(docs, terms)
-    df = hits.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    q = query_terms(terms).select("term_id", F.array_distinct("phrase").alias("qt"))
-    q = q.where(F.size("qt") > 0).select("term_id", F.size("qt").alias("nq"), F.explode("qt").alias("token"))
-    idf = F.log(F.lit(1.0) + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    part = idf * F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("dl") / avgdl))
-    scored = (
-        hits.join(df, "token")
-        .join(q, "token")
-        .groupBy("term_id", "id", "nq")
-        .agg(F.count(F.lit(1)).alias("m"), F.sum(part).alias("score"))
-        .where(F.col("m") == F.col("nq"))
+    if mode not in MODES:
+        raise ValueError(f"mode is one of {', '.join(MODES)}, not {mode!r}")
+    df = hits.rows.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    q = query_terms(terms).select("term_id", "phrase", F.posexplode("phrase").alias("at", "token"))
+    q = q.select(
+        "term_id", "at", "token", F.size("phrase").alias("length"),
+        (F.array_position("phrase", F.col("token")) == F.col("at") + 1).alias("counts"),
     )
+    tf = F.size("positions")
+    idf = F.log(F.lit(1.0) + (F.lit(hits.n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    part = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / F.lit(hits.avgdl)))
+    found = hits.rows.join(df, "token").join(q, "token").groupBy("term_id", "id", "length")
+    sums = [F.count(F.lit(1)).alias("present"), F.sum(F.when(F.col("counts"), part)).alias("score")]
+    if mode == "phrase":
+        # A phrase starts where each of its tokens stands at its own distance from the start.
+        starts = F.transform("positions", lambda p: p - F.col("at"))
+        found = found.agg(*sums, F.collect_list(starts).alias("starts"))
+        shared = F.aggregate("starts", F.element_at("starts", 1), lambda a, b: F.array_intersect(a, b))
+        found = found.where(F.size(shared) > 0)
+    else:
+        found = found.agg(*sums)
+    if mode != "any":
+        found = found.where(F.col("present") == F.col("length"))
     # Sums over tokens may differ in the last bits with summation order; scores equal to
     # 1e-9 tie and fall back to the id.
     order = [F.round("score", 9).desc(), F.col("id").asc()]
-    best = top_k(scored, ["term_id"], order, k, name="rank")
+    best = top_k(found, ["term_id"], order, k, name="rank")
     return best.select("term_id", F.col("rank").cast("int").alias("rank"), "id", "score")
+
+
+def bm25_search(current: DataFrame, terms: DataFrame, k: int = 10, text_col: str = "body", mode: str = "all") -> DataFrame:
+    """The ``k`` best comments for each term; see :func:`ranked`."""
+    return ranked(token_hits(current, terms, text_col), terms, k, mode)

@@ -120,7 +120,8 @@ FROM cur GROUP BY subreddit
 def community_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current comments per community; position 1 is the largest, ties by name."""
     counts = C.community_counts(current(spark, tables_dir))
-    return positions(counts, [], [F.col("comments").desc(), F.col("subreddit").asc_nulls_first()])
+    ranked = positions(counts, [], [F.col("comments").desc(), F.col("subreddit").asc_nulls_first()])
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 # --- distinct_communities ---------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.functions.times import epoch_seconds, event_time
@@ -61,7 +61,7 @@ def active_reply_communities(
     return _active(pairs_of(spark, tables_dir, pairs_path), min_pairs)
 
 
-def active_author_edges(pairs: DataFrame, min_pairs: int) -> DataFrame:
+def active_author_edges(pairs: DataFrame, min_pairs: float) -> DataFrame:
     """Live-author reply edges of the communities with more than ``min_pairs`` pairs.
 
     The threshold is counted on all pairs before deleted or null authors are dropped. The
@@ -118,8 +118,10 @@ WEIGHTED_AUTHOR_PAGERANK_SQL = unrolled_pagerank_sql(
 )
 
 
-def rank_authors(edges: DataFrame, weight_col: str | None = None, iterations: int = 10) -> DataFrame:
-    """PageRank of authors within each community, then positions by rounded rank and name.
+def rank_authors(edges: DataFrame, weight_col: str | None = None, iterations: int = 10, same_rank: Column | None = None) -> DataFrame:
+    """PageRank of authors within each community, then positions by rank and name.
+
+    Ranks tie where ``same_rank`` is equal, by default the rank to six decimals.
 
     The edge table and the ranks are each checkpointed once: the size checks, the ranking
     and the numbering are separate Spark jobs, and none of them should repeat the
@@ -131,8 +133,8 @@ def rank_authors(edges: DataFrame, weight_col: str | None = None, iterations: in
     return positions(
         ranks,
         ["subreddit"],
-        [F.round("rank", 6).desc(), F.col("author").asc_nulls_first()],
-    ).select("subreddit", "author", "rank", "position")
+        [(F.round("rank", 6) if same_rank is None else same_rank).desc(), F.col("author").asc_nulls_first()],
+    ).select("subreddit", "author", "rank", F.col("position").cast("int").alias("position"))
 
 
 def author_pagerank_by_community(
@@ -154,6 +156,55 @@ def author_pagerank_by_community(
     return write_rankings(spark, ranking, path, top=top)
 
 
+COMMUNITY_PAGERANK_SCALED_SQL = unrolled_pagerank_sql(
+    _ACTIVE_EDGES.format(weight="count(*)::DOUBLE").replace(
+        "count(*) > 1000", "count(*) > (SELECT count(*) / count(DISTINCT Subreddit) FROM pairs)"
+    )
+).replace("round(rank, 6)", "round(ln(rank), 11)")
+
+# --- community_pagerank_scaled -------------------------------------------------------------------
+
+
+def community_pagerank_scaled(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, top: int = 20, pairs_path: str | None = None
+) -> DataFrame:
+    """PageRank in every community with more reply pairs than the mean community has.
+
+    The threshold follows the archive, so small archives have active communities too, and
+    doubling an archive leaves them the same. Writes what
+    :func:`author_pagerank_by_community` writes.
+    """
+    pairs = pairs_of(spark, tables_dir, pairs_path).checkpoint(eager=True)
+    per_community = _active(pairs, 0)
+    mean = per_community.agg(F.avg("pairs")).first()[0] or 0.0
+    ranking = rank_authors(active_author_edges(pairs, mean), same_rank=F.round(F.log("rank"), 11))
+    return write_rankings(spark, ranking, out_dir or fresh_dir(spark, "scaled_pagerank"), top=top)
+
+
+# --- archive_influence ---------------------------------------------------------------------------
+
+_ALL_EDGES = """e AS (
+  SELECT '' AS subreddit, RespAuth AS src, OrigAuth AS dst, {weight} AS w FROM pairs
+  WHERE RespAuth IS NOT NULL AND RespAuth <> '[deleted]' AND OrigAuth IS NOT NULL AND OrigAuth <> '[deleted]'
+  GROUP BY 1, 2, 3
+)"""
+
+ARCHIVE_INFLUENCE_SQL = f"""
+SELECT a.author, a.rank, b.rank AS score_rank
+FROM ({unrolled_pagerank_sql(_ALL_EDGES.format(weight="count(*)::DOUBLE"))}) a
+JOIN ({unrolled_pagerank_sql(_ALL_EDGES.format(weight="sum(greatest(coalesce(RespScore, 0), 0))::DOUBLE"))}) b USING (author)"""
+
+
+def archive_influence(spark: SparkSession, tables_dir: str, pairs_path: str | None = None) -> DataFrame:
+    """PageRank of all authors over the replies of the whole archive: ``rank`` counts every
+    reply alike, ``score_rank`` weights it by its score (negative scores count as 0)."""
+    pairs = pairs_of(spark, tables_dir, pairs_path)
+    edges = author_edges(pairs, weight="RespScore").drop("subreddit").checkpoint(eager=True)
+    plain = pagerank(edges).select(F.col("id").alias("author"), "rank")
+    by_score = pagerank(edges, weight_col="weight").select(F.col("id").alias("author"), F.col("rank").alias("score_rank"))
+    return plain.join(by_score, "author")
+
+
 # --- weighted_author_pagerank --------------------------------------------------------------------
 
 
@@ -162,7 +213,7 @@ def weighted_author_pagerank(
 ) -> DataFrame:
     """PageRank per active community with each reply edge weighted by the reply's upvotes."""
     pairs = pairs_of(spark, tables_dir, pairs_path)
-    return rank_authors(active_author_edges(pairs, min_pairs), weight_col="ups")
+    return rank_authors(active_author_edges(pairs, min_pairs), weight_col="weight")
 
 
 # --- author_dictionary ---------------------------------------------------------------------------
@@ -327,3 +378,41 @@ def reply_depth_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("subreddit", "depth")
         .agg(F.count(F.lit(1)).alias("comments"))
     )
+
+
+# --- newcomer_return -----------------------------------------------------------------------------
+
+NEWCOMER_RETURN_SQL = f"""WITH {CURRENT_COMMENTS_CTE},
+own AS (
+  SELECT *, row_number() OVER (PARTITION BY subreddit, author ORDER BY CAST(created_utc AS BIGINT), id) AS k,
+         count(*) OVER (PARTITION BY subreddit, author) AS n
+  FROM cur WHERE author IS NOT NULL AND author <> '[deleted]'
+)
+SELECT subreddit, got_reply, count(*) AS newcomers, count(*) FILTER (WHERE n > 1) AS returned
+FROM (SELECT subreddit, n, EXISTS (SELECT 1 FROM cur r WHERE r.parent_id = own.name AND r.author IS DISTINCT FROM own.author) AS got_reply
+      FROM own WHERE k = 1)
+GROUP BY 1, 2"""
+
+
+def newcomer_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newcomers per community and how many came back, apart for those whose first comment
+    drew a reply from somebody else and those who got none."""
+    cur = current(spark, tables_dir).select("id", "name", "parent_id", "subreddit", "author", "created_utc")
+    first = F.min(F.struct(epoch_seconds(F.col("created_utc")).alias("at"), "id", "name")).alias("first")
+    newcomers = (
+        cur.where(live_author("author"))
+        .groupBy("subreddit", "author")
+        .agg(first, F.count(F.lit(1)).alias("n"))
+        .select("subreddit", "author", "n", F.col("first.name").alias("name"))
+    )
+    # A comment may have any number of replies: two names tell whether one is from another author.
+    deleted = F.coalesce(F.col("author"), F.lit("[deleted]"))
+    replies = cur.where("parent_id is not null").groupBy(F.col("parent_id").alias("name")).agg(
+        F.min(deleted).alias("least"), F.max(deleted).alias("greatest")
+    )
+    got_reply = F.coalesce((F.col("least") != F.col("author")) | (F.col("greatest") != F.col("author")), F.lit(False))
+    return (
+        newcomers.join(replies, "name", "left")
+        .groupBy("subreddit", got_reply.alias("got_reply"))
+        .agg(F.count(F.lit(1)).alias("newcomers"), F.count(F.when(F.col("n") > 1, 1)).alias("returned"))
+    )

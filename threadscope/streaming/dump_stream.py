@@ -163,10 +163,10 @@ def term_trend_stream(
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Distinct mentioning comments per (watch term, UTC hour); returns the counts after
-    every landed file is consumed. The watch list is inlined into the per-row match."""
+    every landed file is consumed. The watch list is joined to each batch."""
     dated = _dated(line_stream(spark, landing_dir, files_per_trigger))
     docs = dated.select("id", utc_hour(F.col("_secs")).alias("hour"), tokens(F.col("body")).alias("tokens"))
-    hits = S.mentions(docs, terms, allow_join=False)
+    hits = S.mentions(docs, terms)
     _run(_distinct_counts(hits.select("term_id", "hour", "id"), ["term_id", "hour"], out_dir, checkpoint_dir))
     out = latest_counts(spark, out_dir, ["term_id", "hour"], "mentions")
     if out is None:
