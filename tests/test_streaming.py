@@ -63,6 +63,9 @@ def test_activity_counts_late_rows_once(spark):
     counts = DS.community_activity_stream(spark, landing, out, cp)
     got = {(r.subreddit, str(r.day)): r.comments for r in counts.collect()}
     assert got == {("Pets", "2014-01-01"): 3, ("Pets", "2014-01-02"): 1}
+    # the file with the rejected line was landed twice
+    rejected = spark.read.parquet(f"{out}/rejected").select("file_name", "line_no").collect()
+    assert rejected == [("m1", 3)] * 2
 
 
 def test_term_stream_counts_distinct_ids(spark):

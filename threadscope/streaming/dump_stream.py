@@ -132,6 +132,18 @@ def _distinct_counts(keyed: DataFrame, keys: list[str], out_dir: str, checkpoint
     )
 
 
+def _quarantine(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Set rejected lines aside under ``<out>/rejected``, each exactly once."""
+    return (
+        D.rejected_lines(D.parse_lines(lines))
+        .writeStream.format("parquet")
+        .option("path", f"{out_dir}/rejected")
+        .option("checkpointLocation", f"{checkpoint_dir}/rejected")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def latest_counts(spark: SparkSession, out_dir: str, keys: list[str], name: str) -> DataFrame | None:
     """Current value per key of an update-mode count stream (counts only grow)."""
     updates = read_parquet_if_exists(spark, f"{out_dir}/updates")
@@ -144,7 +156,8 @@ def community_activity_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Distinct comments per (subreddit, UTC day), late comments included; runs the stream
-    over every landed file and returns the counts."""
+    over every landed file and returns the counts. Rejected lines go to ``<out>/rejected``."""
+    _run(_quarantine(line_stream(spark, landing_dir, files_per_trigger), out_dir, checkpoint_dir))
     dated = _dated(line_stream(spark, landing_dir, files_per_trigger))
     keyed = dated.select("subreddit", utc_day(F.col("_secs")).alias("day"), "id")
     _run(_distinct_counts(keyed, ["subreddit", "day"], out_dir, checkpoint_dir))
