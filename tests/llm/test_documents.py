@@ -194,6 +194,21 @@ def test_every_copy_in_a_text_that_quotes_a_passage_again_and_again(spark):
     assert len(left[2].split()) <= 13
 
 
+def test_repeated_passage_whose_phrases_came_first_in_unrelated_texts(spark):
+    rng = random.Random(3)
+
+    def words(n):
+        return ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+
+    passage = words(60)
+    phrases = [(i, " ".join([*words(30), *passage[4 * i : 4 * i + 8], *words(30)])) for i in range(14)]
+    own = " ".join(words(70))
+    rows = [*phrases, (50, " ".join(passage)), (51, own + " " + " ".join(passage))]
+    left = {r.doc_id: r.text for r in substring_dedup.without_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left[50] == " ".join(passage)
+    assert left[51].strip() == own
+
+
 def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, odd):
     folder = tables("sf0.001")
     for docs in (odd, odd.limit(0)):

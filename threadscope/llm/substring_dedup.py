@@ -4,8 +4,10 @@
    ``WINDOW`` runs. Equal passages choose equal seeds. A run that comes again in its text is
    a seed of its own too, so texts full of repetition match place by place, and every copy in a
    text that quotes one passage many times is found.
-2. Join: every seed is matched with its first occurrence, in the document of the smallest id.
-   A passage in thousands of documents so gives one match per seed and document, never pairs.
+2. Join: every seed, and every run of ``SEED_RUNS`` neighbouring seeds, is matched with its first
+   occurrence, in the document of the smallest id. Single seeds of a passage may have come first
+   in unrelated texts; its longer runs still lead to one common source. A passage in thousands of
+   documents so gives one match per run and document, never all pairs of documents.
 3. Chain: the matches of a document with one earlier document are chained in the order of
    both texts. A chain scores its seeds less a cost for the text skipped; the best
    predecessor of each match is a prefix maximum in a Fenwick tree.
@@ -30,6 +32,8 @@ from threadscope.sources.tables import read_table
 
 SEED_WORDS = 5
 WINDOW = 16
+# Lengths of the runs of neighbouring seeds that are matched.
+SEED_RUNS = (1, 2, 4)
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
 # Cost per skipped byte, in seeds.
@@ -52,7 +56,8 @@ def occurrence(h: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """(seed, doc_id, at): chosen word runs with the byte where they start."""
+    """(seed, doc_id, at, last_at): runs of chosen seeds, with the bytes where the first and the
+    last seed of each start."""
 
     def run(batches):
         for batch in batches:
@@ -62,17 +67,21 @@ def seeds(docs: DataFrame) -> DataFrame:
                 words = t.span_hash(t.running(fold_case=True), starts, ends)
                 h, first = shingle_hashes(words, owner, SEED_WORDS)
                 h, first = (x[local_minima(h, WINDOW)] for x in (h, first))
-                earlier = occurrence(h, owner[first])
-                again = earlier > 0
-                h, first = np.concatenate([mix(h + earlier), mix(h[again])]), np.concatenate([first, first[again]])
                 of = owner[first]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(h.view(np.int64)), pa.array(ids[t.first + of]), pa.array((starts[first] - t.bounds[of]).astype(np.int32))],
-                    ["seed", "doc_id", "at"],
-                )
+                at = (starts[first] - t.bounds[of]).astype(np.int32)
+                for size in SEED_RUNS:
+                    run_hash, begin = shingle_hashes(h, of, size)
+                    earlier = occurrence(run_hash, of[begin])
+                    again = earlier > 0
+                    keys = np.concatenate([mix(run_hash + earlier), mix(run_hash[again])])
+                    begin = np.concatenate([begin, begin[again]])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys.view(np.int64)), pa.array(ids[t.first + of[begin]]), pa.array(at[begin]), pa.array(at[begin + size - 1])],
+                        ["seed", "doc_id", "at", "last_at"],
+                    )
 
     return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(
-        run, "seed long, doc_id long, at int"
+        run, "seed long, doc_id long, at int, last_at int"
     )
 
 
@@ -125,14 +134,17 @@ def matched_chains(docs: DataFrame) -> DataFrame:
 
     found = seeds(docs)
     first = (
-        found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+        found.groupBy("seed").agg(F.min(F.struct("doc_id", "at", "last_at")).alias("first"), F.max("doc_id").alias("last"))
         .where("first.doc_id < last")
-        .select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at"))
+        .select(
+            "seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at"), F.col("first.last_at").alias("source_last_at")
+        )
     )
     matches = found.join(first, "seed").where("doc_id > source_id")
+    ends = F.array(F.struct("at", "source_at"), F.struct(F.col("last_at").alias("at"), F.col("source_last_at").alias("source_at")))
     return (
         matches.groupBy("doc_id", "source_id")
-        .agg(F.collect_set(F.struct("at", "source_at")).alias("pairs"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(ends))).alias("pairs"))
         .where(F.size("pairs") > 1)
         .mapInArrow(chain, "doc_id long, source_id long, at array<int>, source_at array<int>")
     )
