@@ -209,6 +209,22 @@ def test_repeated_passage_whose_phrases_came_first_in_unrelated_texts(spark):
     assert left[51].strip() == own
 
 
+def test_repeated_passages_with_changed_words_near_both_ends(spark):
+    rng = random.Random(6)
+
+    def words(n):
+        return ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+
+    rows, own = [], {}
+    for i in range(12):
+        passage, before, after = words(60), words(20), words(20)
+        copy = [*passage[:10], "changed", *passage[11:50], *(["one", "more"] if i % 2 else []), *passage[51:]]
+        rows += [(i, " ".join(passage)), (100 + i, " ".join([*before, *copy, *after]))]
+        own[100 + i] = [*before, *after]
+    left = {r.doc_id: r.text for r in substring_dedup.without_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: left[i].split() for i in own} == own
+
+
 def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, odd):
     folder = tables("sf0.001")
     for docs in (odd, odd.limit(0)):

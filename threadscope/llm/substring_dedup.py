@@ -4,16 +4,18 @@
    ``WINDOW`` runs. Equal passages choose equal seeds. A run that comes again in its text is
    a seed of its own too, so texts full of repetition match place by place, and every copy in a
    text that quotes one passage many times is found.
-2. Join: every seed, and every run of ``SEED_RUNS`` neighbouring seeds, is matched with its first
-   occurrence, in the document of the smallest id. Single seeds of a passage may have come first
-   in unrelated texts; its longer runs still lead to one common source. A passage in thousands of
-   documents so gives one match per run and document, never all pairs of documents.
+2. Join: every seed, and every run of ``SEED_RUNS`` neighbours among the seeds that other
+   documents have too, is matched with its first occurrence, in the document of the smallest id.
+   Single seeds of a passage may have come first in unrelated texts; its longer runs still lead
+   to one common source. A passage in thousands of documents so gives one match per run and
+   document, never all pairs of documents.
 3. Chain: the matches of a document with one earlier document are chained in the order of
    both texts. A chain scores its seeds less a cost for the text skipped; the best
    predecessor of each match is a prefix maximum in a Fenwick tree.
-4. Align: between the seeds of a chain words are matched from both sides, and beyond its ends
-   as far as they agree. Stretches of at least ``MIN_WORDS`` words, ``MIN_SIMILARITY`` or more of them
-   matched, are repeated passages. The first occurrence stays.
+4. Align: between the seeds of a chain and beyond its ends words are aligned with the fewest
+   edits, over changed, added and missing words, until the texts no longer resemble each other.
+   The longest stretches of at least ``MIN_WORDS`` words, ``MIN_SIMILARITY`` or more of them matched,
+   are repeated passages. The first occurrence stays.
 
 Defined results: null and empty texts, and texts of fewer than ``MIN_WORDS`` words, have no
 repeated passage; equal rows (same id and text) are one document, so neither loses anything to
@@ -32,8 +34,8 @@ from threadscope.sources.tables import read_table
 
 SEED_WORDS = 5
 WINDOW = 16
-# Lengths of the runs of neighbouring seeds that are matched.
-SEED_RUNS = (1, 2, 4)
+# Lengths of the runs of neighbouring seeds that are matched besides single seeds.
+SEED_RUNS = (2, 4)
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
 # Cost per skipped byte, in seeds.
@@ -55,9 +57,18 @@ def occurrence(h: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return out
 
 
+def keys_of(h: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys to match hashes by, each with the index of its hash. Even keys name the hash alone; a
+    hash that comes again in its text has an odd key too, which says the how-manieth it is."""
+    earlier = occurrence(h, owner)
+    again = np.flatnonzero(earlier)
+    one = np.uint64(1)
+    keys = np.concatenate([mix(h) & ~one, mix(h[again] + earlier[again]) | one])
+    return keys.view(np.int64), np.concatenate([np.arange(len(h)), again])
+
+
 def seeds(docs: DataFrame) -> DataFrame:
-    """(seed, doc_id, at, last_at): runs of chosen seeds, with the bytes where the first and the
-    last seed of each start."""
+    """(seed, doc_id, at): chosen word runs with the byte where they start."""
 
     def run(batches):
         for batch in batches:
@@ -67,24 +78,58 @@ def seeds(docs: DataFrame) -> DataFrame:
                 words = t.span_hash(t.running(fold_case=True), starts, ends)
                 h, first = shingle_hashes(words, owner, SEED_WORDS)
                 h, first = (x[local_minima(h, WINDOW)] for x in (h, first))
+                keys, which = keys_of(h, owner[first])
+                first = first[which]
                 of = owner[first]
-                at = (starts[first] - t.bounds[of]).astype(np.int32)
-                for size in SEED_RUNS:
-                    run_hash, begin = shingle_hashes(h, of, size)
-                    earlier = occurrence(run_hash, of[begin])
-                    again = earlier > 0
-                    keys = np.concatenate([mix(run_hash + earlier), mix(run_hash[again])])
-                    begin = np.concatenate([begin, begin[again]])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys.view(np.int64)), pa.array(ids[t.first + of[begin]]), pa.array(at[begin]), pa.array(at[begin + size - 1])],
-                        ["seed", "doc_id", "at", "last_at"],
-                    )
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(ids[t.first + of]), pa.array((starts[first] - t.bounds[of]).astype(np.int32))],
+                    ["seed", "doc_id", "at"],
+                )
 
     return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(
+        run, "seed long, doc_id long, at int"
+    )
+
+
+def seed_runs(found: DataFrame) -> DataFrame:
+    """(seed, doc_id, at, last_at): runs of neighbouring seeds among those ``found`` (seed, doc_id, at), with
+    the bytes where the first and the last seed of each start."""
+
+    def run(batches):
+        for batch in batches:
+            lists = batch.column("seeds")
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            at, seed = (lists.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("at", "seed"))
+            order = np.lexsort((at, owner))
+            order = order[seed[order] & 1 == 0]
+            at, seed, owner = at[order], seed[order].view(np.uint64), owner[order]
+            for size in SEED_RUNS:
+                h, begin = shingle_hashes(seed, owner, size)
+                keys, which = keys_of(h, owner[begin])
+                begin = begin[which]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(ids[owner[begin]]), pa.array(at[begin]), pa.array(at[begin + size - 1])],
+                    ["seed", "doc_id", "at", "last_at"],
+                )
+
+    return found.groupBy("doc_id").agg(F.collect_set(F.struct("at", "seed")).alias("seeds")).mapInArrow(
         run, "seed long, doc_id long, at int, last_at int"
     )
 
 
+def with_first(found: DataFrame) -> DataFrame:
+    """``found`` (seed, doc_id and places) where other documents have the seed too, with the
+    document ``source_id`` and the places where it comes first."""
+    places = found.columns[2:]
+    first = (
+        found.groupBy("seed").agg(F.min(F.struct("doc_id", *places)).alias("first"), F.max("doc_id").alias("last"))
+        .where("first.doc_id < last")
+        .select("seed", F.col("first.doc_id").alias("source_id"), *(F.col(f"first.{c}").alias(f"source_{c}") for c in places))
+    )
+    return found.join(first, "seed")
+
+
 def chains(at: np.ndarray, source_at: np.ndarray) -> list[np.ndarray]:
     """Disjoint collinear chains of matches, best first, as rising indices into the matches."""
     order = np.lexsort((-source_at, at))
@@ -125,31 +170,94 @@ def matched_chains(docs: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for doc, source, pairs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "source_id", "pairs"))):
-                at, source_at = (np.array([p[k] for p in pairs]) for k in ("at", "source_at"))
+                at, source_at = np.array(sorted({(p["at"], p["source_at"]) for p in pairs})).T
                 out += [(doc, source, at[c].tolist(), source_at[c].tolist()) for c in chains(at, source_at)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())))],
                 ["doc_id", "source_id", "at", "source_at"],
             )
 
-    found = seeds(docs)
-    first = (
-        found.groupBy("seed").agg(F.min(F.struct("doc_id", "at", "last_at")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id < last")
-        .select(
-            "seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at"), F.col("first.last_at").alias("source_last_at")
-        )
-    )
-    matches = found.join(first, "seed").where("doc_id > source_id")
-    ends = F.array(F.struct("at", "source_at"), F.struct(F.col("last_at").alias("at"), F.col("source_last_at").alias("source_at")))
+    single = with_first(seeds(docs))
+    runs = with_first(seed_runs(single.select("seed", "doc_id", "at")))
+    start, last = F.struct("at", "source_at"), F.struct(F.col("last_at").alias("at"), F.col("source_last_at").alias("source_at"))
+    matches = single.select("doc_id", "source_id", F.array(start).alias("places")).union(runs.select("doc_id", "source_id", F.array(start, last)))
     return (
-        matches.groupBy("doc_id", "source_id")
-        .agg(F.array_distinct(F.flatten(F.collect_set(ends))).alias("pairs"))
+        matches.where("doc_id > source_id").groupBy("doc_id", "source_id")
+        .agg(F.flatten(F.collect_set("places")).alias("pairs"))
         .where(F.size("pairs") > 1)
         .mapInArrow(chain, "doc_id long, source_id long, at array<int>, source_at array<int>")
     )
 
 
+def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which words of ``a`` are matched when the starts of both are aligned as far as they are alike.
+
+    After each number of edits, every diagonal (words of ``b`` less words of ``a``) keeps the
+    furthest place it can reach. A matched word scores 2, an edit costs 2 for a changed word and 3 for an
+    added or missing one. The alignment ends at its best score, and the search where all
+    diagonals are ``MAX_GAP_WORDS`` changed words below it.
+    """
+    out = np.zeros(len(a), bool)
+    m = min(len(a), len(b))
+    different = np.flatnonzero(a[:m] != b[:m])
+    same = int(different[0]) if len(different) else m
+    out[:same] = True
+    if same == m:
+        return out
+    x, y = a[same:].tolist(), b[same:].tolist()
+    # Per number of edits: diagonal -> (end of the matched run, its start, diagonal before).
+    fronts, best, at = [{0: (0, 0, 0)}], 0, (0, 0)
+    while fronts[-1]:
+        front, before, edits = {}, fronts[-1], len(fronts)
+        for k in {d for c in before for d in (c - 1, c, c + 1)}:
+            start, origin = -1, k
+            for c, step in ((k, 1), (k + 1, 1), (k - 1, 0)):
+                if c in before and before[c][0] + step > start:
+                    start, origin = before[c][0] + step, c
+            if start > len(x) or not 0 <= start + k <= len(y):
+                continue
+            i, end = start, min(len(x), len(y) - k)
+            while i < end and x[i] == y[i + k]:
+                i += 1
+            score = 2 * i + k - 4 * edits
+            if score >= best and i > start:
+                best, at = score, (edits, k)
+            if score >= best - 2 * MAX_GAP_WORDS:
+                front[k] = (i, start, origin)
+        fronts.append(front)
+    edits, k = at
+    while edits:
+        i, start, origin = fronts[edits][k]
+        out[same + start : same + i] = True
+        edits, k = edits - 1, origin
+    return out
+
+
+def long_stretches(matched: np.ndarray) -> list[tuple[int, int]]:
+    """Disjoint stretches (first, end) with ``MIN_WORDS`` words or more, at least
+    ``MIN_SIMILARITY`` of them matched and no gap over ``MAX_GAP_WORDS``; the longest first."""
+    hit = np.flatnonzero(matched)
+    if not len(hit):
+        return []
+    cuts = np.flatnonzero(np.diff(hit) > MAX_GAP_WORDS) + 1
+    parts = [(int(p[0]), int(p[-1]) + 1) for p in np.split(hit, cuts)]
+    out = []
+    while parts:
+        first, end = parts.pop()
+        if end - first < MIN_WORDS:
+            continue
+        # A stretch has enough matches if this sum does not fall from its start to its end.
+        total = np.concatenate([[0], np.cumsum(np.where(matched[first:end], 100 - round(100 * MIN_SIMILARITY), -round(100 * MIN_SIMILARITY)))])
+        begin = np.searchsorted(-np.minimum.accumulate(total), -total)
+        stop = int(np.argmax(np.arange(len(total)) - begin))
+        inside = np.flatnonzero(matched[first + begin[stop] : first + stop]) + first + begin[stop]
+        if stop - begin[stop] < MIN_WORDS or inside[-1] + 1 - inside[0] < MIN_WORDS:
+            continue
+        out.append((int(inside[0]), int(inside[-1]) + 1))
+        parts += [(first, out[-1][0]), (out[-1][1], end)]
+    return out
+
+
 def aligned(text: Texts, at: np.ndarray, source_at: np.ndarray) -> list[tuple[int, int, int]]:
     """Repeated passages of text 0 in text 1: (first byte, end byte, words matched).
 
@@ -162,28 +270,14 @@ def aligned(text: Texts, at: np.ndarray, source_at: np.ndarray) -> list[tuple[in
     i = np.searchsorted(starts[:n], at)
     j = np.searchsorted(starts[n:] - text.bounds[1], source_at)
     matched = np.zeros(n, bool)
-
-    def agree(p: np.ndarray, q: np.ndarray) -> int:
-        m = min(len(p), len(q))
-        different = np.flatnonzero(p[:m] != q[:m])
-        return int(different[0]) if len(different) else m
-
-    lead = agree(a[: i[0]][::-1], b[: j[0]][::-1])
-    matched[i[0] - lead : i[0]] = True
+    matched[: i[0]] = alike(a[: i[0]][::-1], b[: j[0]][::-1])[::-1]
     for s in range(len(i)):
         end_a, end_b = (i[s + 1], j[s + 1]) if s + 1 < len(i) else (n, len(b))
-        right = agree(a[i[s] : end_a], b[j[s] : end_b])
-        matched[i[s] : i[s] + right] = True
-        if s + 1 < len(i):
-            left = agree(a[i[s] + right : end_a][::-1], b[j[s] + right : end_b][::-1])
-            matched[end_a - left : end_a] = True
-    hit = np.flatnonzero(matched)
-    cuts = np.flatnonzero(np.diff(hit) > MAX_GAP_WORDS) + 1
-    out = []
-    for part in np.split(hit, cuts):
-        if len(part) and part[-1] - part[0] + 1 >= MIN_WORDS and len(part) >= MIN_SIMILARITY * (part[-1] - part[0] + 1):
-            out.append((int(starts[part[0]]), int(ends[part[-1]]), len(part)))
-    return out
+        right = alike(a[i[s] : end_a], b[j[s] : end_b])
+        if s + 1 < len(i) and not right[-1:].all():
+            right |= alike(a[i[s] : end_a][::-1], b[j[s] : end_b][::-1])[::-1]
+        matched[i[s] : end_a] = right
+    return [(int(starts[p]), int(ends[q - 1]), int(matched[p:q].sum())) for p, q in long_stretches(matched)]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -203,13 +297,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 ["doc_id", "version", "source_id", "start", "end", "n_matched"],
             )
 
-    raw = docs.where("doc_id is not null and text is not null").select("doc_id", F.col("text").cast("binary").alias("raw"))
+    # Both joins read the same rows by the same key, so texts are exchanged once.
+    raw = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").alias("_key"), F.col("text").cast("binary").alias("raw"))
 
     def with_passage(rows: DataFrame, key: str, at: str, name: str, begin: str) -> DataFrame:
         """Cut the chained part, with a margin, out of the text that ``key`` names."""
         start = F.greatest(F.element_at(at, 1) - MARGIN, F.lit(0))
         length = F.element_at(at, -1) + 2 * MARGIN - start
-        return rows.join(raw.withColumnRenamed("doc_id", key), key).select(
+        return rows.join(raw, F.col(key) == F.col("_key")).select(
             *rows.columns, start.alias(begin), F.expr("xxhash64(raw)").alias(f"{name}_version"),
             F.substring("raw", start + 1, length).alias(name),
         )
