@@ -76,6 +76,20 @@ def test_quality_rules_reject_noise_and_keep_prose(spark):
     assert kept[1] > 0.995 and kept[0] < 0.1
 
 
+def test_clean_texts_of_a_rare_script_are_left_to_the_base_rules(spark):
+    rng = random.Random(5)
+
+    def prose(letters):
+        common = ["".join(rng.choice(letters) for _ in range(3)) for _ in range(20)]
+        return lambda: " ".join(rng.choice(common) if rng.random() < 0.5 else "".join(rng.choice(letters) for _ in range(7)) for _ in range(120))
+
+    latin, russian, greek = prose("abcdefghijklmnop"), prose("абвгдежзиклмноп"), prose("αβγδεζηθικλμνξο")
+    # The last row is noise made up for the test.
+    rows = [(i, latin(), "en") for i in range(30)] + [(100, russian(), "ru"), (101, russian(), None), (102, greek(), None), (103, "§¶ " * 300, None)]
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(kept[i] for i in (*range(30), 100, 101, 102)) and not kept[103]
+
+
 def _shingles(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + 3]) for i in range(len(words) - 2)} or ({tuple(words)} if words else set())

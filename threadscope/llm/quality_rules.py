@@ -4,7 +4,8 @@ Every text is compared with the language references of the corpus by Jensen-Shan
 distance: once over its histogram of character classes, once over its histogram of common
 words. A text that is far from every reference on either count is rejected: symbol noise,
 shouting, tables of fragments and word salad differ there from running prose, in any
-language. Histograms of few characters or words are noisy, so each comparison is made only
+language. A text is compared only if some reference fits it: one of the language it names or, if it
+names none, one in its script. Clean texts of rare languages are left to the base rules. Histograms of few characters or words are noisy, so each comparison is made only
 from a minimum length on. Plain base rules (too few words, too much repetition) come first.
 
 References are learned from all rows that name a language. A word is common in a language
@@ -56,6 +57,14 @@ _CLASS[128:192], _CLASS[192:] = 7, 6
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(SYMBOLS)] = True
 
+# Scripts by the first byte of a character, 0 for signs of no script; after 0xE0 and 0xE1 the second
+# byte tells scripts apart.
+_SCRIPT = np.zeros(256, np.int64)
+_SCRIPT[65:91] = _SCRIPT[97:123] = _SCRIPT[0xC3:0xCB] = LATIN = 1
+_SCRIPT[0xCE:0xD0], _SCRIPT[0xD0:0xD4], _SCRIPT[0xD5], _SCRIPT[0xD7], _SCRIPT[0xD8:0xDC] = 2, 3, 4, 5, 6
+_SCRIPT[0xE3:0xEA], _SCRIPT[0xEA:0xEE] = 7, 8
+SCRIPTS = 9 + 64
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 DISTANCES = ["class_distance", "word_distance"]
 VERDICTS = ["base_failed", "kept"]
@@ -68,6 +77,18 @@ def class_histograms(t: Texts) -> np.ndarray:
     return flat.reshape(t.count, CLASSES + 1)[:, :CLASSES].astype(float)
 
 
+def script_histograms(t: Texts) -> np.ndarray:
+    """Letters of each script, one row per text; column 0 is empty."""
+    script = _SCRIPT[t.data]
+    lead = np.flatnonzero((t.data == 0xE0) | (t.data == 0xE1))
+    second = t.data[lead + 1].astype(np.int64)
+    script[lead] = np.where((t.data[lead] == 0xE1) & (second >= 0xB8) & (second < 0xBC), LATIN, 9 + 32 * (t.data[lead] == 0xE1) + (second & 63) // 2)
+    owner = np.repeat(np.arange(t.count), np.diff(t.bounds))
+    out = np.bincount(owner * SCRIPTS + script, minlength=t.count * SCRIPTS).reshape(t.count, SCRIPTS)
+    out[:, 0] = 0
+    return out
+
+
 def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance (0 to 1) of each row of counts ``p`` from distribution ``q``."""
     p = p / np.maximum(p.sum(1, keepdims=True), 1e-12)
@@ -158,9 +179,9 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _totals(totals)
 
 
-def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per language: character-class shares, hashes of its common words, and their shares
-    followed by the share of all other words. Learned from every row that names a language."""
+def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Per language: character-class shares, hashes of its common words, their shares followed
+    by the share of all other words, and its main script. Learned from every row that names a language."""
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     counted = rows.mapInArrow(_frequent, "lang string, item long, n long").groupBy("lang", "item").agg(F.sum("n").alias("n"))
     words = F.max(F.when(F.col("item") == 0, F.col("n"))).over(Window.partitionBy("lang"))
@@ -173,7 +194,7 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
     def count(batches):
         totals: Counter = Counter()
         for names, code, t, words, lang in _language_rows(batches):
-            classes = class_histograms(t)
+            classes = np.hstack([class_histograms(t), script_histograms(t)])
             for i in np.unique(code):
                 own, known = words[lang == i], proposed.get(names[i], np.zeros(0, np.uint64))
                 at = np.searchsorted(known, own)
@@ -195,25 +216,30 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
             continue
         common = n[:k] >= COMMON_SHARE * n[k]
         share = n[:k][common] / n[k]
-        out[lang] = (n[k + 1 : -1] / n[k + 1 : -1].sum(), known[common], np.append(share, 1 - share.sum()))
+        classes, scripts = np.split(n[k + 1 : -1], [CLASSES])
+        out[lang] = (classes / classes.sum(), known[common], np.append(share, 1 - share.sum()), int(scripts.argmax()))
     return out
 
 
 def judge(docs: DataFrame, references: dict | None = None) -> DataFrame:
     """``docs`` with its base counts, its distances from the nearest reference (null where the
-    text is too short to compare) and the verdict; columns of those names are replaced."""
-    refs = list((language_references(docs) if references is None else references).values())
+    text is too short to compare or no reference fits it) and the verdict; columns of those names are replaced."""
+    by_language = language_references(docs) if references is None else references
+    refs = list(by_language.values())
+    # Texts without letters of any script are compared with all.
+    scripts = [0, *(r[3] for r in refs)]
     added = COUNTS + DISTANCES + VERDICTS
     carried = [c for c in docs.columns if c not in added]
 
     def run(batches):
         for batch in batches:
             parts = []
+            langs = batch.column("lang").to_pylist() if "lang" in carried else [None] * batch.num_rows
             for t in slices(batch.column("text")):
                 b = base_counts(t)
                 classes = class_histograms(t)
                 nearest = np.full((2, t.count), np.inf)
-                for class_share, known, word_share in refs:
+                for class_share, known, word_share, _ in refs:
                     at = np.searchsorted(known, b["word_hash"])
                     at[at == len(known)] = 0
                     hit = known[at] == b["word_hash"] if len(known) else np.zeros(len(at), bool)
@@ -224,6 +250,9 @@ def judge(docs: DataFrame, references: dict | None = None) -> DataFrame:
                     nearest[1] = np.minimum(nearest[1], divergence(words.astype(float), word_share))
                 letters = classes[:, [0, 1, 6]].sum(1)
                 compared = np.array([letters >= MIN_LETTERS_COMPARED, b["n_words"] >= MIN_WORDS_COMPARED]) & np.isfinite(nearest)
+                in_script = np.isin(script_histograms(t).argmax(1), scripts)
+                named = langs[t.first : t.first + t.count]
+                compared &= np.array([s if lang is None else lang in by_language for lang, s in zip(named, in_script)], bool)
                 failed = (b["n_words"] < MIN_WORDS) | (100 * b["n_repeat_words"] > MAX_REPEAT_PERCENT * b["n_words"])
                 far = (compared & (nearest > np.array([[MAX_CLASS_DISTANCE], [MAX_WORD_DISTANCE]]))).any(0)
                 columns = [pa.array(b[c].astype(np.int64)) for c in COUNTS]
