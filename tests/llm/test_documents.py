@@ -191,6 +191,17 @@ def test_pieces_equal_the_library_and_decode_back(odd, odd_documents, monkeypatc
     assert all(r.text == texts[r.row] for r in piece_encoding.decode(encoded, path).collect())
 
 
+def test_giant_texts_with_null_or_repeated_ids_are_encoded_each(spark, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    monkeypatch.setattr(piece_encoding, "CHUNK", 500)
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    rows = [(i, f"text {k} goes on and on " * (60 + k)) for k, i in enumerate((None, None, 7, 7, 8))]
+    got = piece_encoding.encode(spark.createDataFrame(rows, "row long, text string"), path).collect()
+    library = SentencePieceProcessor(model_file=path)
+    assert Counter((r.row, bytes(r.ids)) for r in got) == Counter((i, np.array(library.encode(t), "<u4").tobytes()) for i, t in rows)
+
+
 def test_repeated_passages_are_cut_from_later_documents(odd, odd_documents):
     left = {r.doc_id: r.text for r in substring_dedup.without_passages(odd).collect() if r.doc_id is not None}
     texts = {d: t for d, t, *_ in odd_documents}

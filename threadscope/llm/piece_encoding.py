@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from threadscope.llm.workers import kept
 from threadscope.sources.tables import read_table
+from threadscope.storage import materialize
 
 CHUNK = 50_000
 # Words whose ids a Python worker remembers.
@@ -181,7 +182,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
             frame["matrix"] = [
                 [dict(zip(("n", "piece", "left", "last"), e)) for e in model.transfer(r.part, r.start, r.chunk == 0, r.final)] for r in frame.itertuples()
             ]
-            yield frame[["row", "chunk", "matrix"]]
+            yield frame[["key", "chunk", "matrix"]]
 
     def boundaries(rows: pd.DataFrame) -> pd.DataFrame:
         """State before and after each chunk on the one path through all matrices of a text."""
@@ -195,35 +196,37 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
             out.append((*step[state], state[0]))
             state = step[state]
         found = pd.DataFrame(out[::-1], columns=["n", "piece", "left"])
-        return found.assign(row=rows["row"].to_numpy(), chunk=rows["chunk"].to_numpy())[["row", "chunk", "n", "piece", "left"]]
+        return found.assign(key=rows["key"].to_numpy(), chunk=rows["chunk"].to_numpy())[["key", "chunk", "n", "piece", "left"]]
 
     def pieces(frames):
         model = kept(f"pieces of {model_path}", lambda: PieceModel(model_path))
         for frame in frames:
             frame["ids"] = [model.between(r.part, r.start - r.n, r.piece, r.left) for r in frame.itertuples()]
-            yield frame[["row", "chunk", "ids"]]
+            yield frame[["key", "chunk", "ids"]]
 
     giant = F.length("text") > CHUNK
     last = F.ceil(F.length("text") / CHUNK) - 1
     begin = F.greatest(F.col("chunk") * CHUNK - context, F.lit(0))
+    # Ids may be null or come again, so every giant text gets a key, stored to stay the same.
+    giants = materialize(marked.where(giant).withColumn("key", F.monotonically_increasing_id()), docs.sparkSession, "giant_texts")
     chunks = (
-        marked.where(giant).withColumn("final", last).withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+        giants.withColumn("final", last).withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), last)))
         .select(
-            "row", "chunk", (F.col("chunk") == F.col("final")).alias("final"), (F.col("chunk") * CHUNK - begin).alias("start"),
+            "key", "chunk", (F.col("chunk") == F.col("final")).alias("final"), (F.col("chunk") * CHUNK - begin).alias("start"),
             F.expr("substring(text, cast(greatest(chunk * {0} - {1}, 0) as int) + 1, cast((chunk + 1) * {0} - greatest(chunk * {0} - {1}, 0) as int))".format(CHUNK, context)).alias("part"),
         )
-        .repartition("row", "chunk")
+        .repartition("key", "chunk")
     )
     states = (
-        chunks.mapInPandas(matrices, "row long, chunk long, matrix array<struct<n int, piece string, left int, last string>>")
-        .groupBy("row").applyInPandas(boundaries, "row long, chunk long, n int, piece string, left int")
+        chunks.mapInPandas(matrices, "key long, chunk long, matrix array<struct<n int, piece string, left int, last string>>")
+        .groupBy("key").applyInPandas(boundaries, "key long, chunk long, n int, piece string, left int")
     )
     traced = (
-        chunks.join(states, ["row", "chunk"]).mapInPandas(pieces, "row long, chunk long, ids binary")
-        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("all"))
-        .select("row", F.aggregate("all", F.lit(b""), lambda a, x: F.concat(a, x["ids"])).alias("ids"))
+        chunks.join(states, ["key", "chunk"]).mapInPandas(pieces, "key long, chunk long, ids binary")
+        .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("all"))
+        .select("key", F.aggregate("all", F.lit(b""), lambda a, x: F.concat(a, x["ids"])).alias("ids"))
     )
-    return marked.where(~giant).mapInArrow(short, "row long, ids binary").union(traced)
+    return marked.where(~giant).mapInArrow(short, "row long, ids binary").union(giants.join(traced, "key").select("row", "ids"))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
