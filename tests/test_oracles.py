@@ -6,7 +6,7 @@ import pytest
 
 from conftest import tables
 from oracle import compare, duck
-from threadscope.plans import corpus, graphs, influence, ingest, recommend, text
+from threadscope.plans import archive, corpus, graphs, influence, ingest, recommend, text
 
 CASES = {
     "corpus_profile": (corpus.corpus_profile, corpus.CORPUS_PROFILE_SQL),
@@ -66,6 +66,8 @@ CASES = {
     "keyed_lookup": (ingest.keyed_lookup, ingest.KEYED_LOOKUP_SQL),
     "convert_submissions": (ingest.convert_submissions, ingest.CONVERT_SUBMISSIONS_SQL),
     "term_index": (text.term_index, text.TERM_INDEX_SQL),
+    "apply_new_crawls": (archive.apply_new_crawls, archive.APPLY_NEW_CRAWLS_SQL),
+    "search_archive": (archive.search_archive, archive.SEARCH_ARCHIVE_SQL),
     "search_comments": (text.search_comments, text.SEARCH_COMMENTS_SQL),
     "search_by_engagement": (text.search_by_engagement, text.SEARCH_BY_ENGAGEMENT_SQL),
     "term_trend": (text.term_trend, text.TERM_TREND_SQL),

@@ -153,16 +153,6 @@ def test_scorer_replies(spark):
     )
 
 
-def test_postings_follow_newer_crawls(spark):
-    from threadscope.plans.text import update_postings
-
-    old = spark.createDataFrame([("c1", "zorblax zorblax"), ("c2", "glimmerball")], "id string, body string")
-    postings = S.term_index(old)
-    changed = spark.createDataFrame([("c1", "glimmerball now")], "id string, body string")
-    got = {(r.term, r.id): r.tf for r in update_postings(postings, changed).collect()}
-    assert got == {("glimmerball", "c1"): 1, ("now", "c1"): 1, ("glimmerball", "c2"): 1}
-
-
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text(alphabet="aZqé É9ü ,.'_-\n\t!", max_size=40)), min_size=1, max_size=30))
 def test_tokens_property(spark, texts):

@@ -30,13 +30,15 @@ def documents(current: DataFrame, text_col: str = "body") -> DataFrame:
     )
 
 
-def term_index(current: DataFrame, text_col: str = "body") -> DataFrame:
-    """Postings (term, id, tf, positions): one row per term of each comment.
+def term_index(current: DataFrame, text_col: str = "body", keep: list[str] | None = None) -> DataFrame:
+    """Postings (term, id, tf, positions): one row per term of each comment, with the columns
+    ``keep`` of the comment.
 
     The grouping key includes the comment id, so no group is larger than one comment.
     """
-    exploded = current.select("id", F.posexplode(tokens(F.col(text_col))).alias("pos", "term"))
-    return exploded.groupBy("term", "id").agg(
+    own = keep or []
+    exploded = current.select("id", *own, F.posexplode(tokens(F.col(text_col))).alias("pos", "term"))
+    return exploded.groupBy("term", "id", *own).agg(
         F.count(F.lit(1)).cast("int").alias("tf"),
         F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
     )

@@ -160,17 +160,9 @@ FROM cur
 """
 
 
-def merge_current(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge new crawls into a current table; a row is replaced only by a larger retrieved_on."""
-    rows = incoming.select(*COMMENT_COLUMNS)
-    if existing is not None:
-        rows = existing.select(*COMMENT_COLUMNS).unionByName(rows)
-    return C.with_event_time(C.current_comments(rows))
-
-
 def current_comments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The newest version of each comment, written partitioned by month to a new folder."""
-    merged = merge_current(None, read_comments(spark, tables_dir))
+    merged = C.with_event_time(current(spark, tables_dir))
     path = out_dir or fresh_dir(spark, "current_comments")
     write_parquet(merged, path, partition_by=["month"], sort_within=["subreddit", "id"])
     return read_back(spark, path, merged)
