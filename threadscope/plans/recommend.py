@@ -157,6 +157,44 @@ def recommend_for_profiles(
     return R.fold_in_top_k(f, favs, k)
 
 
+# --- recommend_scaled -----------------------------------------------------------------------------------
+
+
+def recommend_scaled(spark: SparkSession, tables_dir: str, k: int = 30, out_dir: str | None = None) -> DataFrame:
+    """Top ``k`` unseen communities for every favourites profile, at any size of archive.
+
+    Popular are the communities with more comments than the mean one. The interactions are
+    stored for reuse, and favourites that match none of them are logged.
+    """
+    cur = current(spark, tables_dir)
+    ratings = R.interactions(cur, R.mean_comments(cur))
+    path = out_dir or fresh_dir(spark, "interactions")
+    write_interactions(ratings, path)
+    ratings = read_back(spark, path, ratings)
+    favs = read_table(spark, tables_dir, "favourites").select("profile_id", F.regexp_replace("favourite", r"^\s+|\s+$", "").alias("favourite"))
+    unknown = favs.join(ratings.select(F.col("subreddit").alias("favourite")), "favourite", "left_anti").groupBy("favourite").count()
+    log.warning("favourites that match no popular community: %d, such as %s", unknown.count(), [r.favourite for r in unknown.orderBy("favourite").limit(20).collect()])
+    f = R.train(ratings)
+    if f is None:
+        return spark.createDataFrame([], "profile_id bigint, rank int, subreddit string, score double")
+    return R.fold_in_top_k(f, favs, k)
+
+
+# --- evaluate_recommender -------------------------------------------------------------------------------
+
+
+def evaluate_recommender(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:
+    """Where the recommender, and plain popularity, rank a community hidden from each author.
+
+    How often each has it among its first ``k`` is logged.
+    """
+    cur = current(spark, tables_dir)
+    ranks = R.held_out_ranks(cur, R.mean_comments(cur)).checkpoint(eager=True)
+    hit = ranks.agg(F.count("*").alias("n"), *[F.avg((F.col(c) <= k).cast("int")).alias(c) for c in ("popular_rank", "model_rank")]).first()
+    log.info("%d authors; in the first %d: %s by popularity, %s by the model", hit.n, k, hit.popular_rank, hit.model_rank)
+    return ranks
+
+
 # --- favourite_check ---------------------------------------------------------------------------------
 
 FAVOURITE_CHECK_SQL = rf"""WITH {CURRENT_COMMENTS_CTE},
