@@ -6,7 +6,7 @@ import pytest
 
 from conftest import tables
 from oracle import compare, duck
-from threadscope.plans import archive, corpus, graphs, influence, ingest, recommend, text
+from threadscope.plans import archive, corpus, graphs, influence, ingest, recommend, text, threads
 
 CASES = {
     "corpus_profile": (corpus.corpus_profile, corpus.CORPUS_PROFILE_SQL),
@@ -70,6 +70,10 @@ CASES = {
     "search_archive": (archive.search_archive, archive.SEARCH_ARCHIVE_SQL),
     "search_comments": (text.search_comments, text.SEARCH_COMMENTS_SQL),
     "search_by_engagement": (text.search_by_engagement, text.SEARCH_BY_ENGAGEMENT_SQL),
+    "trending_terms": (text.trending_terms, text.TRENDING_TERMS_SQL),
+    "complete_sentiment": (text.complete_sentiment, text.COMPLETE_SENTIMENT_SQL),
+    "thread_reading_order": (threads.thread_reading_order, threads.THREAD_READING_ORDER_SQL),
+    "related_communities": (threads.related_communities, threads.RELATED_COMMUNITIES_SQL),
     "term_trend": (text.term_trend, text.TERM_TREND_SQL),
     "lexicon_sentiment": (text.lexicon_sentiment, text.LEXICON_SENTIMENT_SQL),
     "community_sentiment_by_month": (text.community_sentiment_by_month, text.COMMUNITY_SENTIMENT_BY_MONTH_SQL),

@@ -159,3 +159,44 @@ def test_tokens_property(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, body string")
     got = {r.i: r.t for r in df.select("i", tokens(F.col("body")).alias("t")).collect()}
     assert got == {i: py_tokens(t) for i, t in enumerate(texts)}
+
+
+def test_user_models_score_in_batches(spark):
+    # Texts made up for the test; the model breaks off on one of them and gives no number for another.
+    texts = spark.createDataFrame([(str(i), t) for i, t in enumerate(["good", None, "boom", "", "bad bad", "nan", "x" * 100_000] * 5)], "id string, body string")
+
+    def load():
+        def score(batch):
+            if "boom" in batch:
+                raise ValueError("boom")
+            return [float("nan") if t == "nan" else float(len(t)) for t in batch]
+
+        return score
+
+    want = {("0", "model", 4.0), ("1", "empty", None), ("2", "failed", None), ("3", "model", 0.0), ("4", "model", 7.0), ("5", "failed", None), ("6", "model", 1e5)}
+    for size, parts in ((1, 1), (3, 4), (512, 2)):
+        got = [tuple(r) for r in SE.model_scores(texts.repartition(parts), load, size).collect()]
+        assert {(str(int(i) % 7), source, score) for i, source, score in got} == want and len(got) == 35
+
+
+def test_stored_replies_come_before_the_model(spark):
+    # Made-up replies of a scorer.
+    replies = [
+        ("a", '{"status":"OK","docSentiment":{"type":"positive","score":"0.5"}}'), ("a", '{"status":"OK","docSentiment":{"type":"positive","score":"0.5"}}'),
+        ("a", '{"status":"OK","docSentiment":{"type":"neutral"}}'), ("b", '{"status":"ERROR"}'), ("c", '{"status":"OK","docSentiment":{"type":5,"score":"1"}}'),
+        ("d", '{"status":"no","status":"OK","docSentiment":{"type":"negative","score":"-1"}}'), ("e", "<html>"), ("b", None),
+    ]
+    texts = spark.createDataFrame([(i, "fine day") for i in "abcd"] + [("e", None), ("f", "?!"), ("g", "Grim, grim day")], "id string, body string")
+    lexicon = spark.createDataFrame([("fine", 1.0), ("grim", -1.0), ("day", 0.1)], "term string, weight double")
+    got = {r.id: (r.source, r.score and round(r.score, 9), r.polarity) for r in SE.complete_scores(
+        texts, spark.createDataFrame(replies, "comment_id string, response string"), SE.lexicon_model(lexicon)).collect()}
+    assert got == {
+        "a": ("stored", 0.25, "positive"), "b": ("model", 0.55, "positive"), "c": ("model", 0.55, "positive"), "d": ("stored", -1.0, "negative"),
+        "e": ("empty", None, None), "f": ("failed", None, None), "g": ("model", -0.633333333, "negative"),
+    }
+
+
+def test_repeated_keys_are_read_alike_in_every_session(spark):
+    fresh = spark.newSession()
+    reply = fresh.createDataFrame([("a", '{"status":"no","status":"OK","docSentiment":{"type":"neutral"}}')], "comment_id string, response string")
+    assert SE.parse_responses(reply).first().ok

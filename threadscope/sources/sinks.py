@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import json
+import sys
+import uuid
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.operators.ranking import positions
-from threadscope.storage import read_back, write_parquet
+from threadscope.storage import file_store, read_back, write_parquet
+
+# Functions of this module run inside tasks, and travel there by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def write_rankings(
@@ -80,7 +91,9 @@ def bulk_index_frames(
         json_string(F.col("id")),
         F.lit("}}"),
     )
-    numbered = positions(accepted.select("file_name", "line_no", "id", "value"), ["file_name"], [F.col("line_no")], name="_k")
+    # Only the keys are numbered, so the documents aren't stored once more.
+    numbered = positions(accepted.select("file_name", "line_no"), ["file_name"], [F.col("line_no")], name="_k")
+    numbered = accepted.select("file_name", "line_no", "id", "value").join(numbered, ["file_name", "line_no"])
     return numbered.select(
         "file_name",
         "line_no",
@@ -90,21 +103,56 @@ def bulk_index_frames(
     )
 
 
-def write_bulk_requests(frames: DataFrame, path: str, batch_size: int = 5000) -> None:
-    """Write newline-delimited request files, at most ``batch_size`` records per file.
+def finished_batches(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, batch_no, records) of every batch that :func:`write_bulk_requests` has finished."""
+    schema = "file_name string, batch_no long, records long"
+    try:
+        return spark.read.schema(schema).json(f"{path}/progress")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def write_bulk_requests(frames: DataFrame, path: str) -> DataFrame:
+    """Write each batch of ``frames`` as one request file; returns all batches finished so far.
 
-    Each record is two lines (action, document). Files are partitioned by source file and
-    batch, so a replayed batch rewrites exactly its own folder.
+    A record is two lines, action and document. As soon as the file of a batch is complete, its
+    entry is written under ``<path>/progress``, and a later run into the same ``path`` leaves out
+    the batches that have one.
     """
-    lines = frames.select(
-        "file_name", "batch_no", "line_no", F.concat_ws("\n", "action", "document").alias("value")
-    )
-    (
-        lines.repartition("file_name", "batch_no")
-        .sortWithinPartitions("file_name", "batch_no", "line_no")
-        .select("file_name", "batch_no", "value")
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", batch_size)
-        .partitionBy("file_name", "batch_no")
-        .text(path)
-    )
+    left = frames.join(finished_batches(frames.sparkSession, path).select("file_name", "batch_no"), ["file_name", "batch_no"], "left_anti")
+    rows = left.repartition("file_name", "batch_no").sortWithinPartitions("file_name", "batch_no", "line_no")
+
+    def write(batches):
+        store, root = file_store(path)
+
+        def put(name: str, text: str) -> None:
+            # Under another name first: a file that has its own name is complete.
+            store.create_dir(f"{root}/{name.rpartition('/')[0]}", recursive=True)
+            folder, _, last = name.rpartition("/")
+            part = f"{root}/{folder}/_{last}.{uuid.uuid4().hex}"
+            with store.open_output_stream(part, compression=None) as out:
+                out.write(text.encode())
+            store.move(part, f"{root}/{name}")
+
+        def finish(key: tuple[str, int], lines: list[str]) -> None:
+            place = f"file_name={quote(key[0], safe='')}/batch_no={key[1]}"
+            put(f"requests/{place}/request.ndjson", "".join(lines))
+            entry = {"file_name": key[0], "batch_no": key[1], "records": len(lines)}
+            put(f"progress/{quote(key[0], safe='')}-{key[1]}.json", json.dumps(entry) + "\n")
+
+        key, lines = None, []
+        for batch in batches:
+            for file_name, batch_no, action, document in zip(*(c.to_pylist() for c in batch.columns)):
+                if (file_name, batch_no) != key and lines:
+                    finish(key, lines)
+                    lines = []
+                key = file_name, batch_no
+                lines.append(f"{action}\n{document}\n")
+        if lines:
+            finish(key, lines)
+        yield pa.RecordBatch.from_arrays([pa.array([], pa.int64())], ["none"])
+
+    rows.select("file_name", "batch_no", "action", "document").mapInArrow(write, "none long").write.format("noop").mode("overwrite").save()
+    return finished_batches(frames.sparkSession, path)

@@ -7,12 +7,25 @@ local path would be different on every executor and lost with it.
 
 from __future__ import annotations
 
+import re
+import sys
 import uuid
 
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# ``file_store`` is used inside tasks, on executors that don't have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def file_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder or file, and its path there, for tasks that write or read
+    files that Spark has no format for."""
+    return fs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", uri))
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
