@@ -28,12 +28,11 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.sources.tables import read_table
-from threadscope.storage import fresh_dir
+from threadscope.storage import file_store, fresh_dir
 
 MAGIC = b"\x1f\x8b\x08"
 # A writing task begins another archive after this many bytes.
@@ -53,11 +52,6 @@ RECORD = (
 RECORD_COLUMNS = [c.split()[0] for c in RECORD.split(", ")]
 
 
-def _store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder or file, and its path there."""
-    return fs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", uri))
-
-
 def payload_digest(payload: bytes) -> str:
     return b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -106,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches):
-        store, root = _store(folder)
+        store, root = file_store(folder)
         path, out, size, files = "", None, 0, []
         for batch in batches:
             for at in range(0, len(batch), 64):
@@ -200,7 +194,7 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
         rows, held = [], 0
         for batch in batches:
             for path, start, size in zip(*(c.to_pylist() for c in batch.columns)):
-                store, name = _store(path)
+                store, name = file_store(path)
                 with store.open_input_file(name) as source:
                     for offset, content in members(source, start, min(start + SPLIT_BYTES, size)):
                         *facts, payload = parsed(content) if content is not None else ("damaged", *[None] * 6)
