@@ -73,7 +73,8 @@ class WordTokenizer:
         parts = {}
         for word in new:
             letters = word.rstrip(_MARKS)
-            if letters.isalpha():
+            # Letters whose lower case has a combining mark (such as İ) belong with the marks behind them.
+            if letters.isalpha() and len(letters.lower()) == len(letters):
                 parts[word] = (letters.lower() if letters.isascii() else letters, word[len(letters) :])
         units = {u for pair in parts.values() for u in pair} | (new - parts.keys())
         self._encode(list(units.difference(self.known)))

@@ -72,6 +72,13 @@ class NeighbourVote:
         self.basis = basis
         self.vectors = self.project(counts)
 
+    @classmethod
+    def restored(cls, arrays: dict[str, np.ndarray]) -> NeighbourVote:
+        """The model with the attributes ``arrays``."""
+        model = cls.__new__(cls)
+        vars(model).update(arrays)
+        return model
+
     def project(self, counts: np.ndarray) -> np.ndarray:
         return _unit(_unit(np.log1p(counts) * self.idf) @ self.basis)
 
@@ -90,7 +97,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> NeighbourVote | None:
     def count(batches):
         for batch in batches:
             for t in slices(batch.column("text")):
-                rows = np.minimum(term_counts(t), 65535).astype(np.uint16)
+                rows = term_counts(t).astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(t.first, t.count),
@@ -100,7 +107,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> NeighbourVote | None:
                     ["doc_id", "quality", "counts"],
                 )
 
-    chosen = sample_ids(labels, "doc_id", "quality", FIT_PER_LABEL)
+    # At most FIT_PER_LABEL short rows per label, so the texts needn't be shuffled to find theirs.
+    chosen = F.broadcast(sample_ids(labels, "doc_id", "quality", FIT_PER_LABEL))
     rows = (
         docs.where("text is not null").join(chosen, "doc_id").select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
         .mapInArrow(count, "doc_id long, quality int, counts binary")
@@ -108,16 +116,17 @@ def fit(docs: DataFrame, labels: DataFrame) -> NeighbourVote | None:
     )
     if rows.empty:
         return None
-    return NeighbourVote(np.stack([np.frombuffer(c, np.uint16) for c in rows["counts"]]).astype(np.float32), rows["quality"].to_numpy())
+    return NeighbourVote(np.stack([np.frombuffer(c, np.uint32) for c in rows["counts"]]).astype(np.float32), rows["quality"].to_numpy())
 
 
 def score(docs: DataFrame, model: NeighbourVote | None) -> DataFrame:
     """``docs`` with a column ``score`` added, or replaced if there is one."""
     carried = [c for c in docs.columns if c != "score"]
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    # Only arrays are broadcast: executors may not have the class, which travels with ``run``.
+    sent = docs.sparkSession.sparkContext.broadcast(vars(model) if model else None)
 
     def run(batches):
-        vote = sent.value
+        vote = NeighbourVote.restored(sent.value) if sent.value else None
         for batch in batches:
             parts = [vote.score(term_counts(t)) if vote else np.full(t.count, 0.5) for t in slices(batch.column("text"))]
             values = pa.array(np.concatenate(parts).astype(float) if parts else [], pa.float64())
