@@ -19,25 +19,35 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """What the operators read, and all other columns in one: their names may be any."""
+    return docs.select("doc_id", "text", "lang", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _whole(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, for the rows that are left."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns])
+
+
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the base rules and the language references accept."""
-    return quality_rules.judge(docs).where("kept").select(*docs.columns)
+    return _whole(quality_rules.judge(_set_apart(docs)).where("kept"), docs)
 
 
 def pass_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose neighbours among the labelled ones are mostly of good quality."""
     model = quality_classifier.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return quality_classifier.score(docs, model).where(F.col("score") >= quality_classifier.ACCEPT).select(*docs.columns)
+    return _whole(quality_classifier.score(_set_apart(docs), model).where(F.col("score") >= quality_classifier.ACCEPT), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_duplicates.one_of_each(docs, SHINGLE_WORDS, MIN_PERCENT)
+    return _whole(near_duplicates.one_of_each(_set_apart(docs), SHINGLE_WORDS, MIN_PERCENT), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one has too."""
-    return substring_dedup.without_passages(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return _whole(substring_dedup.without_passages(_set_apart(docs)), docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
