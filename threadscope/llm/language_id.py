@@ -122,7 +122,8 @@ def fit(docs: DataFrame) -> LanguageFilters:
             ["lang", "gram", "n"],
         )
 
-    chosen = sample_ids(docs.select("doc_id", "lang"), "doc_id", "lang", FIT_DOCS)
+    # At most FIT_DOCS short rows per language, so the texts needn't be shuffled to find theirs.
+    chosen = F.broadcast(sample_ids(docs.select("doc_id", "lang"), "doc_id", "lang", FIT_DOCS))
     counted = (
         docs.where("text is not null and lang is not null").join(chosen, ["doc_id", "lang"], "left_semi")
         .select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
