@@ -1,12 +1,12 @@
 """Page text on held-out pages, and nearest vectors against brute force."""
 
 import numpy as np
+import pytest
 
 from threadscope.llm import html_text, nearest_vectors
 
 
-def test_blocks_of_held_out_pages():
-    field = html_text.BlockField(html_text.labelled_pages())
+def test_blocks_of_held_out_pages(field):
     right = total = 0
     for page in html_text.labelled_pages(60, seed=77):
         chain = html_text.leaf_blocks(page)
@@ -27,6 +27,33 @@ def test_main_text_of_odd_pages(spark):
     assert sorted((r.page_id, r.text) for r in got) == [(1, want), (1, want), (2, ""), (3, ""), (4, "")]
 
 
+# Pages made up for the test, in layouts of common site builders; none names its article in a telling way.
+MENU = "<ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li><li><a href=/c>Contact</a></li></ul>"
+LONG = "The river rose again in the night, and by morning the lower fields were under water. Farmers moved their cattle uphill."
+PARTS = ["Flood in the valley", LONG, "It was late.", f"{LONG} {LONG}"]
+ARTICLE = f"<h1>{PARTS[0]}</h1>" + "".join(f"<p>{p}</p>" for p in PARTS[1:])
+LAYOUTS = {
+    "grid": f"<div class='td-menu'>{MENU}</div><div class='td-pb-span8'>{ARTICLE}</div><footer><p>&copy; 2014 The Valley</p></footer>",
+    "plain body": f"<body>{ARTICLE}</body>",
+    "body with furniture": f"<body>{MENU}{ARTICLE}<div id=footer>All rights reserved</div></body>",
+    "nested": f"<div id=wrap><div class=row><div class=col-9><div><div>{ARTICLE}</div></div></div><div class='col-3 sidebar'><h3>Latest</h3>{MENU}</div></div></div>",
+    "table": f"<table><tr><td colspan=2><a href=/>Home</a> | <a href=/x>Map</a></td></tr><tr><td>{MENU}</td><td>{ARTICLE}</td></tr></table>",
+    "only divs": "<div class=x>" + "".join(f"<div>{p}</div>" for p in PARTS) + "</div>",
+    "text between tags": f"<nav>{MENU}</nav><div class=k><h1>{PARTS[0]}</h1>{LONG}<div>{PARTS[2]}</div>{PARTS[3]}</div>",
+    "with remarks": f"<header><a href=/>The Valley</a></header><section class=zq>{ARTICLE}</section><ol class=commentlist><li><p>Stay safe, all of you!</p></li></ol>",
+}
+
+
+@pytest.fixture(scope="module")
+def field():
+    return html_text.BlockField(html_text.labelled_pages())
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_whole_article_whatever_the_layout(field, layout):
+    assert field.main_text(LAYOUTS[layout]).split("\n\n") == PARTS
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest_vectors, "BLOCK", 64)
     rng = np.random.default_rng(1)
