@@ -32,9 +32,11 @@ from threadscope.sources.tables import read_table
 from threadscope.storage import materialize
 
 CHUNK = 50_000
-# Words whose ids a Python worker remembers.
+# Words, and beginnings of words, whose ids a Python worker remembers.
 CACHED = 800_000
 SPACE = "▁"
+# Longer words are encoded from their start on, without remembering their beginnings.
+LONG_WORD = 64
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 
@@ -51,10 +53,13 @@ class PieceModel:
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special}
         self.score = {p: model.get_score(i) for p, i in self.ids.items()}
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in special if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        byte_of = {i: b for b, i in self.bytes.items()}
+        self.raw = [bytes([byte_of[i]]) if i in byte_of else p.encode() for i, p in enumerate(self.pieces)]
         self.longest = max(map(len, self.ids))
         self.fits: dict[tuple[str, str], bool] = {}
-        self.units: dict[str, bytes] = {}
+        # Ids and last piece by word; plain values, which Python's garbage collector needn't visit.
+        self.words: dict[str, bytes] = {}
+        self.last: dict[str, str] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text: join the pair of the best score until none is left."""
@@ -105,22 +110,46 @@ class PieceModel:
             found += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
         return np.array(found, np.uint32).tobytes()
 
+    def begun(self, word: str) -> bytes:
+        """Ids of a word or the beginning of one. The path to a place doesn't depend on what
+        follows, so words share those of their common beginnings."""
+        size, ids = len(word), self.ids
+        for at in range(max(0, size - self.longest), size):
+            piece = word[at:]
+            if piece in ids or at == size - 1:
+                path = b""
+                if at:
+                    start = word[:at]
+                    path = self.words.get(start) or self.begun(start)
+                    before = self.last[start]
+                    if not (self.fits.get((before, piece)) or self.may_follow(before, piece)):
+                        continue
+                break
+        known = ids.get(piece)
+        if known is None:
+            path += b"".join(self.bytes[b].to_bytes(4, "little") for b in piece.encode())
+        else:
+            piece = self.pieces[known]
+            path += known.to_bytes(4, "little")
+        self.last[word], self.words[word] = piece, path
+        return path
+
     def encode(self, text: str) -> bytes:
         """Ids of a text that starts and ends between words, word by word."""
-        if len(self.units) > CACHED:
-            self.units.clear()
-        out = []
+        if len(self.words) > CACHED:
+            self.words.clear()
+            self.last.clear()
+        out, words = [], self.words
         for unit in UNIT.findall(text):
-            ids = self.units.get(unit)
-            if ids is None:
-                ids = self.units[unit] = self.trace(self.last_pieces(unit, 0, ""), len(unit))
-            out.append(ids)
+            if len(unit) > LONG_WORD:
+                out.append(self.trace(self.last_pieces(unit, 0, ""), len(unit)))
+            else:
+                out.append(words.get(unit) or self.begun(unit))
         return b"".join(out)
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ids; the space put before a text when it was encoded is taken off."""
-        raw = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].encode() for i in ids.tolist())
-        return raw.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
     def edges(self, text: str, start: int) -> tuple[int, int] | None:
         """First and last place from ``start`` on where a word begins."""
@@ -230,21 +259,22 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
-    """(row, text) of every row of ``encoded`` (row, ids)."""
+    """``encoded`` (row, ids) with the ``text`` of each row's ids."""
 
     def run(batches):
         model = kept(f"pieces of {model_path}", lambda: PieceModel(model_path))
         for batch in batches:
             texts = [model.decode(np.frombuffer(b, np.uint32)) for b in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("ids"), pa.array(texts, pa.string())], ["row", "ids", "text"])
 
-    return encoded.select("row", "ids").mapInArrow(run, "row long, text string")
+    return encoded.select("row", "ids").mapInArrow(run, "row long, ids binary, text string")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Number of pieces and checksum of the ids of every document."""
+    """Number of pieces and checksum of the ids of every document, and of the text decoded from them."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long").alias("row"), "text")
-    return encode(docs, path).select(
-        F.col("row").alias("doc_id"), F.expr("octet_length(ids) div 4").alias("n_pieces"), F.crc32("ids").alias("ids_crc32")
+    return decode(encode(docs, path), path).select(
+        F.col("row").alias("doc_id"), F.expr("octet_length(ids) div 4").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
     )
