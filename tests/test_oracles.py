@@ -25,6 +25,8 @@ CASES = {
     "weighted_author_pagerank": (influence.weighted_author_pagerank, influence.WEIGHTED_AUTHOR_PAGERANK_SQL),
     "community_pagerank_scaled": (influence.community_pagerank_scaled, influence.COMMUNITY_PAGERANK_SCALED_SQL),
     "archive_influence": (influence.archive_influence, influence.ARCHIVE_INFLUENCE_SQL),
+    "gold_pagerank": (influence.gold_pagerank, influence.GOLD_PAGERANK_SQL),
+    "dump_field_report": (ingest.dump_field_report, ingest.DUMP_FIELD_REPORT_SQL),
     "newcomer_return": (influence.newcomer_return, influence.NEWCOMER_RETURN_SQL),
     "search_any_or_phrase": (text.search_any_or_phrase, text.SEARCH_ANY_OR_PHRASE_SQL),
     "reply_graph_components": (influence.reply_graph_components, influence.REPLY_GRAPH_COMPONENTS_SQL),

@@ -36,11 +36,14 @@ def pagerank(
     reset: float = 0.15,
     mode: str = "default",
     checkpoint_every: int = 5,
+    source_col: str | None = None,
 ) -> DataFrame:
     """Return (group..., id, rank) for every vertex.
 
     ``edges`` has (group..., src, dst[, weight_col]); ``vertices`` has (group..., id) and
-    defaults to the edge endpoints. Negative or null weights count as 0.
+    defaults to the edge endpoints. Negative or null weights count as 0. With ``source_col``, a column
+    of ``vertices``, a vertex gets ``reset`` times that value instead of ``reset``, so rank starts where
+    the column is above 0 and flows from there.
     """
     if mode not in ("default", "normalised"):
         raise ValueError("mode must be 'default' or 'normalised'")
@@ -61,10 +64,10 @@ def pagerank(
         .checkpoint(eager=True)
     )
 
-    verts = vertices.select(*groups, "id").checkpoint(eager=True)
+    verts = vertices.select(*groups, "id", *([source_col] if source_col else [])).checkpoint(eager=True)
+    base = F.lit(reset) * F.col(source_col) if source_col else F.lit(reset)
 
-    start = reset if mode == "default" else 1.0
-    ranks = verts.withColumn("rank", F.lit(start))
+    ranks = verts.select(*groups, "id", (base if mode == "default" else F.lit(1.0)).alias("rank"))
     for i in range(1, iterations + 1):
         sent = shares.join(
             ranks.select(*groups, F.col("id").alias("src"), "rank"), groups + ["src"]
@@ -75,7 +78,7 @@ def pagerank(
         ranks = verts.join(received, groups + ["id"], "left").select(
             *groups,
             "id",
-            (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
+            (base + F.lit(1.0 - reset) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
         )
         if checkpoint_every and i % checkpoint_every == 0 and i < iterations:
             ranks = ranks.checkpoint(eager=True)

@@ -205,6 +205,47 @@ def archive_influence(spark: SparkSession, tables_dir: str, pairs_path: str | No
     return plain.join(by_score, "author")
 
 
+# --- gold_pagerank ---------------------------------------------------------------------------------
+
+GOLD_PAGERANK_SQL = f"""
+WITH {CURRENT_COMMENTS_CTE}, {REPLY_PAIRS_CTE}, {_ALL_EDGES.format(weight="count(*)::DOUBLE")},
+sh AS (SELECT src, dst, w / sum(w) OVER (PARTITION BY src) AS share FROM e),
+given AS (SELECT author, sum(greatest(coalesce(gilded, 0), 0))::BIGINT AS gold FROM cur GROUP BY 1),
+a AS (SELECT author, coalesce(gold, 0) AS gold FROM (SELECT src AS author FROM e UNION SELECT dst FROM e) LEFT JOIN given USING (author)),
+v AS MATERIALIZED (
+  SELECT author, gold, 0.15 * CASE WHEN sum(gold) OVER () = 0 THEN 1 ELSE count(*) OVER () * gold::DOUBLE / sum(gold) OVER () END AS base FROM a
+),
+r0 AS MATERIALIZED (SELECT author, base AS rank FROM v), """ + ", ".join(
+    f"""
+r{i} AS MATERIALIZED (
+  SELECT author, base + 0.85 * coalesce(x, 0) AS rank
+  FROM v LEFT JOIN (SELECT dst AS author, sum(rank * share) AS x FROM sh JOIN r{i - 1} r ON r.author = sh.src GROUP BY 1) USING (author)
+)"""
+    for i in range(1, 11)
+) + """
+SELECT author, gold, rank FROM v JOIN r10 USING (author)"""
+
+
+def gold_pagerank(spark: SparkSession, tables_dir: str, pairs_path: str | None = None) -> DataFrame:
+    """PageRank of all authors with gold as its source: rank starts at authors whose comments were
+    given gold, in proportion to it, and flows to those they reply to.
+
+    Gold counts over all current comments of an author, negative and missing values as 0. Ranks of n authors start from
+    0.15 x n in all; without any gold, every author is an equal source.
+    """
+    edges = author_edges(pairs_of(spark, tables_dir, pairs_path)).select("src", "dst").checkpoint(eager=True)
+    given = (
+        current(spark, tables_dir).where(live_author("author")).groupBy("author")
+        .agg(F.sum(F.greatest(F.coalesce("gilded", F.lit(0)), F.lit(0))).alias("gold"))
+    )
+    authors = edges.select(F.explode(F.array("src", "dst")).alias("author")).distinct().join(given, "author", "left")
+    authors = authors.select("author", F.coalesce("gold", F.lit(0)).cast("long").alias("gold")).checkpoint(eager=True)
+    total, n = authors.agg(F.sum("gold")).scalar(), authors.agg(F.count(F.lit(1))).scalar()
+    source = F.when(total > 0, n * F.col("gold").cast("double") / total).otherwise(1.0)
+    ranks = pagerank(edges, authors.select(F.col("author").alias("id"), source.alias("source")), source_col="source")
+    return authors.join(ranks.withColumnRenamed("id", "author"), "author").select("author", "gold", "rank")
+
+
 # --- weighted_author_pagerank --------------------------------------------------------------------
 
 
