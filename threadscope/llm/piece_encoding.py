@@ -33,7 +33,7 @@ from threadscope.storage import materialize
 
 CHUNK = 50_000
 # Words, and beginnings of words, whose ids a Python worker remembers.
-CACHED = 800_000
+CACHED = 250_000
 SPACE = "▁"
 # Longer words are encoded from their start on, without remembering their beginnings.
 LONG_WORD = 64
@@ -56,6 +56,10 @@ class PieceModel:
         byte_of = {i: b for b, i in self.bytes.items()}
         self.raw = [bytes([byte_of[i]]) if i in byte_of else p.encode() for i, p in enumerate(self.pieces)]
         self.longest = max(map(len, self.ids))
+        # Length of the longest piece by its last three characters.
+        self.reach: dict[str, int] = {}
+        for piece in sorted(self.ids, key=len):
+            self.reach[piece[-3:]] = len(piece)
         self.fits: dict[tuple[str, str], bool] = {}
         # Ids and last piece by word; plain values, which Python's garbage collector needn't visit.
         self.words: dict[str, bytes] = {}
@@ -114,7 +118,7 @@ class PieceModel:
         """Ids of a word or the beginning of one. The path to a place doesn't depend on what
         follows, so words share those of their common beginnings."""
         size, ids = len(word), self.ids
-        for at in range(max(0, size - self.longest), size):
+        for at in range(max(0, size - self.reach.get(word[-3:], 2)), size):
             piece = word[at:]
             if piece in ids or at == size - 1:
                 path = b""
