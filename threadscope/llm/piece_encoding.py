@@ -278,7 +278,9 @@ def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     """Number of pieces and checksum of the ids of every document, and of the text decoded from them."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long").alias("row"), "text")
-    return decode(encode(docs, path), path).select(
+    # Ids are stored first, so that the same Python workers encode and then decode.
+    encoded = materialize(encode(docs, path), spark, "document_pieces")
+    return decode(encoded, path).select(
         F.col("row").alias("doc_id"), F.expr("octet_length(ids) div 4").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
     )
