@@ -72,6 +72,21 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
         assert [found[k + 1] for k in range(10)] == want
 
 
+def test_any_division_of_the_search_gives_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((600, 8)).astype(np.float32)
+    x[::3] = x[0]
+    table = spark.createDataFrame([(10 * i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    want = []
+    for q in range(0, 600, 10):
+        distance = np.sqrt(((x.astype(float) - x[q]) ** 2).sum(1))
+        want += [(10 * q, k + 1, 10 * i, d) for k, (d, i) in enumerate(sorted((d, i) for i, d in enumerate(distance) if i != q)[:10])]
+    for block, tile, queries in ((32, 4, 8), (512, 64, 1000)):
+        for name, value in {"BLOCK": block, "TILE": tile, "TASK_QUERIES": queries, "PAIRS": 50}.items():
+            monkeypatch.setattr(nearest_vectors, name, value)
+        assert sorted(map(tuple, nearest_vectors.nearest_vectors(table).collect())) == want
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r.vec_id) for r in nearest_vectors.nearest_vectors(table).collect()] == [(0, 1)]

@@ -8,7 +8,8 @@ vectors on every curve; the merged windows give ten good candidates and with the
 The windows are then widened as far as that radius demands: the first curve's order is packed
 in blocks with a centre and a radius, and every block that could hold something nearer is
 searched as well. Data with clusters skips most blocks; data without any skips few, and no
-result is lost on either. Queries are searched in tiles, each against one block at a time.
+result is lost on either. A task compares a bounded number of queries with a bounded number of
+blocks, so it needs the same memory however many vectors there are.
 
 Defined results: vectors that are null, zero, hold null or non-finite components or differ in
 length from most others take no part, as query or candidate; copies of a query's row are
@@ -18,10 +19,13 @@ smaller id; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadscope.sources.tables import read_table
 from threadscope.storage import materialize
@@ -31,8 +35,14 @@ QUERY_EVERY = 100
 CURVES = 4
 AXES = 8
 BITS = 7
+# Vectors in a block, and queries in a tile, which are compared at once.
 BLOCK = 4096
 TILE = 1024
+# Blocks and queries that one task compares, about.
+TASK_BLOCKS = 64
+TASK_QUERIES = 65536
+# Pairs whose exact distance is computed at once.
+PAIRS = 65536
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -63,30 +73,85 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def _matrix(blobs, size: int) -> np.ndarray:
-    return np.frombuffer(b"".join(blobs), np.float64).reshape(-1, size)
+def tenth_distance(x: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """A bound of the distance of the tenth neighbour in ``x`` of each of its rows ``asked``."""
+    out = np.full(len(asked), np.inf)
+    square = (x**2).sum(1)
+    for i in range(0, len(asked) if len(x) > NEAREST else 0, TILE):
+        rows = asked[i : i + TILE]
+        rough = square[rows][:, None] - 2 * x[rows] @ x.T + square
+        rough[np.arange(len(rows)), rows] = np.inf
+        tenth = np.partition(rough, NEAREST - 1, axis=1)[:, NEAREST - 1]
+        # Rounding of the fast product must not make the bound too small.
+        out[i : i + TILE] = np.sqrt(np.maximum(tenth, 0) + 1e-9 * (square[rows] + square.max()))
+    return out
+
+
+def pairs_within(a: np.ndarray, b: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of all vectors of ``a`` and ``b`` that are at most ``reach`` (one for each of ``a``) apart.
+
+    Single precision is fast, and its rounding is allowed for: some pairs may be a little further apart.
+    """
+    square_a, square_b = (a**2).sum(1), (b**2).sum(1)
+    reach = np.minimum(reach, np.sqrt(square_a) + np.sqrt(square_b.max()))
+    scale = 1 / np.sqrt(max(square_a.max(), square_b.max()))
+    slack = 2.4e-7 * (a.shape[1] + 8)
+    # |a - b| <= reach where a * b - |b|**2 / 2 + (reach**2 - |a|**2) / 2 >= 0: one product of longer vectors.
+    own = ((1 + slack) * reach**2 - (1 - slack) * square_a) / 2 * scale**2
+    left = np.column_stack([a * scale, np.ones(len(a)), own]).astype(np.float32)
+    right = np.column_stack([b * scale, (slack - 1) * square_b / 2 * scale**2, np.ones(len(b))]).astype(np.float32)
+    return np.divmod(np.flatnonzero(left @ right.T >= 0), len(b))
+
+
+def nearest_of(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """The ten nearest for each query among the parts ``found`` of (query, distance, id, row)."""
+    columns = [np.concatenate(c) for c in zip(*found)]
+    order = np.lexsort(columns[::-1])
+    query = columns[0][order]
+    order = order[np.arange(len(query)) - np.searchsorted(query, query) < NEAREST]
+    return tuple(c[order] for c in columns)
+
+
+class Tile:
+    """Some queries, with the nearest vectors found for them so far."""
+
+    def __init__(self, x: np.ndarray, rows: np.ndarray, reach: np.ndarray):
+        self.x, self.rows, self.reach = x, rows, reach * (1 + 1e-9)
+        self.found: list[tuple[np.ndarray, ...]] = []
+        self.new = 0
 
+    def search(self, x: np.ndarray, ids: np.ndarray, rows: np.ndarray, centre: np.ndarray, radius: float) -> None:
+        """Look through a block, for the queries for which it may hold something nearer."""
+        near = np.flatnonzero(np.sqrt(((self.x - centre) ** 2).sum(1)) - radius * (1 + 1e-9) <= self.reach)
+        if not len(near):
+            return
+        query, other = pairs_within(self.x[near], x, self.reach[near])
+        query = near[query]
+        for i in range(0, len(query), PAIRS):
+            q, o = query[i : i + PAIRS], other[i : i + PAIRS]
+            exact = np.sqrt(((x[o] - self.x[q]) ** 2).sum(1))
+            keep = (exact <= self.reach[q]) & (rows[o] != self.rows[q])
+            self.found.append((q[keep], exact[keep], ids[o[keep]], rows[o[keep]]))
+            self.new += int(keep.sum())
+            if self.new > NEAREST * len(self.x):
+                self.settle()
 
-def _nearest(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, within: np.ndarray):
-    """For each query the index and distance of its nearest vectors, at most ``within`` away."""
-    rough = (queries**2).sum(1)[:, None] - 2 * queries @ vectors.T + (vectors**2).sum(1)
-    rough[query_rows[:, None] == rows] = np.inf
-    k = min(NEAREST, rough.shape[1])
-    for i, row in enumerate(rough):
-        # Rounding of the fast product must not decide: keep all that may be as near.
-        limit = min(np.partition(row, k - 1)[k - 1], within[i] ** 2) + 1e-9 * (1 + (queries[i] ** 2).sum())
-        near = np.flatnonzero((row <= limit) & np.isfinite(row))
-        exact = np.sqrt(((vectors[near] - queries[i]) ** 2).sum(1))
-        order = np.lexsort((rows[near], ids[near], exact))[:NEAREST]
-        yield i, near[order], exact[order]
+    def settle(self) -> None:
+        """Keep the ten nearest of each query; nothing further away than these is looked for again."""
+        if self.found:
+            self.found, self.new = [nearest_of(self.found)], 0
+            query, exact = self.found[0][:2]
+            last = np.flatnonzero(np.bincount(query, minlength=len(self.x)) == NEAREST)
+            self.reach[last] = np.minimum(self.reach[last], exact[np.searchsorted(query, last, "right") - 1])
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, int]:
-    """(row, id, vector) of the vectors that take part, as doubles, and their length."""
+    """(row, id, vector) of the vectors that take part, and their length."""
     v = F.col(vector_col)
+    kind = "array<float>" if isinstance(vectors.schema[vector_col].dataType.elementType, T.FloatType) else "array<double>"
     bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     good = vectors.where(v.isNotNull() & ~bad & F.exists(v, lambda x: x != 0)).select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), v.cast("array<double>").alias("vector")
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), v.cast(kind).alias("vector")
     )
     common = good.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = common["size"] if common else 1
@@ -98,7 +163,7 @@ def on_curves(vectors: DataFrame, size: int) -> DataFrame:
     rng = np.random.default_rng(5)
     axes = np.linalg.qr(rng.standard_normal((size, size)))[0][:, :AXES]
     shifts, orders = rng.random((CURVES, axes.shape[1])) / 2, [rng.permutation(axes.shape[1]) for _ in range(CURVES)]
-    square = F.aggregate("vector", F.lit(0.0), lambda a, v: a + v * v)
+    square = F.aggregate("vector", F.lit(0.0), lambda a, v: a + v.cast("double") * v.cast("double"))
     scale = 6 * np.sqrt((vectors.agg(F.avg(square)).first()[0] or 1.0) / size)
 
     def run(batches):
@@ -120,28 +185,38 @@ def on_curves(vectors: DataFrame, size: int) -> DataFrame:
 
 def nearest_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", every: int = QUERY_EVERY) -> DataFrame:
     """(query_id, rank, vec_id, score): nearest vectors of every row whose id ``every`` divides."""
+    spark = vectors.sparkSession
     good, size = usable(vectors, id_col, vector_col)
-    good = materialize(good, vectors.sparkSession, "vectors")
+    kind = np.float32 if isinstance(good.schema["vector"].dataType.elementType, T.FloatType) else np.float64
+    good = materialize(good, spark, "vectors")
     order = ["curve", "place", "row"]
 
+    def matrix(packed: bytes) -> np.ndarray:
+        return np.frombuffer(packed, kind).reshape(-1, size).astype(np.float64)
+
     def pack(batches):
-        """Neighbours on a curve as blocks: packed rows with centre, radius and, for each
-        query among them, the distance of its tenth neighbour in the window."""
+        """Neighbours on a curve as blocks. Each has the distance of the tenth neighbour in the
+        window for the queries among them; those of the first curve also have the packed rows,
+        with centre and radius."""
         waiting: list[dict] = []
 
         def block(rows):
-            x = _matrix([r["vector"] for r in rows], size)
+            x = matrix(b"".join(r["vector"] for r in rows))
             ids, numbers = (np.array([r[c] for r in rows], np.int64) for c in ("id", "row"))
             asked = np.flatnonzero(ids % every == 0)
-            reach = np.full(len(asked), np.inf)
-            if len(asked) and len(rows) > NEAREST:
-                for i, _, exact in _nearest(x[asked], numbers[asked], x, numbers, ids, reach.copy()):
-                    reach[i] = exact[-1]
+            out = {"curve": rows[0]["curve"], "asked": numbers[asked].tolist(), "reach": tenth_distance(x, asked).tolist()}
+            if out["curve"]:
+                return out
+            # Of equal vectors only the first few can be among the ten nearest of any query.
+            seen, kept = Counter(), []
+            for i in np.lexsort((numbers, ids)):
+                seen[rows[i]["vector"]] += 1
+                if seen[rows[i]["vector"]] <= NEAREST + 1:
+                    kept.append(i)
             centre = x.mean(0)
-            return {
-                "curve": rows[0]["curve"], "rows": numbers.tobytes(), "ids": ids.tobytes(), "vectors": x.tobytes(),
+            return out | {
+                "rows": numbers[kept].tobytes(), "ids": ids[kept].tobytes(), "vectors": x[kept].astype(kind).tobytes(),
                 "centre": centre.tobytes(), "radius": float(np.sqrt(((x - centre) ** 2).sum(1).max())),
-                "asked": numbers[asked].tolist(), "reach": reach.tolist(),
             }
 
         def blocks(last):
@@ -168,43 +243,51 @@ def nearest_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         blocks.select(F.explode(F.arrays_zip("asked", "reach")).alias("a")).groupBy(F.col("a.asked").alias("row"))
         .agg(F.min("a.reach").alias("reach"))
     )
+
+    def tile(batches):
+        for batch in batches:
+            for i in range(0, batch.num_rows, TILE):
+                part = batch.slice(i, TILE)
+                row, query, bound = (part.column(c).to_numpy(zero_copy_only=False) for c in ("row", "id", "reach"))
+                packed = [row.tobytes(), query.tobytes(), part.column("vector").flatten().to_numpy(zero_copy_only=False).astype(kind).tobytes(), bound.tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in packed], ["rows", "ids", "vectors", "reach"])
+
+    # Every part of the queries meets every part of the blocks. Queries are few next to the vectors, so the
+    # blocks are divided into as many parts as keep all cores busy, the queries only as memory demands.
     queries = good.where(F.col("id") % every == 0)
-    tiles = max(1, -(-queries.count() // TILE))
-    groups = max(1, -(-good.count() // BLOCK))
-    tiled = (
-        queries.join(reach, "row").groupBy(F.pmod(F.hash("row"), F.lit(tiles)).alias("tile"))
-        .agg(F.collect_list(F.struct("row", "id", "vector", "reach")).alias("queries"))
-        .select("queries", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"))
+    n_blocks = max(1, blocks.where("curve = 0").count())
+    block_parts = min(n_blocks, max(-(-n_blocks // TASK_BLOCKS), 4 * spark.sparkContext.defaultParallelism))
+    query_parts = max(1, -(-queries.count() // TASK_QUERIES))
+    tiles = (
+        queries.join(reach, "row").mapInArrow(tile, "rows binary, ids binary, vectors binary, reach binary")
+        .withColumn("query_part", F.pmod(F.hash("rows"), F.lit(query_parts))).withColumn("block_part", F.explode(F.sequence(F.lit(0), F.lit(block_parts - 1))))
+    )
+    searched = (
+        blocks.where("curve = 0").select("rows", "ids", "vectors", "centre", "radius", F.pmod(F.hash("block"), F.lit(block_parts)).alias("block_part"))
+        .withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))))
     )
-    searched = blocks.where("curve = 0").withColumn("part", F.pmod(F.hash("block"), F.lit(groups)))
 
-    def search(batches):
-        """Each tile of queries against one block, where the block may hold something nearer."""
-        for batch in batches:
-            for r in batch.to_pylist():
-                x, centre = np.frombuffer(r["vectors"], np.float64).reshape(-1, size), np.frombuffer(r["centre"], np.float64)
-                rows, ids = np.frombuffer(r["rows"], np.int64), np.frombuffer(r["ids"], np.int64)
-                asked = np.array([q["vector"] for q in r["queries"]])
-                within = np.array([q["reach"] for q in r["queries"]]) * (1 + 1e-9)
-                open_ = np.flatnonzero(np.sqrt(((asked - centre) ** 2).sum(1)) - r["radius"] * (1 + 1e-9) <= within)
-                if not len(open_):
-                    continue
-                numbers = np.array([q["row"] for q in r["queries"]])[open_]
-                found = [
-                    (int(numbers[i]), r["queries"][open_[i]]["id"], int(ids[j]), int(rows[j]), float(d))
-                    for i, near, exact in _nearest(asked[open_], numbers, x, rows, ids, within[open_])
-                    for j, d in zip(near, exact)
-                ]
-                columns = list(zip(*found)) or [()] * 5
-                kinds = [pa.int64()] * 4 + [pa.float64()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds)], ["query_row", "query_id", "vec_id", "row", "score"]
-                )
+    def search(asked: pa.Table, among: pa.Table) -> pa.Table:
+        names = ["query_row", "query_id", "vec_id", "row", "score"]
+        asked = [{c: asked.column(c)[i].as_py() for c in ("rows", "ids", "vectors", "reach")} for i in range(asked.num_rows)]
+        tiles = [Tile(matrix(t["vectors"]), np.frombuffer(t["rows"], np.int64), np.frombuffer(t["reach"], np.float64)) for t in asked]
+        for i in range(among.num_rows):
+            b = {c: among.column(c)[i].as_py() for c in ("rows", "ids", "vectors", "centre", "radius")}
+            x, ids, rows = matrix(b["vectors"]), np.frombuffer(b["ids"], np.int64), np.frombuffer(b["rows"], np.int64)
+            for t in tiles:
+                t.search(x, ids, rows, np.frombuffer(b["centre"], np.float64), b["radius"])
+        out = [pa.table([pa.array([], pa.int64())] * 4 + [pa.array([], pa.float64())], names)]
+        for t, packed in zip(tiles, asked):
+            t.settle()
+            for query, exact, ids, rows in t.found:
+                out.append(pa.table([t.rows[query], np.frombuffer(packed["ids"], np.int64)[query], ids, rows, exact], names))
+        return pa.concat_tables(out)
 
+    parts = ["query_part", "block_part"]
     first = Window.partitionBy("query_row").orderBy("score", "vec_id", "row")
     return (
-        tiled.join(searched, "part").select("queries", "rows", "ids", "vectors", "centre", "radius")
-        .mapInArrow(search, "query_row long, query_id long, vec_id long, row long, score double")
+        tiles.groupBy(*parts).cogroup(searched.groupBy(*parts))
+        .applyInArrow(search, "query_row long, query_id long, vec_id long, row long, score double")
         .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= NEAREST)
         .select("query_id", "rank", "vec_id", "score")
     )
