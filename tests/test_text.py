@@ -200,3 +200,10 @@ def test_repeated_keys_are_read_alike_in_every_session(spark):
     fresh = spark.newSession()
     reply = fresh.createDataFrame([("a", '{"status":"no","status":"OK","docSentiment":{"type":"neutral"}}')], "comment_id string, response string")
     assert SE.parse_responses(reply).first().ok
+
+
+def test_term_index_needs_no_exchange(spark):
+    comments = spark.createDataFrame([("a", "x y X", 1), ("b", None, 2), ("c", "", 3), (None, "y", 4)], "id string, body string, at int")
+    post = S.term_index(comments, keep=["at"])
+    assert sorted(map(tuple, post.collect()), key=str) == [("x", "a", 1, 2, [0, 2]), ("y", "a", 1, 1, [1]), ("y", None, 4, 1, [0])]
+    assert "Exchange" not in post._jdf.queryExecution().executedPlan().toString()

@@ -10,8 +10,11 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadscope.functions.text import tokens
 from threadscope.operators.ranking import top_k
@@ -34,14 +37,33 @@ def term_index(current: DataFrame, text_col: str = "body", keep: list[str] | Non
     """Postings (term, id, tf, positions): one row per term of each comment, with the columns
     ``keep`` of the comment.
 
-    The grouping key includes the comment id, so no group is larger than one comment.
+    ``current`` has one row per comment. The postings of a comment come from its own row, so
+    nothing is exchanged.
     """
-    own = keep or []
-    exploded = current.select("id", *own, F.posexplode(tokens(F.col(text_col))).alias("pos", "term"))
-    return exploded.groupBy("term", "id", *own).agg(
-        F.count(F.lit(1)).cast("int").alias("tf"),
-        F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
-    )
+    docs = current.select("id", *(keep or []), tokens(F.col(text_col)).alias("_tokens"))
+    own = docs.columns[:-1]
+
+    def run(batches):
+        for batch in batches:
+            lists = batch.column("_tokens")
+            length = lists.value_lengths().to_numpy(zero_copy_only=False)
+            comment = np.repeat(np.arange(len(length)), length)
+            place = np.arange(len(comment)) - np.repeat(np.cumsum(length) - length, length)
+            words = lists.flatten().dictionary_encode()
+            code = words.indices.to_numpy(zero_copy_only=False)
+            # Stable: the places of a word stay in order.
+            order = np.lexsort((code, comment))
+            code, comment = code[order], comment[order]
+            first = np.flatnonzero(np.diff(code, prepend=-1).astype(bool) | np.diff(comment, prepend=-1).astype(bool))
+            bounds = np.append(first, len(code)).astype(np.int32)
+            columns = [
+                words.dictionary.take(pa.array(code[first])), *(batch.column(c).take(pa.array(comment[first])) for c in own),
+                pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(place[order].astype(np.int32))),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["term", *own, "tf", "positions"])
+
+    fields = [T.StructField("term", T.StringType()), *docs.schema.fields[:-1], T.StructField("tf", T.IntegerType())]
+    return docs.mapInArrow(run, T.StructType([*fields, T.StructField("positions", T.ArrayType(T.IntegerType()))]))
 
 
 def query_terms(terms: DataFrame) -> DataFrame:
