@@ -126,3 +126,7 @@ def tables_dir_small():
     from conftest import tables
 
     return tables("sf0.001")
+
+
+def test_postings_of_one_version_are_not_merged(whole):
+    assert "Exchange" not in whole.postings()._jdf.queryExecution().executedPlan().toString()

@@ -99,13 +99,17 @@ class Archive:
 
     def postings(self, version: int | None = None, terms: DataFrame | None = None) -> DataFrame:
         """(term, id, tf, positions, dl) as of ``version``: all, or those of ``terms`` (term)."""
-        rows = self._stored("postings", POSTING_SCHEMA, self.latest(version))
+        at = self.latest(version)
+        rows = self._stored("postings", POSTING_SCHEMA, at)
         if terms is not None:
             # Few values come to the driver: the buckets, and the terms if they are few.
             buckets = [r.b for r in terms.select(_bucket(F.col("term")).alias("b")).distinct().collect()]
             few = [r.term for r in terms.select("term").distinct().limit(PUSHED_TERMS + 1).collect()]
             rows = rows.where(F.col("bucket").isin(buckets))
             rows = rows.where(F.col("term").isin(few)) if len(few) <= PUSHED_TERMS else rows.join(terms.select("term").distinct(), "term", "left_semi")
+        if at.base == at.version:
+            # One version holds each posting once, so there is nothing to merge.
+            return rows.where("tf > 0").select("term", "id", "tf", "positions", "dl")
         newest = rows.groupBy("term", "id").agg(F.max(F.struct(_age(F.col("retrieved_on")), "tf", "positions", "dl")).alias("p"))
         return newest.where("p.tf > 0").select("term", "id", "p.tf", "p.positions", "p.dl")
 
