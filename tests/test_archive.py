@@ -130,3 +130,12 @@ def tables_dir_small():
 
 def test_postings_of_one_version_are_not_merged(whole):
     assert "Exchange" not in whole.postings()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bodies_are_exchanged_once(spark, crawls, scratch, monkeypatch):
+    archive, plans = Archive(spark, scratch), []
+    write = Archive._write
+    monkeypatch.setattr(Archive, "_write", lambda self, changes, version: plans.append(changes._jdf.queryExecution().optimizedPlan()) or write(self, changes, version))
+    archive.apply(crawls["a"], F.lit("a"))
+    exchanged = plans[0].toString().split("RepartitionByExpression")[1].split("Project [")[1].split("\n")[0]
+    assert "AS own" in exchanged and "body" not in exchanged.split("AS own")[0].split("struct(")[0] and "body" not in exchanged.split("AS own")[1]

@@ -140,15 +140,16 @@ class Archive:
         one_crawl = Window.partitionBy("id", "crawl").orderBy(F.col("own.age").desc())
         earlier = Window.partitionBy("id").orderBy("crawl").rowsBetween(Window.unboundedPreceding, -1)
         rows = (
-            crawled.select(*COMMENT_COLUMNS, crawl.alias("crawl"), own.alias("own")).repartition("id")
+            # The body goes along once, in ``own``.
+            crawled.select(*[c for c in COMMENT_COLUMNS if c != "body"], crawl.alias("crawl"), own.alias("own")).repartition("id")
             .withColumn("n", F.row_number().over(one_crawl)).where("n = 1")
             .join(old, same_id, "left")
             .withColumn("before", F.greatest(F.max("own").over(earlier), F.col("old")))
             .withColumn("last", F.max("own.age").over(Window.partitionBy("id")))
         )
         counts = F.col("before").isNull() | (F.col("own.age") > F.col("before.age"))
-        words, before = tokens(F.col("body")), tokens(F.col("before.body"))
-        rows = rows.withColumns({"counts": counts, "words": words, "words_before": before})
+        words, before = tokens(F.col("own.body")), tokens(F.col("before.body"))
+        rows = rows.withColumns({"counts": counts, "words": words, "words_before": before, "body": F.col("own.body")})
         changes = rows.withColumn("current", F.col("counts") & (F.col("own.age") == F.col("last"))).select(
             *[F.when(F.col("current"), F.col(c)).alias(c) for c in COMMENT_COLUMNS], "crawl", "current", F.col("before").isNull().alias("is_new"),
             F.when(F.col("counts"), F.size(F.array_except("words", "words_before"))).alias("terms_added"),
