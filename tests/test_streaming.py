@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import json
 
 from pyspark.sql import functions as F
@@ -77,3 +79,9 @@ def test_term_stream_counts_distinct_ids(spark):
     got = {(r.term_id, r.hour.strftime("%Y-%m-%d %H")): r.mentions for r in counts.collect()}
     assert got == {(1, "2014-01-01 00"): 2, (1, "2014-01-02 00"): 1}
     assert counts.where(F.col("term_id") == 2).count() == 0
+
+
+def test_parts_and_batches_follow_the_size_of_the_files(spark, scratch):
+    landing = f"{scratch}/landing"
+    DS.land_lines(_lines(spark, ["m1", "m2", "m3"]), landing)
+    assert len(spark.read.parquet(landing).inputFiles()) == 3

@@ -35,11 +35,11 @@ from threadscope.storage import read_parquet_if_exists
 def land_lines(lines: DataFrame, landing_dir: str) -> None:
     """Land dump lines under ``<landing>/file_name=<name>/``, appending (a file that arrives
     later is landed by another call). Range partitioning on (file, line) spreads a large
-    dump file over several tasks, each writing one sorted part."""
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dump file over several tasks, each writing one sorted part. Adaptive execution sizes the
+    parts by their bytes, so a stream that takes some parts at a time needs few batches."""
     (
         lines.select("file_name", "line_no", "value")
-        .repartitionByRange(n, "file_name", "line_no")
+        .repartitionByRange("file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
         .write.mode("append")
         .partitionBy("file_name")
