@@ -85,3 +85,11 @@ def test_parts_and_batches_follow_the_size_of_the_files(spark, scratch):
     landing = f"{scratch}/landing"
     DS.land_lines(_lines(spark, ["m1", "m2", "m3"]), landing)
     assert len(spark.read.parquet(landing).inputFiles()) == 3
+
+
+def test_term_trend_takes_one_batch_for_each_small_file(spark, scratch):
+    landing = f"{scratch}/landing"
+    DS.land_lines(_lines(spark, ["m1", "m2", "m3"]), landing)
+    terms = spark.createDataFrame([(1, "cat")], "term_id int, term string")
+    DS.term_trend_stream(spark, landing, terms, f"{scratch}/out", f"{scratch}/checkpoint")
+    assert len([name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()]) == 3
