@@ -164,20 +164,23 @@ def chains(at: np.ndarray, source_at: np.ndarray) -> list[np.ndarray]:
 
 
 def matched_chains(docs: DataFrame) -> DataFrame:
-    """(doc_id, source_id, at, source_at): chained seed matches with an earlier document."""
+    """(doc_id, source_id, chains): chained seed matches with an earlier document, each with the
+    bytes where its seeds start in both."""
 
     def chain(batches):
         for batch in batches:
             out = []
             for doc, source, pairs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "source_id", "pairs"))):
                 at, source_at = np.array(sorted({(p["at"], p["source_at"]) for p in pairs})).T
-                out += [(doc, source, at[c].tolist(), source_at[c].tolist()) for c in chains(at, source_at)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())))],
-                ["doc_id", "source_id", "at", "source_at"],
-            )
-
-    single = with_first(seeds(docs))
+                found = [{"at": at[c].tolist(), "source_at": source_at[c].tolist()} for c in chains(at, source_at)]
+                if found:
+                    out.append({"doc_id": doc, "source_id": source, "chains": found})
+            yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+    places = pa.list_(pa.int32())
+    schema = pa.schema([("doc_id", pa.int64()), ("source_id", pa.int64()), ("chains", pa.list_(pa.struct([("at", places), ("source_at", places)])))])
+    # Most seeds are in one document only. The others are kept, as they are read twice; all are exchanged once.
+    single = with_first(seeds(docs).repartition("seed")).checkpoint()
     runs = with_first(seed_runs(single.select("seed", "doc_id", "at")))
     start, last = F.struct("at", "source_at"), F.struct(F.col("last_at").alias("at"), F.col("source_last_at").alias("source_at"))
     matches = single.select("doc_id", "source_id", F.array(start).alias("places")).union(runs.select("doc_id", "source_id", F.array(start, last)))
@@ -185,7 +188,7 @@ def matched_chains(docs: DataFrame) -> DataFrame:
         matches.where("doc_id > source_id").groupBy("doc_id", "source_id")
         .agg(F.flatten(F.collect_set("places")).alias("pairs"))
         .where(F.size("pairs") > 1)
-        .mapInArrow(chain, "doc_id long, source_id long, at array<int>, source_at array<int>")
+        .mapInArrow(chain, "doc_id long, source_id long, chains array<struct<at array<int>, source_at array<int>>>")
     )
 
 
@@ -258,26 +261,48 @@ def long_stretches(matched: np.ndarray) -> list[tuple[int, int]]:
     return out
 
 
-def aligned(text: Texts, at: np.ndarray, source_at: np.ndarray) -> list[tuple[int, int, int]]:
+def may_repeat(a: np.ndarray, b: np.ndarray) -> bool:
+    """False if no stretch of ``a`` has enough words that are in ``b`` at all to be a repeated passage."""
+    share = round(100 * MIN_SIMILARITY)
+    total = np.concatenate([[0], np.cumsum(np.where(np.isin(a, b), 100 - share, -share))])
+    return bool((total[MIN_WORDS:] >= np.minimum.accumulate(total)[: max(0, len(total) - MIN_WORDS)]).any())
+
+
+def aligned(text: Texts, chained: list[dict]) -> list[tuple[int, int, int]]:
     """Repeated passages of text 0 in text 1: (first byte, end byte, words matched).
 
-    ``at`` and ``source_at`` are the bytes where chained seeds start in each.
+    Each of ``chained`` has the bytes where its seeds start in both, ``at`` and ``source_at``. The
+    words are found once for all chains; each sees those between its seeds and in the margins.
     """
-    starts, ends, owner = text.words()
-    words = text.span_hash(text.running(fold_case=True), starts, ends)
-    n = int((owner == 0).sum())
-    a, b = words[:n], words[n:]
-    i = np.searchsorted(starts[:n], at)
-    j = np.searchsorted(starts[n:] - text.bounds[1], source_at)
-    matched = np.zeros(n, bool)
-    matched[: i[0]] = alike(a[: i[0]][::-1], b[: j[0]][::-1])[::-1]
-    for s in range(len(i)):
-        end_a, end_b = (i[s + 1], j[s + 1]) if s + 1 < len(i) else (n, len(b))
-        right = alike(a[i[s] : end_a], b[j[s] : end_b])
-        if s + 1 < len(i) and not right[-1:].all():
-            right |= alike(a[i[s] : end_a][::-1], b[j[s] : end_b][::-1])[::-1]
-        matched[i[s] : end_a] = right
-    return [(int(starts[p]), int(ends[q - 1]), int(matched[p:q].sum())) for p, q in long_stretches(matched)]
+    starts, ends, _ = text.words()
+    running = text.running(fold_case=True)
+    words = text.span_hash(running, starts, ends)
+
+    def around(side: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, ends and hashes of the words around a chain; those at its borders are cut there."""
+        low, high = text.bounds[side] + max(at[0] - MARGIN, 0), min(text.bounds[side] + at[-1] + 2 * MARGIN, text.bounds[side + 1])
+        part = slice(np.searchsorted(ends, low, "right"), np.searchsorted(starts, high, "left"))
+        first, end, h = np.maximum(starts[part], low), np.minimum(ends[part], high), words[part].copy()
+        h[[0, -1]] = text.span_hash(running, first[[0, -1]], end[[0, -1]])
+        return first, end, h
+
+    out = []
+    for c in chained:
+        at, source_at = np.array(c["at"]), np.array(c["source_at"])
+        (first, end, a), (source_first, _, b) = around(0, at), around(1, source_at)
+        if not may_repeat(a, b):
+            continue
+        i, j = np.searchsorted(first, at), np.searchsorted(source_first - text.bounds[1], source_at)
+        matched = np.zeros(len(a), bool)
+        matched[: i[0]] = alike(a[: i[0]][::-1], b[: j[0]][::-1])[::-1]
+        for s in range(len(i)):
+            end_a, end_b = (i[s + 1], j[s + 1]) if s + 1 < len(i) else (len(a), len(b))
+            right = alike(a[i[s] : end_a], b[j[s] : end_b])
+            if s + 1 < len(i) and not right[-1:].all():
+                right |= alike(a[i[s] : end_a][::-1], b[j[s] : end_b][::-1])[::-1]
+            matched[i[s] : end_a] = right
+        out += [(int(first[p]), int(end[q - 1]), int(matched[p:q].sum())) for p, q in long_stretches(matched)]
+    return out
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -287,11 +312,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     def align(batches):
         for batch in batches:
             out = []
-            columns = (batch.column(c).to_pylist() for c in ("doc_id", "version", "source_id", "from", "passage", "source", "at", "source_at"))
-            for doc, version, source_id, offset, passage, source, at, source_at in zip(*columns):
+            names = ("doc_id", "version", "source_id", "from", "passage", "source_from", "source", "chains")
+            for i in range(batch.num_rows):
+                doc, version, source_id, begin, passage, source_begin, source, chained = (batch.column(c)[i].as_py() for c in names)
                 data = np.frombuffer(passage + source, np.uint8)
                 t = Texts(0, data, np.array([0, len(passage), len(data)]))
-                out += [(doc, version, source_id, offset + s, offset + e, n) for s, e, n in aligned(t, np.array(at), np.array(source_at))]
+                near = [{"at": [x - begin for x in c["at"]], "source_at": [x - source_begin for x in c["source_at"]]} for c in chained]
+                out += [(doc, version, source_id, begin + s, begin + e, n) for s, e, n in aligned(t, near)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in out], pa.int64()) for i in range(6)],
                 ["doc_id", "version", "source_id", "start", "end", "n_matched"],
@@ -301,9 +328,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     raw = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").alias("_key"), F.col("text").cast("binary").alias("raw"))
 
     def with_passage(rows: DataFrame, key: str, at: str, name: str, begin: str) -> DataFrame:
-        """Cut the chained part, with a margin, out of the text that ``key`` names."""
-        start = F.greatest(F.element_at(at, 1) - MARGIN, F.lit(0))
-        length = F.element_at(at, -1) + 2 * MARGIN - start
+        """Cut the part with chains, and a margin, out of the text that ``key`` names."""
+        start = F.greatest(F.array_min(F.transform("chains", lambda c: F.element_at(c[at], 1))) - MARGIN, F.lit(0))
+        length = F.array_max(F.transform("chains", lambda c: F.element_at(c[at], -1))) + 2 * MARGIN - start
         return rows.join(raw, F.col(key) == F.col("_key")).select(
             *rows.columns, start.alias(begin), F.expr("xxhash64(raw)").alias(f"{name}_version"),
             F.substring("raw", start + 1, length).alias(name),
@@ -312,9 +339,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows = with_passage(matched_chains(docs), "doc_id", "at", "passage", "from")
     rows = with_passage(rows, "source_id", "source_at", "source", "source_from")
     return rows.select(
-        "doc_id", F.col("passage_version").alias("version"), "source_id", "from", "passage", "source",
-        F.transform("at", lambda x: x - F.col("from")).alias("at"),
-        F.transform("source_at", lambda x: x - F.col("source_from")).alias("source_at"),
+        "doc_id", F.col("passage_version").alias("version"), "source_id", "from", "passage", "source_from", "source", "chains"
     ).mapInArrow(align, "doc_id long, version long, source_id long, start long, end long, n_matched long")
 
 
