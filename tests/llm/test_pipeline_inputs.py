@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from conftest import tables
+from threadscope.llm import near_duplicates
 from threadscope.llm.packing import WordTokenizer
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -55,3 +56,33 @@ def test_words_with_unusual_letters_get_the_ids_of_the_tokenizer():
     for text, ids in zip(texts, fast.encode(texts)):
         want = fast.tokenizer.encode(text, add_special_tokens=False).ids
         assert [int.from_bytes(ids[i : i + 4], "little") for i in range(0, len(ids), 4)] == want, text
+
+
+def test_new_words_are_encoded_together():
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefghijklmnoprstuvé") for _ in range(9)) for _ in range(3000)]
+    fast, given = WordTokenizer(TOKENIZER), []
+    library = fast.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    fast.tokenizer = Counting()
+    text = ", ".join(words)
+    assert fast.encode([None, text, text]) == [b""] + 2 * [b"".join(i.to_bytes(4, "little") for i in library.encode(text, add_special_tokens=False).ids)]
+    assert len(given) < 100
+
+
+def test_whole_documents_are_exchanged_once_to_drop_near_duplicates(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "e f g h"), (None, "e f g h")], "doc_id long, text string")
+        left = near_duplicates.one_of_each(docs, 3, 85)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.text for r in left.collect()) == ["a b c d", "e f g h"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" not in plan.split("SortMergeJoin")[0]

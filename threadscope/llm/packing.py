@@ -26,6 +26,7 @@ from bisect import bisect_left, insort
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +45,8 @@ INJECTED = 0.02
 WELL_FILLED = 0.98
 # Words whose ids a Python worker remembers.
 CACHED_WORDS = 800_000
+# Documents whose words are looked up together.
+DOCUMENTS = 1024
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
@@ -59,29 +62,59 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
+        self.ends_unit = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.ends_unit[ends] = True
 
     def _encode(self, words: list[str]) -> None:
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, np.uint32).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = {w for words in split for w in words}.difference(self.known)
+    def _encode_letters(self, words: list[str]) -> None:
+        """Encode words of letters alone, many as one text: the last token of each is marked."""
+        for at in range(0, len(words), 256):
+            some = words[at : at + 256]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.ends_unit[ids]) + 1
+            if len(ends) != len(some):
+                self._encode(some)
+                continue
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(some, (4 * ends).tolist()):
+                self.known[word] = raw[start:end]
+                start = end
+
+    def _learn(self, new: set[str]) -> None:
         parts = {}
         for word in new:
             letters = word.rstrip(_MARKS)
             # Letters whose lower case has a combining mark (such as İ) belong with the marks behind them.
-            if letters.isalpha() and len(letters.lower()) == len(letters):
-                parts[word] = (letters.lower() if letters.isascii() else letters, word[len(letters) :])
-        units = {u for pair in parts.values() for u in pair} | (new - parts.keys())
-        self._encode(list(units.difference(self.known)))
+            if letters.isalpha() and len(lower := letters.lower()) == len(letters):
+                parts[word] = (lower if letters.isascii() else letters, word[len(letters) :])
+        letters = {pair[0] for pair in parts.values()}
+        self._encode_letters(list(letters.difference(self.known)))
+        self._encode(list(({pair[1] for pair in parts.values()} | (new - parts.keys())).difference(self.known)))
         for word, (letters, marks) in parts.items():
-            self.known[word] = self.known[letters] + self.known[marks]
-        known = self.known
-        return [b"".join([known[w] for w in words]) for words in split]
+            if marks or word != letters:
+                self.known[word] = self.known[letters] + self.known[marks]
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        column = pc.fill_null(pa.array(texts, pa.string()) if isinstance(texts, list) else texts, "")
+        split = pc.split_pattern(pc.replace_substring(column, "\n", " "), " ")
+        # Words that come again are looked up once; their ids are copied as arrays.
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn(set(words).difference(self.known))
+        found = [self.known[w] for w in words]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(size)), np.frombuffer(b"".join(found), np.uint32))
+        raw = ids.take(coded.indices).flatten().to_numpy().tobytes()
+        before = np.append(0, np.cumsum(size[coded.indices.to_numpy()]))
+        bounds = 4 * before[np.append(0, np.cumsum(split.value_lengths().to_numpy()))]
+        return [raw[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -92,9 +125,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         end = np.array([END_TOKEN], np.uint32).tobytes()
         for batch in batches:
             ids = batch.column("doc_id")
-            for at in range(0, len(ids), 256):
+            for at in range(0, len(ids), DOCUMENTS):
                 rows = []
-                for i, b in enumerate(tokenizer.encode(batch.column("text").slice(at, 256).to_pylist())):
+                for i, b in enumerate(tokenizer.encode(batch.column("text").slice(at, DOCUMENTS))):
                     b += end
                     for p, start in enumerate(range(0, len(b), 4 * SEQUENCE)):
                         cut = b[start : start + 4 * SEQUENCE]
