@@ -227,12 +227,12 @@ def duplicate_classes(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = MI
 
 def one_of_each(docs: DataFrame, k: int, percent: int) -> DataFrame:
     """``docs`` without near-duplicates: the smallest doc_id of each class stays, once."""
-    kept = duplicate_classes(docs, k, percent).where("kept").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
-    return (
-        docs.join(kept.distinct(), same, "left_semi").withColumn("_version", F.xxhash64("text"))
-        .dropDuplicates(["doc_id", "_version"]).drop("_version")
-    )
+    # One column names a row in both steps, so that whole documents are exchanged once. It leaves out a null id.
+    names = docs.columns
+    kept = duplicate_classes(docs, k, percent).where("kept").select(F.concat_ws(" ", "doc_id", "version").alias("_row")).distinct()
+    row = F.concat_ws(" ", F.col("doc_id").cast("long"), F.xxhash64("text"))
+    whole = docs.select(row.alias("_row"), F.struct(*names).alias("_whole"))
+    return whole.join(kept, "_row").dropDuplicates(["_row"]).select(*[F.col("_whole").getField(c).alias(c) for c in names])
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
