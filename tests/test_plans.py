@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from conftest import tables
@@ -9,6 +11,7 @@ from threadscope.operators import search as S
 from threadscope.operators.ranking import positions
 from threadscope.operators.replies import reply_pairs
 from threadscope.plans import corpus, ingest
+from threadscope.sources import dump as D
 
 
 def _plan(df) -> str:
@@ -54,3 +57,10 @@ def test_comments_are_not_shuffled_to_find_mentions(spark):
     terms = spark.createDataFrame([(1, "zorblax")], "term_id int, term string").coalesce(1)
     plan = _plan(S.mentions(docs, F.broadcast(terms)))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_filters_on_fields_do_not_parse_the_line_again(spark):
+    lines = spark.read.parquet(f"{tables('sf0.001')}/dump_lines.parquet")
+    plan = _plan(D.accepted_records(D.parse_lines(lines)))
+    filters = [line for line in plan.splitlines() if re.match(r"[^\w]*(\*\(\d+\) )?Filter ", line)]
+    assert filters and all("$[0]" not in line for line in filters)
