@@ -250,6 +250,37 @@ def test_repeated_passages_with_changed_words_near_both_ends(spark):
     assert {i: left[i].split() for i in own} == own
 
 
+def test_runs_are_sent_only_where_their_seeds_came_first_apart(spark):
+    rng = random.Random(9)
+    # Texts made up for the test.
+    first, second = (" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(300)) for _ in range(2))
+
+    def runs(*texts):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        return substring_dedup.seed_runs(substring_dedup.with_first(substring_dedup.seeds(docs))).count()
+
+    assert runs(first, first, "more " + first) == 0
+    assert runs(first, second, first + " " + second, first + " " + second) in range(1, 20)
+
+
+def test_changed_words_are_aligned_the_same_together_and_alone():
+    rng = np.random.default_rng(2)
+    a = rng.integers(0, 1000, 6000).astype(np.uint64)
+    b = a.copy()
+    b[rng.random(6000) < 0.1] = 5000
+    start, one = np.arange(0, 6000, 60), np.ones(100, np.int64)
+    step = np.where(np.arange(100) % 2, 1, -1)
+    # Every stretch has 60 words, every third side of the source lacks its first one.
+    lost = (np.arange(100) % 3 == 0) * one
+    begin = np.where(step > 0, start, start + 59)
+    stretches = substring_dedup.Stretches(begin, 60 * one, begin + step * lost, 60 - lost, step)
+    together = substring_dedup.alike(a, b, stretches)
+    alone = [substring_dedup.alike(a, b, stretches.take(np.array([i]))) for i in range(100)]
+    assert (together == np.any(alone, axis=0)).all()
+    assert not together[a != b].any()
+    assert together.sum() > 0.95 * (a == b).sum()
+
+
 def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, odd):
     folder = tables("sf0.001")
     for docs in (odd, odd.limit(0)):
