@@ -134,6 +134,34 @@ def test_exact_substrings_match_brute_force(odd, odd_documents):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).digest()) for r in rows) == want
 
 
+def test_exact_substrings_exchange_whole_texts_once(spark, odd):
+    names = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    before = [spark.conf.get(name) for name in names]
+    try:
+        for name, value in zip(names, ("false", "-1")):
+            spark.conf.set(name, value)
+        plan = exact_substrings.without_repeats(odd)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert plan.count(" AS raw#") == 1 and "ReusedExchange" in plan
+
+
+def test_strings_around_a_frequent_core_are_spread(spark, monkeypatch):
+    rng = random.Random(8)
+
+    def letters(n):
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+
+    common, left, right = letters(390), [letters(150) for _ in range(6)], [letters(150) for _ in range(6)]
+    texts = [a + common + b for a in left for b in right] + [letters(150) + common + letters(150) for _ in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
+    want = {d: len({k for i in range(len(t) - 399) if seen[t[i : i + 400]] > 1 for k in range(i, i + 400)}) for d, t in enumerate(texts)}
+    monkeypatch.setattr(exact_substrings, "GROUP_BLOCKS", 3)
+    assert {r.doc_id: r.n_removed for r in exact_substrings.without_repeats(docs).collect()} == want
+
+
 def test_languages_of_held_out_documents(spark, odd):
     docs = spark.read.parquet(tables("sf0.1") + "/documents.parquet")
     right = language_id.language_id(spark, tables("sf0.1")).where("held_out").join(docs, "doc_id").where("lang is not null")
